@@ -89,6 +89,9 @@ def java_split(text, delimiter: str) -> Column:
     Empty pieces before the last non-empty one are kept, and an input with no non-empty piece
     (such as the empty string) gives a single empty piece.
     """
+    if len(delimiter) == 1 and delimiter not in r".$|()[]{}^?*+\\":
+        # A literal one-character delimiter: trailing empty pieces are exactly trailing delimiters.
+        return F.split(F.rtrim(_col(text), F.lit(delimiter)), delimiter, -1)
     parts = F.split(_col(text), delimiter, -1)
     # 1-based position of the last non-empty piece, 0 when all pieces are empty.
     last = F.array_position(

@@ -190,3 +190,21 @@ def combine_fanout(df: DataFrame, keys: list[str], fanout: int, partial: dict, f
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(fanout))
     mid = df.withColumn("_salt", salt).groupBy(*keys, "_salt").agg(*[c.alias(n) for n, c in partial.items()])
     return mid.groupBy(*keys).agg(*[c.alias(n) for n, c in final.items()])
+
+
+def dense_index(df: DataFrame, order: list[str], buckets: int = 256) -> DataFrame:
+    """Number the rows ``0 .. n-1`` (column ``idx``) without moving them through one task.
+
+    Rows are spread over ``buckets`` hash buckets; each bucket numbers its rows by ``order`` in
+    parallel, and a running sum over the per-bucket counts (``buckets`` rows) gives each bucket's
+    offset. The numbering is repeatable for the same input.
+    """
+    b = df.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets)))
+    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn(
+        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).drop("_n")
+    numbered = b.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)) - 1)
+    return numbered.join(F.broadcast(offsets), "_bucket").select(
+        *df.columns, (F.col("_off") + F.col("_rn")).cast("bigint").alias("idx")
+    )
