@@ -11,6 +11,8 @@ is first sessionized inside fixed time buckets in parallel, and only the per-buc
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -208,3 +210,43 @@ def merge_intervals(
         F.timestamp_micros("_e").alias("interval_end"),
         "n",
     )
+
+
+def sliding_aggregate(
+    df: DataFrame,
+    keys: list[str],
+    ts: str,
+    size_us: int,
+    period_us: int,
+    partial: dict[str, Column],
+    final: dict[str, Column],
+) -> DataFrame:
+    """Aggregate per key over sliding windows by first aggregating per pane.
+
+    A window of ``size_us`` every ``period_us`` is the union of consecutive panes of
+    ``gcd(size, period)``. Rows are aggregated once per (key, pane) with ``partial``; only the pane
+    rows are expanded into the windows that contain them and merged with ``final`` (which must combine
+    partial results: a sum of sums, a max of maxima ...). Rows are never copied ``size / period`` times.
+    Returns ``keys, window_start, window_end`` and the ``final`` columns.
+    """
+    pane_us = math.gcd(size_us, period_us)
+    panes = fixed_windows(df, ts, pane_us).groupBy(*keys, "window_start").agg(*[c.alias(n) for n, c in partial.items()])
+    panes = panes.withColumnRenamed("window_start", "_pane")
+    expanded = sliding_windows(panes, "_pane", size_us, period_us)
+    return expanded.groupBy(*keys, "window_start", "window_end").agg(*[c.alias(n) for n, c in final.items()])
+
+
+def write_partitioned_by(df: DataFrame, path: str, column: str, secondary: list[str], fmt: str = "parquet") -> None:
+    """Write one folder per value of ``column`` with few files per folder.
+
+    Rows are range-partitioned on ``(column, *secondary)``: each task covers a contiguous run of
+    values, so a folder gets about one file, while a heavy value is still split over several tasks.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (
+        df.repartitionByRange(n, F.col(column), *[F.col(c) for c in secondary])
+        .write.mode("errorifexists")
+        .partitionBy(column)
+        .format(fmt)
+        .save(path)
+    )

@@ -161,8 +161,15 @@ def hourly_team_score(
 
 def sliding_team_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Team totals over sliding one-hour windows starting every 15 minutes."""
-    p = win.sliding_windows(plays(spark, source_dir), "event_ts", HOUR_US, 15 * MINUTE_US)
-    return p.groupBy("team", "window_start", "window_end").agg(F.sum("score").alias("total_score"))
+    return win.sliding_aggregate(
+        plays(spark, source_dir),
+        ["team"],
+        "event_ts",
+        HOUR_US,
+        15 * MINUTE_US,
+        partial={"s": F.sum("score")},
+        final={"total_score": F.sum("s")},
+    )
 
 
 def local_day_team_scores(spark: SparkSession, source_dir: str, tz: str = "America/Los_Angeles") -> DataFrame:
@@ -399,7 +406,7 @@ def partition_plays_by_band(spark: SparkSession, source_dir: str, output: str |
     guarded = F.when((band >= 0) & (band < 4), band).otherwise(F.raise_error(F.lit("score band out of range")))
     out = p.select(guarded.cast("int").alias("band"), "user", "team", "score", "event_ts")
     output = output or work_dir(spark, "plays_by_band")
-    out.write.partitionBy("band").parquet(output)
+    win.write_partitioned_by(out, output, "band", ["event_ts"])
     return spark.read.parquet(output).select("band", "user", "team", "score", "event_ts")
 
 
@@ -408,7 +415,7 @@ def windowed_play_files(spark: SparkSession, source_dir: str, output: str | None
     p = win.fixed_windows(plays(spark, source_dir), "event_ts", HOUR_US)
     p = p.withColumn("window", F.date_format("window_start", "yyyy-MM-dd'T'HH-mm"))
     output = output or work_dir(spark, "windowed_plays")
-    p.select("window", "msg_id", "user", "team", "score", "event_ts").write.partitionBy("window").parquet(output)
+    win.write_partitioned_by(p.select("window", "msg_id", "user", "team", "score", "event_ts"), output, "window", ["msg_id"])
     back = spark.read.option("basePath", output).parquet(output)
     return back.select(
         F.to_timestamp(F.col("window").cast("string"), "yyyy-MM-dd'T'HH-mm").alias("window_start"),

@@ -270,3 +270,33 @@ SELECT route, window_start, window_start + INTERVAL 3 MINUTE AS window_end, avg(
            AS slowdown_event
 FROM marked GROUP BY ALL
 """
+
+BUSIEST_LANE_PER_HOUR_EVERY_5_MINUTES = _SENSOR_FIELDS + """
+, lanes AS (
+    SELECT file_name, line_no, f[2] AS station_id, f[3] AS freeway, f[4] AS direction,
+           CASE WHEN regexp_full_match(trim(f[8]), '[+-]?[0-9]+') THEN TRY_CAST(f[8] AS INTEGER) END AS total_flow,
+           f[1] AS recorded_timestamp, reading_ts, i,
+           CASE WHEN regexp_full_match(trim(f[7 + 5 * i]), '[+-]?[0-9]+') THEN TRY_CAST(f[7 + 5 * i] AS INTEGER) END AS flow,
+           TRY_CAST(f[8 + 5 * i] AS DOUBLE) AS occ, TRY_CAST(f[9 + 5 * i] AS DOUBLE) AS speed
+    FROM t, generate_series(1, 8) AS g(i)
+    WHERE reading_ts IS NOT NULL AND len(f) >= 48
+), flagged AS (
+    SELECT *, min(CASE WHEN flow IS NULL OR occ IS NULL OR speed IS NULL THEN i END)
+                  OVER (PARTITION BY file_name, line_no) AS bad
+    FROM lanes
+), kept AS (
+    SELECT * FROM flagged WHERE bad IS NULL OR i < bad
+), windowed AS (
+    SELECT *, time_bucket(INTERVAL 5 MINUTE, reading_ts) - k * INTERVAL 5 MINUTE AS window_start
+    FROM kept, range(0, 12) AS r(k)
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY station_id, window_start
+        ORDER BY flow DESC, 'lane' || i DESC, freeway DESC, direction DESC, occ DESC, speed DESC,
+                 total_flow DESC NULLS LAST, recorded_timestamp DESC) AS r
+    FROM windowed
+)
+SELECT station_id, window_start, window_start + INTERVAL 60 MINUTE AS window_end, 'lane' || i AS lane, freeway, direction,
+       flow AS lane_flow, occ AS lane_avg_occupancy, speed AS lane_avg_speed, total_flow, recorded_timestamp
+FROM ranked WHERE r = 1
+"""

@@ -120,22 +120,14 @@ def word_count_windowed(spark: SparkSession, source_dir: str, output: str | None
     revs = revs.withColumn("ts", F.timestamp_seconds("ts_seconds"))
     revs = win.fixed_windows(revs, "ts", 10 * win.MICROS["min"])
     words = revs.select("window_start", "window_end", F.explode(tx.letter_words("comment")).alias("word"))
-    counts = words.groupBy("window_start", "window_end", "word").agg(F.count(F.lit(1)).alias("count"))
+    counts = words.groupBy("window_start", "window_end", "word").agg(F.count(F.lit(1)).alias("count")).persist()
     output = output or work_dir(spark, "word_count_windowed")
-    (
-        counts.withColumn("window", F.date_format("window_start", "yyyy-MM-dd'T'HH-mm"))
-        .select("window", F.concat_ws(": ", "word", F.col("count").cast("string")).alias("value"))
-        .write.partitionBy("window")
-        .text(output)
-    )
-    back = spark.read.option("basePath", output).text(output)
-    ws = F.to_timestamp(F.col("window").cast("string"), "yyyy-MM-dd'T'HH-mm")
-    return back.select(
-        ws.alias("window_start"),
-        (ws + F.expr("INTERVAL 10 MINUTES")).alias("window_end"),
-        F.regexp_extract("value", COUNT_LINE, 1).alias("word"),
-        F.regexp_extract("value", COUNT_LINE, 2).cast("bigint").alias("count"),
+    lines = counts.select(
+        F.date_format("window_start", "yyyy-MM-dd'T'HH-mm").alias("window"),
+        F.concat_ws(": ", "word", F.col("count").cast("string")).alias("value"),
     )
+    win.write_partitioned_by(lines, output, "window", ["value"], fmt="text")
+    return counts
 
 
 def sharded_word_count_files(

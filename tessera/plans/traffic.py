@@ -74,33 +74,52 @@ def sensor_file_rows(spark: SparkSession, source_dir: str, quarantine: str | Non
 
 
 def lane_readings(lines: DataFrame, min_fields: int = 48) -> DataFrame:
-    """One row per lane reading, lanes 1..8 up to (not including) the first lane that fails to parse."""
+    """One row per lane reading, lanes 1..8 up to (not including) the first lane that fails to parse.
+
+    The 24 lane fields are parsed once into plain columns; the number of leading readable lanes is a
+    CASE over their null flags, and only that prefix of the lane array is exploded.
+    """
     parsed = with_fields(lines).where(F.col("reading_ts").isNotNull() & (F.size("f") >= min_fields))
+    lane_cols = []
+    for i in range(1, LANES + 1):
+        lane_cols += [
+            _field(6 + 5 * i).try_cast("int").alias(f"flow{i}"),
+            _field(7 + 5 * i).try_cast("double").alias(f"occ{i}"),
+            _field(8 + 5 * i).try_cast("double").alias(f"speed{i}"),
+        ]
+    typed = parsed.select(
+        _field(1).alias("station_id"),
+        _field(2).alias("freeway"),
+        _field(3).alias("direction"),
+        _field(7).try_cast("int").alias("total_flow"),
+        _field(0).alias("recorded_timestamp"),
+        "reading_ts",
+        *lane_cols,
+    )
+    readable = F.lit(LANES)
+    for i in range(LANES, 0, -1):
+        ok = F.col(f"flow{i}").isNotNull() & F.col(f"occ{i}").isNotNull() & F.col(f"speed{i}").isNotNull()
+        readable = F.when(~ok, F.lit(i - 1)).otherwise(readable)
     lanes = F.array(
         *[
             F.struct(
                 F.lit(f"lane{i}").alias("lane"),
-                _field(6 + 5 * i).try_cast("int").alias("lane_flow"),
-                _field(7 + 5 * i).try_cast("double").alias("lane_avg_occupancy"),
-                _field(8 + 5 * i).try_cast("double").alias("lane_avg_speed"),
+                F.col(f"flow{i}").alias("lane_flow"),
+                F.col(f"occ{i}").alias("lane_avg_occupancy"),
+                F.col(f"speed{i}").alias("lane_avg_speed"),
             )
             for i in range(1, LANES + 1)
         ]
     )
-    bad = F.transform(
-        lanes, lambda x: x["lane_flow"].isNull() | x["lane_avg_occupancy"].isNull() | x["lane_avg_speed"].isNull()
-    )
-    first_bad = F.array_position(bad, True)
-    kept = F.when(first_bad == 0, lanes).otherwise(F.slice(lanes, 1, first_bad - 1))
-    return parsed.select(
-        _field(1).alias("station_id"),
-        _field(2).alias("freeway"),
-        _field(3).alias("direction"),
-        _field(7).try_cast("int").alias("total_flow"),
-        _field(0).alias("recorded_timestamp"),
+    return typed.select(
+        "station_id",
+        "freeway",
+        "direction",
+        "total_flow",
+        "recorded_timestamp",
         "reading_ts",
-        F.explode(kept).alias("r"),
-    ).select("*", "r.*").drop("r")
+        F.inline(F.slice(lanes, 1, readable)),
+    )
 
 
 def max_lane_flow(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
@@ -109,9 +128,17 @@ def max_lane_flow(spark: SparkSession, source_dir: str, output: str | None = Non
     The winner is a keyed ``max`` over a struct led by the flow (ties go to the greater remaining
     fields), a partial/final aggregation.
     """
-    lanes = win.sliding_windows(lane_readings(read_sensor_lines(spark, source_dir)), "reading_ts", 60 * MINUTE_US, 5 * MINUTE_US)
+    lanes = lane_readings(read_sensor_lines(spark, source_dir))
     fields = ["lane_flow", "lane", "freeway", "direction", "lane_avg_occupancy", "lane_avg_speed", "total_flow", "recorded_timestamp"]
-    best = lanes.groupBy("station_id", "window_start", "window_end").agg(F.max(F.struct(*fields)).alias("m"))
+    best = win.sliding_aggregate(
+        lanes,
+        ["station_id"],
+        "reading_ts",
+        60 * MINUTE_US,
+        5 * MINUTE_US,
+        partial={"m": F.max(F.struct(*fields))},
+        final={"m": F.max("m")},
+    )
     out = best.select(
         "station_id",
         "window_start",

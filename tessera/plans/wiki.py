@@ -63,7 +63,7 @@ def revisions_by_month_tables(spark: SparkSession, source_dir: str, location: st
     revs = read_revisions(spark, source_dir)
     dest = F.concat(F.lit("revisions_"), F.date_format(F.timestamp_seconds("ts_seconds"), "yyyy_MM"))
     location = location or work_dir(spark, "revisions_by_month")
-    revs.withColumn("destination", dest).write.partitionBy("destination").parquet(location)
+    win.write_partitioned_by(revs.withColumn("destination", dest), location, "destination", ["rev_id"])
     suffix = uuid.uuid4().hex[:6]
     destinations = [r[0] for r in spark.read.parquet(location).select("destination").distinct().collect()]
     frames = []
