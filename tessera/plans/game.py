@@ -432,6 +432,8 @@ def framed_report_files(spark: SparkSession, source_dir: str, output: str | None
     totals = team_totals(plays(spark, source_dir))
     lines = totals.select(F.concat_ws(",", "team", F.col("total_score").cast("string")).alias("line"))
     output = output or work_dir(spark, "team_report")
-    write_sharded_framed_text(lines, output, shards, header="team,total_score", footer="# end")
-    back = read_text_files_numbered(spark, output.rstrip("/") + "/shard=*/part-*")
+    write_sharded_framed_text(
+        lines, output, shards, header="team,total_score", footer="# end", prefix="team_totals", suffix=".csv"
+    )
+    back = read_text_files_numbered(spark, output.rstrip("/") + "/team_totals-*")
     return back.select(F.col("file_name").alias("shard"), "line_no", "line")
