@@ -197,7 +197,7 @@ SELECT DISTINCT msg_id, timezone('UTC', publish_ts) AS publish_ts, payload FROM
 MESSAGE_EVENT_TIMES = """
 WITH firsts AS (
     SELECT msg_id, payload,
-           list_filter(attributes, a -> a.key = 'timestamp_ms')[1].value AS ms_text
+           list_filter(attributes, lambda a: a.key = 'timestamp_ms')[1].value AS ms_text
     FROM game_messages
 )
 SELECT msg_id, make_timestamp(CAST(ms_text AS BIGINT) * 1000) AS event_ts, payload
@@ -226,3 +226,4 @@ FROM plays
 WHERE publish_ts <= time_bucket(INTERVAL 1 HOUR, event_ts) + INTERVAL 180 MINUTE
 GROUP BY ALL
 """
+

@@ -64,3 +64,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def table_path(source_dir: str, name: str) -> str:
     """Path of a Parquet table inside a folder of tables."""
     return os.path.join(source_dir, f"{name}.parquet")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Jobs that run Python inside tasks (stateful stream processors, Python data sources) pickle their
+    functions by reference to this package, so executors must be able to import it. The package is
+    zipped on the driver and distributed with ``addPyFile``, which works the same in local mode and on
+    a cluster.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tessera-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "tessera"), "zip", os.path.dirname(pkg_dir), "tessera")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
