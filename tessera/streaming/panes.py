@@ -152,9 +152,11 @@ def leaderboard_panes(
     panes = team_panes(parse_plays(log))
     q = rt.run(panes.writeStream.format("parquet").outputMode("append"), trigger, output + "/_checkpoint", output + "/panes")
     if report is not None:
-        report["dropped_plays"] = sum(
-            int(p.get("observedMetrics", {}).get("late_plays", {}).get("dropped_plays", 0)) for p in q.recentProgress
-        )
+        total = 0
+        for progress in q.recentProgress:
+            row = (progress.observedMetrics or {}).get("late_plays")
+            total += int(row["dropped_plays"]) if row is not None else 0
+        report["dropped_plays"] = total
     return spark.read.parquet(output + "/panes")
 
 
