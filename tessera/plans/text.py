@@ -18,6 +18,7 @@ from tessera.operators import aggregates as agg
 from tessera.operators import windows as win
 from tessera.session import table_path, work_dir
 from tessera.sources.files import write_text, write_text_shards
+from tessera.sources.formats import read_tfrecord, write_tfrecord
 
 log = logging.getLogger(__name__)
 
@@ -197,3 +198,15 @@ def hashtag_find(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first hashtag (without '#') of each line containing one."""
     lines = read_lines(spark, source_dir)
     return rx.find(lines, "line", r"#(\S+)", {"tag": 1}).select("uri", "line_no", "tag")
+
+
+def text_tfrecords(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Write every line as a gzip-compressed, checksummed TFRecord and read the records back.
+
+    Reading verifies both checksums of every record; a corrupt record fails the read.
+    """
+    lines = read_lines(spark, source_dir)
+    output = output or work_dir(spark, "text_tfrecords")
+    files = spark.sparkContext.defaultParallelism
+    write_tfrecord(lines.select(F.encode("line", "UTF-8").alias("record")), output, compression="gzip", files=files)
+    return read_tfrecord(spark, output.rstrip("/") + "/*.tfrecord.gz")

@@ -21,6 +21,8 @@ def duck_rows(sql: str, table_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
