@@ -45,6 +45,24 @@ def find_kv(df: DataFrame, text, pattern: str, key_group: int, value_group: int)
     return find(df, text, pattern, {"key": key_group, "value": value_group})
 
 
+def all_matches(df: DataFrame, text, pattern: str, out: str = "groups") -> DataFrame:
+    """Keep rows whose whole ``text`` matches; ``out`` lists the whole match and then every group."""
+    pat = anchored(pattern)
+    n = _count_groups(pattern)
+    return df.where(_col(text).rlike(pat)).withColumn(out, F.array(*[F.regexp_extract(_col(text), pat, i) for i in range(n + 1)]))
+
+
+def find_all(df: DataFrame, text, pattern: str, out: str = "groups") -> DataFrame:
+    """Keep rows where ``pattern`` occurs; ``out`` lists the groups of the first occurrence (group 0 first)."""
+    n = _count_groups(pattern)
+    return df.where(_col(text).rlike(pattern)).withColumn(out, F.array(*[F.regexp_extract(_col(text), pattern, i) for i in range(n + 1)]))
+
+
+def matches_kv(df: DataFrame, text, pattern: str, key_group: int, value_group: int) -> DataFrame:
+    """Key/value from two groups of the first occurrence of ``pattern`` (a search, not a whole match)."""
+    return find_kv(df, text, pattern, key_group, value_group)
+
+
 def replace_all(text, pattern: str, replacement: str) -> Column:
     return F.regexp_replace(_col(text), pattern, replacement)
 

@@ -24,10 +24,7 @@ def merge_contacts(spark: SparkSession, source_dir: str, output: str | None = No
     A co-group of the three books: one grouping by name with one conditional list per book. The
     merged records are written as JSON text lines and read back.
     """
-    c = read_contacts(spark, source_dir)
-    merged = c.groupBy("name").agg(
-        *[F.array_sort(F.collect_list(F.when(F.col("book") == b, F.col("value")))).alias(out) for out, b in BOOKS.items()]
-    )
+    merged = merged_contacts_of(read_contacts(spark, source_dir))
     output = output or work_dir(spark, "merged_contacts")
     write_text(merged.select(F.to_json(F.struct(*merged.columns)).alias("value")), output)
     schema = "name string, emails array<string>, phones array<string>, addresses array<string>"
@@ -35,6 +32,13 @@ def merge_contacts(spark: SparkSession, source_dir: str, output: str | None = No
     return back.select("r.name", "r.emails", "r.phones", "r.addresses")
 
 
+def merged_contacts_of(entries: DataFrame) -> DataFrame:
+    """Co-group of ``book, name, value`` rows: per name, the sorted values of each book."""
+    return entries.groupBy("name").agg(
+        *[F.array_sort(F.collect_list(F.when(F.col("book") == b, F.col("value")))).alias(out) for out, b in BOOKS.items()]
+    )
+
+
 def contact_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many distinct names lack an e-mail, a phone or an address."""
     per_name = read_contacts(spark, source_dir).groupBy("name").agg(

@@ -148,7 +148,11 @@ def tf_idf(spark: SparkSession, source_dir: str) -> DataFrame:
     tf = occurrences of the word in the document / word occurrences in the document;
     idf = ln(N / documents containing the word), N counting every document, even one without words.
     """
-    lines = read_lines(spark, source_dir)
+    return tf_idf_of(read_lines(spark, source_dir))
+
+
+def tf_idf_of(lines: DataFrame) -> DataFrame:
+    """TF-IDF of ``uri, line`` rows (see :func:`tf_idf`)."""
     n_docs = lines.select(F.count_distinct("uri")).scalar()
     words = lines.select("uri", F.explode(tx.id_words_lower("line")).alias("word"))
     per_doc_word = words.groupBy("uri", "word").agg(F.count(F.lit(1)).alias("n"))
