@@ -28,10 +28,9 @@ from tessera.session import ship_package, work_dir
 from tessera.streaming import runtime as rt
 
 MINUTE_MS = 60_000
-HOUR_US = 3_600_000_000
 
-PANE_SCHEMA = (
-    "team string, window_start timestamp, window_end timestamp, total_score bigint, plays bigint, "
+PANE_FIELDS = (
+    "window_start timestamp, window_end timestamp, total bigint, rows bigint, "
     "timing string, pane_index int, on_time_index int, is_first boolean, is_last boolean"
 )
 # accumulator, pending (not yet emitted) part, pane counters, last early/late firing (processing ms)
@@ -41,40 +40,49 @@ PANE_STATE = (
 )
 
 
-def _pane_processor(lateness_ms: int, early_every_ms: int, late_every_ms: int, accumulate: bool):
+def _pane_processor(
+    key_names: list[str],
+    size_ms: int,
+    lateness_ms: int,
+    early_every_ms: int | None,
+    late_every_ms: int | None,
+    accumulate: bool,
+    shift_ms: int,
+):
+    """Per (key, window) firing logic. ``shift_ms`` is added to Spark's watermark to get the event-time
+    watermark the panes follow (Spark's is held back by the allowed lateness so late rows survive)."""
+
     def process(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        team, window_start = key
+        *key_values, window_start = key
         window_start_ts = pd.Timestamp(window_start)
         if window_start_ts.tzinfo is None:
             window_start_ts = window_start_ts.tz_localize("UTC")
         ws_ms = int(window_start_ts.value // 1_000_000)
-        we_ms = ws_ms + HOUR_US // 1000
+        we_ms = ws_ms + size_ms
         if state.exists:
-            total, plays, p_total, p_plays, pane_index, on_time_fired, last_early, last_late = state.get
+            total, rows, p_total, p_rows, pane_index, on_time_fired, last_early, last_late = state.get
         else:
-            total = plays = p_total = p_plays = 0
+            total = rows = p_total = p_rows = 0
             pane_index, on_time_fired, last_early, last_late = 0, False, -1, -1
-        added_total = added_plays = 0
+        added_total = added_rows = 0
         for pdf in batches:
-            added_total += int(pdf["score"].sum())
-            added_plays += len(pdf)
-        total += added_total
-        plays += added_plays
-        p_total += added_total
-        p_plays += added_plays
+            added_total += int(pdf["value"].sum())
+            added_rows += len(pdf)
+        total, rows = total + added_total, rows + added_rows
+        p_total, p_rows = p_total + added_total, p_rows + added_rows
         now = state.getCurrentProcessingTimeMs()
-        watermark = state.getCurrentWatermarkMs()
+        watermark = state.getCurrentWatermarkMs() + shift_ms
         out = []
 
         def fire(timing: str, last: bool = False):
-            nonlocal pane_index, p_total, p_plays
-            out.append(
+            nonlocal pane_index, p_total, p_rows
+            row = dict(zip(key_names, key_values))
+            row.update(
                 {
-                    "team": team,
                     "window_start": window_start_ts,
-                    "window_end": window_start_ts + pd.Timedelta(milliseconds=we_ms - ws_ms),
-                    "total_score": total if accumulate else p_total,
-                    "plays": plays if accumulate else p_plays,
+                    "window_end": window_start_ts + pd.Timedelta(milliseconds=size_ms),
+                    "total": total if accumulate else p_total,
+                    "rows": rows if accumulate else p_rows,
                     "timing": timing,
                     "pane_index": pane_index,
                     "on_time_index": pane_index if timing != "EARLY" else -1,
@@ -82,54 +90,76 @@ def _pane_processor(lateness_ms: int, early_every_ms: int, late_every_ms: int, a
                     "is_last": last,
                 }
             )
+            out.append(row)
             pane_index += 1
-            p_total = p_plays = 0
+            p_total = p_rows = 0
 
         expired = state.hasTimedOut and watermark >= we_ms + lateness_ms
         if not on_time_fired and watermark >= we_ms:
-            fire("ON_TIME", last=expired and True)
+            fire("ON_TIME", last=expired or lateness_ms == 0)
             on_time_fired = True
-        elif not on_time_fired and added_plays and (last_early < 0 or now - last_early >= early_every_ms):
+        elif not on_time_fired and added_rows and early_every_ms is not None and (last_early < 0 or now - last_early >= early_every_ms):
             fire("EARLY")
             last_early = now
-        elif on_time_fired and p_plays and (expired or last_late < 0 or now - last_late >= late_every_ms):
+        elif on_time_fired and p_rows and late_every_ms is not None and (expired or last_late < 0 or now - last_late >= late_every_ms):
             fire("LATE", last=expired)
             last_late = now
-        if expired:
+        if expired or (on_time_fired and lateness_ms == 0):
             state.remove()
         else:
-            state.update((total, plays, p_total, p_plays, pane_index, on_time_fired, last_early, last_late))
-            state.setTimeoutTimestamp(we_ms if not on_time_fired else we_ms + lateness_ms)
+            state.update((total, rows, p_total, p_rows, pane_index, on_time_fired, last_early, last_late))
+            state.setTimeoutTimestamp((we_ms if not on_time_fired else we_ms + lateness_ms) - shift_ms)
         if out:
             yield pd.DataFrame(out)
 
     return process
 
 
-def team_panes(
-    plays: DataFrame,
-    lateness_minutes: int = 120,
-    early_every_minutes: int = 5,
-    late_every_minutes: int = 10,
-    accumulate: bool = True,
-    metric: str = "late_plays",
+def windowed_panes(
+    df: DataFrame,
+    keys: list[str],
+    ts: str,
+    value: str,
+    size_minutes: int,
+    lateness_minutes: int = 0,
+    early_every_minutes: int | None = None,
+    late_every_minutes: int | None = 0,
+    accumulate: bool = False,
+    arrival: str | None = None,
+    metric: str = "late_rows",
 ) -> DataFrame:
-    """Early/on-time/late panes of hourly team totals from a stream of parsed plays.
+    """Sum and count of ``value`` per key and fixed window, fired as labelled panes.
 
-    Plays published after their window's end plus ``lateness_minutes`` are dropped before the state;
-    each micro-batch reports their number as ``dropped_plays`` in the query progress's observed metric
-    ``metric``.
+    With ``arrival`` (a publish or ingestion time), progress and lateness follow arrival: the watermark
+    is the arrival time and a row arriving after its window's end plus the lateness is dropped (counted
+    per micro-batch as ``dropped`` in the observed metric ``metric``). Without it, progress follows
+    event time and Spark's watermark is held back by the lateness, so late rows reach the state.
+    ``early_every_minutes=None`` disables early panes; ``late_every_minutes=None`` disables late panes.
     """
-    hourly = win.fixed_windows(plays, "event_ts", HOUR_US)
-    late = F.unix_micros("publish_ts") > F.unix_micros("window_end") + F.lit(lateness_minutes * 60_000_000)
-    hourly = hourly.observe(metric, F.count_if(late).alias("dropped_plays"))
-    kept = hourly.where(~late).withWatermark("publish_ts", "0 seconds")
+    size_us = size_minutes * 60_000_000
+    windowed = win.fixed_windows(df, ts, size_us)
+    lateness_ms = lateness_minutes * MINUTE_MS
+    if arrival is not None:
+        late = F.unix_micros(arrival) > F.unix_micros("window_end") + F.lit(lateness_ms * 1000)
+        windowed = windowed.observe(metric, F.count_if(late).alias("dropped")).where(~late)
+        windowed, shift = windowed.withWatermark(arrival, "0 seconds"), 0
+    else:
+        windowed, shift = windowed.withWatermark(ts, f"{lateness_minutes} minutes"), lateness_ms
+    key_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields if f.name in keys)
     return (
-        kept.select("team", "window_start", "score", "publish_ts")
-        .groupBy("team", "window_start")
+        windowed.select(*keys, "window_start", F.col(value).cast("bigint").alias("value"), arrival or ts)
+        .groupBy(*keys, "window_start")
         .applyInPandasWithState(
-            _pane_processor(lateness_minutes * MINUTE_MS, early_every_minutes * MINUTE_MS, late_every_minutes * MINUTE_MS, accumulate),
-            PANE_SCHEMA,
+            _pane_processor(
+                keys,
+                size_minutes * MINUTE_MS,
+                lateness_ms,
+                None if early_every_minutes is None else early_every_minutes * MINUTE_MS,
+                None if late_every_minutes is None else late_every_minutes * MINUTE_MS,
+                accumulate,
+                shift,
+            ),
+            f"{key_fields}, {PANE_FIELDS}",
             PANE_STATE,
             "append",
             GroupStateTimeout.EventTimeTimeout,
@@ -137,6 +167,16 @@ def team_panes(
     )
 
 
+def team_panes(plays: DataFrame, lateness_minutes: int = 120, early_every_minutes: int = 5, late_every_minutes: int = 10) -> DataFrame:
+    """Hourly team score panes of the leaderboard: early every 5 and late every 10 minutes, accumulating,
+    lateness judged by publish time."""
+    panes = windowed_panes(
+        plays, ["team"], "event_ts", "score", 60, lateness_minutes, early_every_minutes, late_every_minutes,
+        accumulate=True, arrival="publish_ts", metric="late_plays",
+    )
+    return panes.withColumnRenamed("total", "total_score").withColumnRenamed("rows", "plays")
+
+
 def leaderboard_panes(
     spark: SparkSession,
     source_dir: str,
@@ -155,7 +195,7 @@ def leaderboard_panes(
         total = 0
         for progress in q.recentProgress:
             row = (progress.observedMetrics or {}).get("late_plays")
-            total += int(row["dropped_plays"]) if row is not None else 0
+            total += int(row["dropped"]) if row is not None else 0
         report["dropped_plays"] = total
     return spark.read.parquet(output + "/panes")
 
@@ -176,3 +216,88 @@ def leaderboard_pane_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return leaderboard_panes(spark, source_dir).select(
         "team", "window_start", "window_end", "pane_index", "timing", "on_time_index", "is_first", "is_last", "total_score"
     )
+
+
+# ---------------------------------------------------------------------------------------------------
+# Four trigger settings over traffic flows, and count-triggered panes in the global window.
+
+FLOW_TRIGGERS = {
+    # name: (lateness minutes, early every, late every, accumulate)
+    "on_time_only": (0, None, None, False),
+    "with_late_data": (24 * 60, None, 0, False),
+    "speculative": (24 * 60, 1, None, True),
+    "sequential": (24 * 60, 1, 0, True),
+}  # a default on-time pane; late panes for a day; early panes every minute; early and late panes
+
+
+def total_flow_panes(
+    spark: SparkSession, source_dir: str, output: str | None = None, trigger: dict = rt.REPLAY, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Sum and count of positive total flows per freeway in 30-minute windows under four trigger
+    settings (on-time only, late panes, early panes, early and late panes); one stream per setting."""
+    from tessera.plans.traffic import sensor_rows_and_rejects
+
+    ship_package(spark)
+    output = output or work_dir(spark, "total_flow_panes")
+    results = []
+    for name, (lateness, early, late, accumulate) in FLOW_TRIGGERS.items():
+        lines = rt.read_table_stream(spark, source_dir, "sensor_readings", max_files_per_trigger)
+        flows = sensor_rows_and_rejects(lines)[0].where(F.col("total_flow") > 0)
+        panes = windowed_panes(flows, ["freeway"], "reading_ts", "total_flow", 30, lateness, early, late, accumulate)
+        target = f"{output}/{name}"
+        rt.run(panes.writeStream.format("parquet").outputMode("append"), trigger, target + "/_checkpoint", target + "/panes")
+        results.append(spark.read.parquet(target + "/panes").withColumn("trigger", F.lit(name)))
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out.select(
+        "trigger", "freeway", "window_start", "window_end", F.col("total").alias("total_flow"), F.col("rows").alias("readings"),
+        "timing", "pane_index", "is_last",
+    )
+
+
+COUNT_PANE_SCHEMA = "team string, pane_index int, plays bigint, total_score bigint"
+COUNT_PANE_STATE = "plays bigint, score bigint, pending_plays bigint, pending_score bigint, pane_index int"
+
+
+def _count_panes(every: int, accumulate: bool):
+    def process(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        plays, score, p_plays, p_score, pane_index = state.get if state.exists else (0, 0, 0, 0, 0)
+        for pdf in batches:
+            n, s = len(pdf), int(pdf["score"].sum())
+            plays, score, p_plays, p_score = plays + n, score + s, p_plays + n, p_score + s
+        if p_plays >= every:
+            yield pd.DataFrame(
+                {"team": [key[0]], "pane_index": [pane_index], "plays": [plays if accumulate else p_plays],
+                 "total_score": [score if accumulate else p_score]}
+            )
+            pane_index, p_plays, p_score = pane_index + 1, 0, 0
+        state.update((plays, score, p_plays, p_score, pane_index))
+
+    return process
+
+
+def count_panes(plays: DataFrame, every: int = 100, accumulate: bool = False) -> DataFrame:
+    """Panes per team in the global window, fired once at least ``every`` plays are pending; checked per
+    micro-batch, so a pane may hold more. Discarding panes carry the new plays, accumulating ones the total."""
+    return (
+        plays.select("team", "score")
+        .groupBy("team")
+        .applyInPandasWithState(_count_panes(every, accumulate), COUNT_PANE_SCHEMA, COUNT_PANE_STATE, "append", GroupStateTimeout.NoTimeout)
+    )
+
+
+def team_count_panes(
+    spark: SparkSession, source_dir: str, output: str | None = None, trigger: dict = rt.REPLAY, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Team score panes fired after every 100 plays per team, discarding and accumulating."""
+    ship_package(spark)
+    output = output or work_dir(spark, "team_count_panes")
+    results = []
+    for mode, accumulate in (("discarding", False), ("accumulating", True)):
+        log = rt.read_table_stream(spark, source_dir, "game_messages", max_files_per_trigger)
+        target = f"{output}/{mode}"
+        panes = count_panes(parse_plays(log), 100, accumulate)
+        rt.run(panes.writeStream.format("parquet").outputMode("append"), trigger, target + "/_checkpoint", target + "/panes")
+        results.append(spark.read.parquet(target + "/panes").withColumn("mode", F.lit(mode)))
+    return results[0].unionByName(results[1]).select("mode", "team", "pane_index", "plays", "total_score")

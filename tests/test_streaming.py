@@ -104,3 +104,43 @@ def test_leaderboard_panes(spark, split_source, tmp_path):
         assert panes_of_window[0].is_first
     plays = spark.read.parquet(os.path.join(split_source, "game_messages.parquet"))
     assert report["dropped_plays"] >= 0 and plays.count() > 0
+
+
+def test_total_flow_panes(spark, odd, tmp_path):
+    from tessera.plans.traffic import sensor_rows_and_rejects
+
+    out = panes.total_flow_panes(spark, odd, output=str(tmp_path / "flow"))
+    rows = sensor_rows_and_rejects(spark.read.parquet(os.path.join(odd, "sensor_readings.parquet")))[0].where("total_flow > 0")
+    from tessera.operators import windows as win
+
+    batch = {
+        (r.freeway, r.window_start): (r.s, r.n)
+        for r in win.fixed_windows(rows, "reading_ts", 30 * 60_000_000)
+        .groupBy("freeway", "window_start")
+        .agg(F.sum("total_flow").alias("s"), F.count(F.lit(1)).alias("n"))
+        .collect()
+    }
+    on_time = out.where("trigger = 'on_time_only'").collect()
+    assert on_time and all(r.timing == "ON_TIME" and (r.total_flow, r.readings) == batch[(r.freeway, r.window_start)] for r in on_time)
+    spec = out.where("trigger = 'speculative'")
+    last = spec.groupBy("freeway", "window_start").agg(F.max(F.struct("pane_index", "total_flow")).alias("m")).collect()
+    assert {(r.freeway, r.window_start): r.m.total_flow for r in last} == {k: v[0] for k, v in batch.items()}
+
+
+def test_team_count_panes(spark, odd, tmp_path):
+    out = panes.team_count_panes(spark, odd, output=str(tmp_path / "count"))
+    plays = {r.team: r.n for r in game_plays(spark, odd).groupBy("team").agg(F.count(F.lit(1)).alias("n")).collect()}
+    disc = out.where("mode = 'discarding'").collect()
+    assert all(r.plays >= 100 for r in disc)
+    fired = {}
+    for r in disc:
+        fired[r.team] = fired.get(r.team, 0) + r.plays
+    assert all(fired[t] <= plays[t] and plays[t] - fired[t] < 100 for t in fired)
+    acc = out.where("mode = 'accumulating'").groupBy("team").agg(F.max("plays").alias("p")).collect()
+    assert {r.team: r.p for r in acc} == fired
+
+
+def game_plays(spark, folder):
+    from tessera.plans import game
+
+    return game.plays(spark, folder)
