@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep an intermediate that several branches of one plan read, so it is computed once.
+
+    Catalyst does not always recognise the branches as the same subplan (rewrites differ per
+    branch), so the input would otherwise be scanned and parsed once per branch. Use it on aggregated
+    intermediates, which are far smaller than their input; re-reading raw rows is cheaper than
+    materializing them. Blocks are kept in memory and on local disk; a lost executor's blocks are
+    recomputed from lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def empty_safe_globally(df: DataFrame, **aggs: Column) -> DataFrame:
     """Global aggregation that always returns one row, even on empty input.
 

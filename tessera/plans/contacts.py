@@ -132,8 +132,8 @@ def random_attach(
     corpus = read_corpus(spark, source_dir)
     if exclude is None:
         exclude = ""
-    works = agg.dense_index(corpus.where(F.col("corpus") != exclude).select("corpus").distinct(), ["corpus"])
-    words = agg.dense_index(corpus.select("word").distinct(), ["word"])
+    works = agg.reuse(agg.dense_index(corpus.where(F.col("corpus") != exclude).select("corpus").distinct(), ["corpus"]))
+    words = agg.reuse(agg.dense_index(corpus.select("word").distinct(), ["word"]))
     n_works = works.select(F.count(F.lit(1))).scalar()
     n_words = words.select(F.count(F.lit(1))).scalar()
     if groups is None:

@@ -217,7 +217,7 @@ def team_hour_share_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
     The day totals are derived from the hourly totals (a side input per day window), so the raw plays
     are aggregated once.
     """
-    hourly = (
+    hourly = agg.reuse(
         win.fixed_windows(plays(spark, source_dir), "event_ts", HOUR_US)
         .groupBy("team", F.col("window_start").alias("hour_start"))
         .agg(F.sum("score").alias("hour_score"))
@@ -249,7 +249,7 @@ def user_window_scores(plays_df: DataFrame, size_us: int = HOUR_US) -> DataFrame
 
 def spammy_from_scores(uws: DataFrame, factor: float = 2.5) -> DataFrame:
     """Users whose window total exceeds ``factor`` times the mean user total of that window."""
-    per_user = uws.groupBy("window_start", "window_end", "user").agg(F.sum("score").alias("total_score"))
+    per_user = agg.reuse(uws.groupBy("window_start", "window_end", "user").agg(F.sum("score").alias("total_score")))
     means = per_user.groupBy("window_start").agg(F.avg("total_score").alias("_mean"))
     return (
         per_user.join(means, "window_start")
@@ -265,7 +265,7 @@ def spammy_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def spam_filtered_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly team totals leaving out the plays of users flagged as spammy in that hour."""
-    uws = user_window_scores(plays(spark, source_dir))
+    uws = agg.reuse(user_window_scores(plays(spark, source_dir)))
     spam = spammy_from_scores(uws).select("window_start", "user")
     kept = uws.join(spam, ["window_start", "user"], "left_anti")
     return kept.groupBy("team", "window_start", "window_end").agg(F.sum("score").alias("total_score"))
@@ -343,7 +343,7 @@ def team_score_stats(spark: SparkSession, source_dir: str) -> DataFrame:
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
     )
-    per_team = per_team.persist()
+    per_team = agg.reuse(per_team)
     overall = per_team.agg(
         F.lit(None).cast("string").alias("team"),
         agg.sum0("plays").alias("plays"),

@@ -155,7 +155,7 @@ def tf_idf_of(lines: DataFrame) -> DataFrame:
     """TF-IDF of ``uri, line`` rows (see :func:`tf_idf`)."""
     n_docs = lines.select(F.count_distinct("uri")).scalar()
     words = lines.select("uri", F.explode(tx.id_words_lower("line")).alias("word"))
-    per_doc_word = words.groupBy("uri", "word").agg(F.count(F.lit(1)).alias("n"))
+    per_doc_word = agg.reuse(words.groupBy("uri", "word").agg(F.count(F.lit(1)).alias("n")))
     doc_totals = per_doc_word.groupBy("uri").agg(F.sum("n").alias("doc_words"))
     doc_freq = per_doc_word.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     out = per_doc_word.join(doc_totals, "uri").join(doc_freq, "word")
