@@ -50,6 +50,19 @@ def mean_nan(c) -> Column:
     return F.coalesce(F.avg(_col(c)), F.lit(float("nan")))
 
 
+TYPE_LIMITS = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1), "double": (float("-inf"), float("inf"))}
+
+
+def min_or_limit(c, dtype: str = "bigint") -> Column:
+    """Minimum, or the type's greatest value for an empty input (so minima combine without nulls)."""
+    return F.coalesce(F.min(_col(c)), F.lit(TYPE_LIMITS[dtype][1]).cast(dtype))
+
+
+def max_or_limit(c, dtype: str = "bigint") -> Column:
+    """Maximum, or the type's least value for an empty input."""
+    return F.coalesce(F.max(_col(c)), F.lit(TYPE_LIMITS[dtype][0]).cast(dtype))
+
+
 def count_per_element(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Number of occurrences of each distinct row (or of each distinct combination of ``cols``)."""
     cols = cols or df.columns

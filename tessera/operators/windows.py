@@ -250,3 +250,29 @@ def write_partitioned_by(df: DataFrame, path: str, column: str, secondary: list[
         .format(fmt)
         .save(path)
     )
+
+
+def with_timestamps(df: DataFrame, ts: Column, out: str = "ts") -> DataFrame:
+    """Attach an event time computed from each row; a null time is an error, not a silent drop."""
+    return df.withColumn(out, F.when(ts.isNotNull(), ts).otherwise(F.raise_error(F.lit("event time is null"))))
+
+
+def custom_windows(df: DataFrame, intervals: Column) -> DataFrame:
+    """Assign rows to caller-computed windows: ``intervals`` is an array of ``struct<start, end>``
+    (timestamps); each row is repeated once per interval."""
+    return df.withColumn("_w", F.explode(intervals)).withColumns(
+        {"window_start": F.col("_w.start"), "window_end": F.col("_w.end")}
+    ).drop("_w")
+
+
+def result_timestamp(combiner: str, ts: str = "ts", window_end: str = "window_end") -> Column:
+    """Timestamp of a grouped result: ``earliest`` or ``latest`` input time (aggregates), or
+    ``end_of_window`` (the last instant inside the window, a column of the grouping keys)."""
+    kind = combiner.lower()
+    if kind == "earliest":
+        return F.min(ts)
+    if kind == "latest":
+        return F.max(ts)
+    if kind == "end_of_window":
+        return F.timestamp_micros(F.unix_micros(F.col(window_end)) - 1)
+    raise ValueError(f"unknown timestamp combiner {combiner!r}")

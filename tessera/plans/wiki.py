@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tessera.operators import aggregates as agg
 from tessera.operators import windows as win
 from tessera.session import table_path, work_dir
+from tessera.sources.tables import write_dynamic
 
 HOUR_US = 3_600_000_000
 
@@ -63,16 +64,14 @@ def revisions_by_month_tables(spark: SparkSession, source_dir: str, location: st
     revs = read_revisions(spark, source_dir)
     dest = F.concat(F.lit("revisions_"), F.date_format(F.timestamp_seconds("ts_seconds"), "yyyy_MM"))
     location = location or work_dir(spark, "revisions_by_month")
-    win.write_partitioned_by(revs.withColumn("destination", dest), location, "destination", ["rev_id"])
     suffix = uuid.uuid4().hex[:6]
-    destinations = [r[0] for r in spark.read.parquet(location).select("destination").distinct().collect()]
-    frames = []
-    for d in sorted(destinations):
-        name = f"{d}_{suffix}"
-        spark.catalog.createTable(name, path=f"{location.rstrip('/')}/destination={d}", source="parquet")
-        frames.append(spark.table(name).select(F.lit(d).alias("destination"), "rev_id", "page_title", "ts_seconds"))
-    if not frames:
+    tables = write_dynamic(revs.withColumn("destination", dest), "destination", location, f"t{suffix}_", ["rev_id"])
+    if not tables:
         return spark.createDataFrame([], "destination string, rev_id bigint, page_title string, ts_seconds bigint")
+    frames = [
+        spark.table(t).select(F.lit(t[len(f"t{suffix}_") :]).alias("destination"), "rev_id", "page_title", "ts_seconds")
+        for t in tables
+    ]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -87,3 +87,25 @@ def copy_table(
     write_table(source, target_path, create=create, write=write)
     return spark.read.schema(source.schema).parquet(target_path)
 
+
+
+def write_dynamic(
+    df: DataFrame, destination: str, location: str, table_prefix: str = "", sort_keys: list[str] | None = None
+) -> list[str]:
+    """Write each row to the table named by its ``destination`` column, creating tables as needed.
+
+    One pass writes all rows, range-partitioned on (destination, sort keys) so each table's folder gets
+    few files; each destination folder is then registered as a catalog table ``table_prefix +
+    destination``. Only the destination names (one per table) reach the driver. Returns the table names.
+    """
+    from tessera.operators.windows import write_partitioned_by
+
+    spark = df.sparkSession
+    write_partitioned_by(df, location, destination, sort_keys or [])
+    names = [r[0] for r in spark.read.parquet(location).select(destination).distinct().collect()]
+    tables = []
+    for d in sorted(names):
+        name = f"{table_prefix}{d}"
+        spark.catalog.createTable(name, path=f"{location.rstrip('/')}/{destination}={d}", source="parquet")
+        tables.append(name)
+    return tables

@@ -313,3 +313,37 @@ def test_entity_store_upserts_are_idempotent(spark, tmp_path):
     assert [r.key_name for r in es.read_entities(spark, store, "ns", "K").collect()] == ["b"]
     with pytest.raises(Exception):
         es.upsert_entities(spark, store, spark.createDataFrame([("ns", "K", None, 1)], ents.schema))
+
+
+def test_small_operators(spark, tmp_path):
+    from tessera.sources import files, generated, tables
+
+    seq = generated.generate_sequence(spark, 5, 10, timestamp=F.timestamp_seconds("value"))
+    assert [r.value for r in seq.orderBy("value").collect()] == [5, 6, 7, 8, 9] and "ts" in seq.columns
+    assert generated.generate_sequence(spark, 0, rows_per_second=10).isStreaming
+    with pytest.raises(Exception):
+        win.with_timestamps(spark.createDataFrame([(None,)], "t timestamp"), F.col("t")).collect()
+    iv = spark.createDataFrame([(1,)], "v int").withColumn(
+        "iv", F.array(F.struct(F.lit(dt.datetime(2024, 1, 1)).alias("start"), F.lit(dt.datetime(2024, 1, 2)).alias("end")))
+    )
+    assert win.custom_windows(iv, F.col("iv")).count() == 1
+    g = _ts_frame(spark, [1, 5, 9]).transform(lambda d: win.fixed_windows(d, "ts", 10 * MS))
+    r = g.groupBy("window_start", "window_end").agg(win.result_timestamp("earliest"), win.result_timestamp("latest")).first()
+    assert r[2] < r[3]
+    empty = spark.createDataFrame([], "v long")
+    lim = empty.agg(agg.min_or_limit("v"), agg.max_or_limit("v"), agg.sum0("v"), agg.mean_nan("v")).first()
+    assert lim[0] == 2**63 - 1 and lim[1] == -(2**63) and lim[2] == 0 and lim[3] != lim[3]
+    folder = tmp_path / "hdr"
+    folder.mkdir()
+    (folder / "a.csv").write_text("h1\nx\ny\n")
+    (folder / "b.csv").write_text("h2\nz\n")
+    body = sorted(r.line for r in files.read_text_skip_header(spark, str(folder / "*.csv")).collect())
+    assert body == ["x", "y", "z"]
+    dyn = spark.createDataFrame([("d1", 1), ("d2", 2), ("d1", 3)], "dest string, v long")
+    names = tables.write_dynamic(dyn, "dest", str(tmp_path / "dyn"), "tbl_")
+    assert names == ["tbl_d1", "tbl_d2"] and spark.table("tbl_d1").count() == 2
+    with pytest.raises(Exception):
+        tables.write_table(dyn, str(tmp_path / "dyn2"))
+        tables.write_table(dyn, str(tmp_path / "dyn2"))
+    tables.write_table(dyn, str(tmp_path / "dyn2"), write="append")
+    assert spark.read.parquet(str(tmp_path / "dyn2")).count() == 6
