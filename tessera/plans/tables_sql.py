@@ -300,3 +300,14 @@ SELECT station_id, window_start, window_start + INTERVAL 60 MINUTE AS window_end
        flow AS lane_flow, occ AS lane_avg_occupancy, speed AS lane_avg_speed, total_flow, recorded_timestamp
 FROM ranked WHERE r = 1
 """
+
+TOP_10_SESSIONS_PER_30_DAYS = TOP_SESSION_PER_MONTH.split("), ranked AS (")[0] + """
+), ranked AS (
+    SELECT *, time_bucket(INTERVAL 30 DAY, session_end - INTERVAL 1 MILLISECOND, TIMESTAMP '1970-01-01') AS window_start,
+           row_number() OVER (PARTITION BY time_bucket(INTERVAL 30 DAY, session_end - INTERVAL 1 MILLISECOND, TIMESTAMP '1970-01-01')
+                              ORDER BY edits DESC, "user" ASC, session_start ASC) AS r
+    FROM sessions
+)
+SELECT window_start, window_start + INTERVAL 30 DAY AS window_end, CAST(r AS INTEGER) AS rank, "user", session_start, edits
+FROM ranked WHERE r <= 10
+"""

@@ -74,3 +74,5 @@ SELECT upper(unnest(regexp_extract_all(line, '[A-Za-z'']+'))) AS word FROM text_
 LINES = "SELECT line FROM text_lines"
 
 LINES_AS_UTF8_RECORDS = "SELECT encode(line) AS record FROM text_lines"
+
+COMMENT_WORDS_PER_2_MINUTES = COMMENT_WORDS_PER_10_MINUTES.replace("10 MINUTE", "2 MINUTE")

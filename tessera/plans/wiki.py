@@ -37,6 +37,14 @@ def top_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return top.select("month", "user", "session_start", F.col("n").alias("edits"))
 
 
+def top_sessions_per_period(spark: SparkSession, source_dir: str, days: int = 30, k: int = 10) -> DataFrame:
+    """The ``k`` contributor sessions with the most edits in each fixed ``days``-day window of session end."""
+    s = contributor_sessions(read_revisions(spark, source_dir))
+    s = win.fixed_windows(s.withColumn("_t", F.timestamp_micros(F.unix_micros("session_end") - 1000)), "_t", days * 86_400_000_000)
+    top = agg.top_per_key(s, ["window_start"], [F.col("n").desc(), F.col("user").asc(), F.col("session_start").asc()], k)
+    return top.select("window_start", "window_end", F.col("_rank").alias("rank"), "user", "session_start", F.col("n").alias("edits"))
+
+
 def revision_user_sample(spark: SparkSession, source_dir: str, fraction: float = 0.1) -> DataFrame:
     """All edits of a fixed pseudo-random ``fraction`` of contributors, chosen by a hash of the name."""
     revs = read_revisions(spark, source_dir).where(F.col("contributor_username").isNotNull())

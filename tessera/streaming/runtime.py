@@ -92,5 +92,18 @@ def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame | No
 
 
 def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Append one micro-batch to a table, idempotently: the batch's folder is replaced on replay."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
+    """Append one micro-batch to a table, idempotently: the batch's folder is replaced on replay.
+
+    A ``batch`` column in ``df`` is dropped (the folder name carries it)."""
+    df.drop("batch").write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
+
+
+def read_latest(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """Merge-on-read view of a table written with :func:`append_batch` from update-mode output:
+    for each key, the row of the latest micro-batch."""
+    from pyspark.sql import functions as F
+
+    rows = spark.read.parquet(table)
+    values = [c for c in rows.columns if c not in keys and c != "batch"]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(F.col("batch"), *[F.col(v) for v in values])).alias("_m"))
+    return latest.select(*keys, *[F.col(f"_m.{v}").alias(v) for v in values])

@@ -27,3 +27,38 @@ def word_extract_stream(
     output = output or work_dir(spark, "upper_words")
     rt.run(upper_words(lines).writeStream.format("parquet").outputMode("append"), trigger, output + "/_checkpoint", output + "/data")
     return spark.read.parquet(output + "/data")
+
+
+def comment_word_counts_stream(
+    spark: SparkSession,
+    source_dir: str,
+    output: str | None = None,
+    trigger: dict = rt.REPLAY,
+    window_minutes: int = 2,
+    lateness: str = "10 minutes",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream edit comments and keep a table of word counts per fixed window of edit time.
+
+    Update mode emits the windows a micro-batch changed; each batch is appended to the table
+    (replaced if replayed) and readers take the latest count per window and word, so the table is
+    current after every trigger. Windows older than the watermark are closed and their state dropped.
+    """
+    from tessera.operators import windows as win
+
+    revs = rt.read_table_stream(spark, source_dir, "wiki_revisions", max_files_per_trigger)
+    comments = revs.where(F.col("comment").isNotNull()).withColumn("ts", F.timestamp_seconds("ts_seconds"))
+    words = win.fixed_windows(comments, "ts", window_minutes * 60_000_000).withWatermark("ts", lateness)
+    counts = (
+        words.select("ts", "window_start", "window_end", F.explode(tx.letter_words("comment")).alias("word"))
+        .groupBy("window_start", "window_end", "word")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    output = output or work_dir(spark, "comment_word_counts")
+    table = output + "/table"
+    rt.run(
+        counts.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: rt.append_batch(df, table, batch_id)),
+        trigger,
+        output + "/_checkpoint",
+    )
+    return rt.read_latest(spark, table, ["window_start", "window_end", "word"])

@@ -18,7 +18,7 @@ def split_source(spark, odd, tmp_path_factory):
     """The odd tables, with game_messages and text_lines as folders of 4 files (publish order)."""
     root = tmp_path_factory.mktemp("split_source")
     for name in os.listdir(odd):
-        if name not in ("game_messages.parquet", "text_lines.parquet"):
+        if name not in ("game_messages.parquet", "text_lines.parquet", "wiki_revisions.parquet"):
             shutil.copy(os.path.join(odd, name), root / name)
     msgs = spark.read.parquet(os.path.join(odd, "game_messages.parquet"))
     msgs.repartitionByRange(4, "publish_ts", "msg_id").sortWithinPartitions("publish_ts", "msg_id").write.parquet(
@@ -26,8 +26,10 @@ def split_source(spark, odd, tmp_path_factory):
     )
     lines = spark.read.parquet(os.path.join(odd, "text_lines.parquet"))
     lines.repartition(4).write.parquet(str(root / "text_lines.parquet"))
+    revs = spark.read.parquet(os.path.join(odd, "wiki_revisions.parquet"))
+    revs.repartitionByRange(4, "ts_seconds").write.parquet(str(root / "wiki_revisions.parquet"))
     # A file stream takes files in modification-time order: make it the publish order of the parts.
-    for table in ("game_messages.parquet", "text_lines.parquet"):
+    for table in ("game_messages.parquet", "text_lines.parquet", "wiki_revisions.parquet"):
         parts = sorted(f for f in os.listdir(root / table) if f.startswith("part-"))
         for i, f in enumerate(parts):
             os.utime(root / table / f, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
@@ -144,3 +146,8 @@ def game_plays(spark, folder):
     from tessera.plans import game
 
     return game.plays(spark, folder)
+
+
+def test_windowed_counts_update_table(spark, split_source, tmp_path):
+    df = run_with_restart(words.comment_word_counts_stream, spark, split_source, str(tmp_path / "c"), lateness="1000 days")
+    assert_same(df, text_sql.COMMENT_WORDS_PER_2_MINUTES, split_source)
