@@ -33,11 +33,13 @@ PANE_FIELDS = (
     "window_start timestamp, window_end timestamp, total bigint, rows bigint, "
     "timing string, pane_index int, on_time_index int, is_first boolean, is_last boolean"
 )
-# accumulator, pending (not yet emitted) part, pane counters, last early/late firing (processing ms)
+# Per key, the open windows side by side: start (ms), accumulator, pending (not yet emitted) part,
+# pane counter, on-time flag, last early/late firing (processing ms).
 PANE_STATE = (
-    "total bigint, plays bigint, pending_total bigint, pending_plays bigint, pane_index int, "
-    "on_time_fired boolean, last_early_ms bigint, last_late_ms bigint"
+    "ws array<bigint>, total array<bigint>, rows array<bigint>, p_total array<bigint>, p_rows array<bigint>, "
+    "pane array<int>, on_time array<boolean>, last_early array<bigint>, last_late array<bigint>"
 )
+_STATE_FIELDS = ["ws", "total", "rows", "p_total", "p_rows", "pane", "on_time", "last_early", "last_late"]
 
 
 def _pane_processor(
@@ -49,66 +51,86 @@ def _pane_processor(
     accumulate: bool,
     shift_ms: int,
 ):
-    """Per (key, window) firing logic. ``shift_ms`` is added to Spark's watermark to get the event-time
-    watermark the panes follow (Spark's is held back by the allowed lateness so late rows survive)."""
+    """Firing logic per key over all of the key's open windows.
+
+    Keying the state by the key alone (not key and window) means one processor call per key and
+    micro-batch; the open windows of a key are bounded by the allowed lateness. ``shift_ms`` is added
+    to Spark's watermark to get the event-time watermark the panes follow (Spark's is held back by the
+    lateness so that late rows reach the state).
+    """
 
     def process(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *key_values, window_start = key
-        window_start_ts = pd.Timestamp(window_start)
-        if window_start_ts.tzinfo is None:
-            window_start_ts = window_start_ts.tz_localize("UTC")
-        ws_ms = int(window_start_ts.value // 1_000_000)
-        we_ms = ws_ms + size_ms
+        windows: dict[int, dict] = {}
         if state.exists:
-            total, rows, p_total, p_rows, pane_index, on_time_fired, last_early, last_late = state.get
-        else:
-            total = rows = p_total = p_rows = 0
-            pane_index, on_time_fired, last_early, last_late = 0, False, -1, -1
-        added_total = added_rows = 0
+            for values in zip(*state.get):
+                w = dict(zip(_STATE_FIELDS, values))
+                w["added"] = 0
+                windows[int(w["ws"])] = w
         for pdf in batches:
-            added_total += int(pdf["value"].sum())
-            added_rows += len(pdf)
-        total, rows = total + added_total, rows + added_rows
-        p_total, p_rows = p_total + added_total, p_rows + added_rows
+            if pdf.empty:
+                continue
+            starts = pd.to_datetime(pdf["window_start"], utc=True).astype("int64") // 1_000_000
+            sums = pdf.assign(_ws=starts).groupby("_ws")["value"].agg(["sum", "size"])
+            for ws, (total, rows) in sums.iterrows():
+                w = windows.get(int(ws))
+                if w is None:
+                    w = windows[int(ws)] = dict(ws=int(ws), total=0, rows=0, p_total=0, p_rows=0, pane=0,
+                                                on_time=False, last_early=-1, last_late=-1, added=0)
+                w["total"] += int(total)
+                w["rows"] += int(rows)
+                w["p_total"] += int(total)
+                w["p_rows"] += int(rows)
+                w["added"] += int(rows)
         now = state.getCurrentProcessingTimeMs()
         watermark = state.getCurrentWatermarkMs() + shift_ms
         out = []
 
-        def fire(timing: str, last: bool = False):
-            nonlocal pane_index, p_total, p_rows
-            row = dict(zip(key_names, key_values))
+        def fire(w: dict, timing: str, last: bool = False) -> None:
+            row = dict(zip(key_names, key))
+            start = pd.Timestamp(w["ws"], unit="ms", tz="UTC")
             row.update(
                 {
-                    "window_start": window_start_ts,
-                    "window_end": window_start_ts + pd.Timedelta(milliseconds=size_ms),
-                    "total": total if accumulate else p_total,
-                    "rows": rows if accumulate else p_rows,
+                    "window_start": start,
+                    "window_end": start + pd.Timedelta(milliseconds=size_ms),
+                    "total": w["total"] if accumulate else w["p_total"],
+                    "rows": w["rows"] if accumulate else w["p_rows"],
                     "timing": timing,
-                    "pane_index": pane_index,
-                    "on_time_index": pane_index if timing != "EARLY" else -1,
-                    "is_first": pane_index == 0,
+                    "pane_index": w["pane"],
+                    "on_time_index": w["pane"] if timing != "EARLY" else -1,
+                    "is_first": w["pane"] == 0,
                     "is_last": last,
                 }
             )
             out.append(row)
-            pane_index += 1
-            p_total = p_rows = 0
-
-        expired = state.hasTimedOut and watermark >= we_ms + lateness_ms
-        if not on_time_fired and watermark >= we_ms:
-            fire("ON_TIME", last=expired or lateness_ms == 0)
-            on_time_fired = True
-        elif not on_time_fired and added_rows and early_every_ms is not None and (last_early < 0 or now - last_early >= early_every_ms):
-            fire("EARLY")
-            last_early = now
-        elif on_time_fired and p_rows and late_every_ms is not None and (expired or last_late < 0 or now - last_late >= late_every_ms):
-            fire("LATE", last=expired)
-            last_late = now
-        if expired or (on_time_fired and lateness_ms == 0):
-            state.remove()
+            w["pane"] += 1
+            w["p_total"] = w["p_rows"] = 0
+
+        keep = []
+        for ws in sorted(windows):
+            w = windows[ws]
+            we = ws + size_ms
+            expired = watermark >= we + lateness_ms
+            if not w["on_time"] and watermark >= we:
+                fire(w, "ON_TIME", last=expired or lateness_ms == 0)
+                w["on_time"] = True
+            elif not w["on_time"] and w["added"] and early_every_ms is not None and (
+                w["last_early"] < 0 or now - w["last_early"] >= early_every_ms
+            ):
+                fire(w, "EARLY")
+                w["last_early"] = now
+            elif w["on_time"] and w["p_rows"] and late_every_ms is not None and (
+                expired or w["last_late"] < 0 or now - w["last_late"] >= late_every_ms
+            ):
+                fire(w, "LATE", last=expired)
+                w["last_late"] = now
+            if not (expired or (w["on_time"] and lateness_ms == 0)):
+                keep.append(w)
+        if keep:
+            state.update(tuple([w[f] for w in keep] for f in _STATE_FIELDS))
+            deadline = min((w["ws"] + size_ms) if not w["on_time"] else (w["ws"] + size_ms + lateness_ms) for w in keep)
+            state.setTimeoutTimestamp(deadline - shift_ms)
         else:
-            state.update((total, rows, p_total, p_rows, pane_index, on_time_fired, last_early, last_late))
-            state.setTimeoutTimestamp((we_ms if not on_time_fired else we_ms + lateness_ms) - shift_ms)
+            state.remove()
         if out:
             yield pd.DataFrame(out)
 
@@ -148,7 +170,7 @@ def windowed_panes(
     key_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields if f.name in keys)
     return (
         windowed.select(*keys, "window_start", F.col(value).cast("bigint").alias("value"), arrival or ts)
-        .groupBy(*keys, "window_start")
+        .groupBy(*keys)
         .applyInPandasWithState(
             _pane_processor(
                 keys,
