@@ -182,3 +182,74 @@ def leaderboard_user_totals(
 
 
 PRODUCTION_USER_TOTALS_TRIGGER = {"processingTime": "10 minutes"}
+
+
+# ---------------------------------------------------------------------------------------------------
+# Batches of a fixed size per key on a stream: pending rows in state, full batches emitted.
+
+BATCH_ROWS_SCHEMA = "user string, batch_no bigint, event_ts timestamp, score int"
+PENDING_SCHEMA = "event_ms array<bigint>, score array<int>, batches bigint"
+
+
+def _batcher(size: int):
+    def process(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        ms, score, batches = (list(state.get[0]), list(state.get[1]), int(state.get[2])) if state.exists else ([], [], 0)
+        for pdf in rows:
+            ms.extend(int(x) for x in pdf["event_ms"].tolist())
+            score.extend(int(x) for x in pdf["score"].tolist())
+        full = len(ms) // size * size
+        if full:
+            numbers = [batches + i // size for i in range(full)]
+            yield pd.DataFrame(
+                {
+                    "user": [key[0]] * full,
+                    "batch_no": numbers,
+                    "event_ts": pd.to_datetime(ms[:full], unit="ms", utc=True),
+                    "score": score[:full],
+                }
+            )
+            batches += full // size
+            ms, score = ms[full:], score[full:]
+        state.update((ms, score, batches))
+
+    return process
+
+
+def play_batches_stream(plays: DataFrame, size: int = 100) -> DataFrame:
+    """Each user's plays in batches of exactly ``size`` as they arrive (one row per play, numbered by
+    batch); fewer than ``size`` pending plays wait in state, never more."""
+    return (
+        plays.select("user", "event_ms", "score")
+        .groupBy("user")
+        .applyInPandasWithState(_batcher(size), BATCH_ROWS_SCHEMA, PENDING_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    )
+
+
+def user_play_batches_stream(
+    spark: SparkSession,
+    source_dir: str,
+    output: str | None = None,
+    trigger: dict = rt.REPLAY,
+    size: int = 100,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Streaming form of the per-user play batches: full batches are written as they fill; when a
+    replay ends, each user's pending remainder (fewer than ``size`` plays) is flushed from the state
+    store as that user's last batch."""
+    ship_package(spark)
+    log = rt.read_table_stream(spark, source_dir, "game_messages", max_files_per_trigger)
+    output = output or work_dir(spark, "play_batches")
+    batched = play_batches_stream(parse_plays(log), size)
+    rt.run(batched.writeStream.format("parquet").outputMode("append"), trigger, output + "/_checkpoint", output + "/data")
+    rows = spark.read.parquet(output + "/data")
+    if trigger == rt.REPLAY:
+        st = spark.read.format("statestore").load(output + "/_checkpoint")
+        pending = st.select(
+            F.col("key.user").alias("user"),
+            F.col("value.groupState.batches").alias("batch_no"),
+            F.arrays_zip(F.col("value.groupState.event_ms").alias("ms"), F.col("value.groupState.score").alias("score")).alias("p"),
+        ).select("user", "batch_no", F.explode("p").alias("p"))
+        rows = rows.unionByName(
+            pending.select("user", "batch_no", F.timestamp_millis("p.ms").alias("event_ts"), F.col("p.score").alias("score"))
+        )
+    return rows.groupBy("user", "batch_no").agg(F.collect_list(F.struct("event_ts", "score")).alias("batch")).select("user", "batch")

@@ -151,3 +151,19 @@ def game_plays(spark, folder):
 def test_windowed_counts_update_table(spark, split_source, tmp_path):
     df = run_with_restart(words.comment_word_counts_stream, spark, split_source, str(tmp_path / "c"), lateness="1000 days")
     assert_same(df, text_sql.COMMENT_WORDS_PER_2_MINUTES, split_source)
+
+
+def test_play_batches_stream(spark, split_source, tmp_path):
+    from collections import Counter
+
+    out = run_with_restart(keyed.user_play_batches_stream, spark, split_source, str(tmp_path / "b"), size=7).collect()
+    per_user = {}
+    for r in out:
+        per_user.setdefault(r.user, []).append([(e.event_ts, e.score) for e in r.batch])
+    got = Counter()
+    for user, lists in per_user.items():
+        assert sum(1 for x in lists if len(x) != 7) <= 1 and all(len(x) <= 7 for x in lists)
+        for x in lists:
+            got.update((user, t, s) for t, s in x)
+    expected = Counter((r.user, r.event_ts, r.score) for r in game_plays(spark, split_source).collect())
+    assert got == expected
