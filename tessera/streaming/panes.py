@@ -42,6 +42,19 @@ PANE_STATE = (
 _STATE_FIELDS = ["ws", "total", "rows", "p_total", "p_rows", "pane", "on_time", "last_early", "last_late"]
 
 
+def _early_due(w: dict, now: int, every_ms: int | None, count: int | None, combine: str) -> bool:
+    """Whether an early pane is due: enough processing time since the last one and/or enough pending
+    rows, combined with ``any`` (either condition) or ``all`` (both)."""
+    conditions = []
+    if every_ms is not None:
+        conditions.append(w["last_early"] < 0 or now - w["last_early"] >= every_ms)
+    if count is not None:
+        conditions.append(w["p_rows"] >= count)
+    if not conditions:
+        return False
+    return all(conditions) if combine == "all" else any(conditions)
+
+
 def _pane_processor(
     key_names: list[str],
     size_ms: int,
@@ -50,6 +63,8 @@ def _pane_processor(
     late_every_ms: int | None,
     accumulate: bool,
     shift_ms: int,
+    early_count: int | None = None,
+    early_combine: str = "any",
 ):
     """Firing logic per key over all of the key's open windows.
 
@@ -113,9 +128,7 @@ def _pane_processor(
             if not w["on_time"] and watermark >= we:
                 fire(w, "ON_TIME", last=expired or lateness_ms == 0)
                 w["on_time"] = True
-            elif not w["on_time"] and w["added"] and early_every_ms is not None and (
-                w["last_early"] < 0 or now - w["last_early"] >= early_every_ms
-            ):
+            elif not w["on_time"] and w["added"] and _early_due(w, now, early_every_ms, early_count, early_combine):
                 fire(w, "EARLY")
                 w["last_early"] = now
             elif w["on_time"] and w["p_rows"] and late_every_ms is not None and (
@@ -149,6 +162,8 @@ def windowed_panes(
     accumulate: bool = False,
     arrival: str | None = None,
     metric: str = "late_rows",
+    early_count: int | None = None,
+    early_combine: str = "any",
 ) -> DataFrame:
     """Sum and count of ``value`` per key and fixed window, fired as labelled panes.
 
@@ -157,6 +172,8 @@ def windowed_panes(
     per micro-batch as ``dropped`` in the observed metric ``metric``). Without it, progress follows
     event time and Spark's watermark is held back by the lateness, so late rows reach the state.
     ``early_every_minutes=None`` disables early panes; ``late_every_minutes=None`` disables late panes.
+    ``early_count`` fires an early pane once that many rows are pending; with both conditions,
+    ``early_combine`` is ``"any"`` (either suffices) or ``"all"`` (both are needed).
     """
     size_us = size_minutes * 60_000_000
     windowed = win.fixed_windows(df, ts, size_us)
@@ -180,6 +197,8 @@ def windowed_panes(
                 None if late_every_minutes is None else late_every_minutes * MINUTE_MS,
                 accumulate,
                 shift,
+                early_count,
+                early_combine,
             ),
             f"{key_fields}, {PANE_FIELDS}",
             PANE_STATE,

@@ -167,3 +167,14 @@ def test_play_batches_stream(spark, split_source, tmp_path):
             got.update((user, t, s) for t, s in x)
     expected = Counter((r.user, r.event_ts, r.score) for r in game_plays(spark, split_source).collect())
     assert got == expected
+
+
+def test_early_pane_conditions(spark):
+    from tessera.streaming.panes import _early_due
+
+    w = {"last_early": 1_000, "p_rows": 3}
+    assert _early_due(w, 70_000, 60_000, None, "any")
+    assert not _early_due(w, 30_000, 60_000, None, "any")
+    assert _early_due(w, 30_000, 60_000, 3, "any") and not _early_due(w, 30_000, 60_000, 3, "all")
+    assert _early_due(w, 70_000, 60_000, 3, "all") and not _early_due(w, 70_000, 60_000, 4, "all")
+    assert not _early_due(w, 70_000, None, None, "any")
