@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the game-log jobs, used to test them on the same tables.
+"""SQL (DuckDB dialect) stating what the game-log jobs return, used to test them on the same tables.
 
 Each constant states what one job returns, over views named like the tables. ``VALID_PLAYS`` is the
 shared parsing step: split on ',', trim each field, score a 32-bit and event time a 64-bit integer.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the weather, news, wiki, contacts, corpus, entity and traffic jobs."""
+"""SQL (DuckDB dialect) stating what the weather, news, wiki, contacts, corpus, entity and traffic jobs return."""
 
 # --- weather_daily ---------------------------------------------------------------------------------
 

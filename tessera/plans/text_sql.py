@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the text jobs, used to test them on the same tables."""
+"""SQL (DuckDB dialect) stating what the text jobs return, used to test them on the same tables."""
 
 LETTER_WORD_COUNTS = r"""
 SELECT word, count(*) AS count

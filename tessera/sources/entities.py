@@ -3,11 +3,11 @@
 Layout of a store folder::
 
     <store>/snapshots/<id>/   one complete Parquet snapshot per write
-    <store>/CURRENT           text file naming the live snapshot
+    <store>/_current/         append-only pointers; the greatest names the live snapshot
 
 An entity is a row with key columns ``key_namespace`` (null: the default namespace), ``key_kind`` and
 ``key_name``, plus property columns. A write builds the complete new snapshot (old entities whose key is
-not written, plus the written ones) with an anti join and a union, and only then switches ``CURRENT`` to
+not written, plus the written ones) with an anti join and a union, and only then publishes a pointer to
 it, so readers never see a half-written store and a failed write leaves the old snapshot live. Writing
 the same rows again yields the same content, so upserts are idempotent.
 
@@ -23,37 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-KEY_COLUMNS = ["key_namespace", "key_kind", "key_name"]
-
+from tessera.sources import pointers
 
-def _fs(spark: SparkSession, path: str):
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+KEY_COLUMNS = ["key_namespace", "key_kind", "key_name"]
 
 
 def current_snapshot(spark: SparkSession, store: str) -> str | None:
-    fs, p = _fs(spark, store.rstrip("/") + "/CURRENT")
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine()
-    finally:
-        stream.close()
-    return store.rstrip("/") + "/snapshots/" + name.strip()
-
-
-def _switch(spark: SparkSession, store: str, snapshot_id: str) -> None:
-    """Point CURRENT at a complete snapshot (write a temporary file, then rename over CURRENT)."""
-    fs, tmp = _fs(spark, store.rstrip("/") + f"/.CURRENT-{snapshot_id}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(snapshot_id.encode("utf-8")))
-    out.close()
-    _, cur = _fs(spark, store.rstrip("/") + "/CURRENT")
-    if fs.exists(cur):
-        fs.delete(cur, False)
-    fs.rename(tmp, cur)
+    name = pointers.current(spark, store)
+    return None if name is None else store.rstrip("/") + "/snapshots/" + name
 
 
 def read_entities(
@@ -97,7 +74,7 @@ def write_snapshot(spark: SparkSession, store: str, entities: DataFrame) -> str:
     snapshot_id = uuid.uuid4().hex
     path = store.rstrip("/") + "/snapshots/" + snapshot_id
     entities.write.mode("errorifexists").parquet(path)
-    _switch(spark, store, snapshot_id)
+    pointers.publish(spark, store, snapshot_id)
     return path
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.session import table_path
+from tessera.sources import pointers
 
 REPLAY = {"availableNow": True}
 
@@ -50,41 +51,22 @@ def run(writer, trigger: dict, checkpoint: str, path: str | None = None, timeout
     return q
 
 
-def _fs(spark: SparkSession, path: str):
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
 def write_version(df: DataFrame, table: str, batch_id: int) -> None:
     """Write a complete version of a table for one micro-batch and make it current.
 
     The version folder is named by the batch id and overwritten if the batch is replayed after a
-    failure, so a replay never adds rows twice; ``CURRENT`` is switched only after the write.
+    failure, so a replay never adds rows twice; the version is published only after the write.
     """
-    spark = df.sparkSession
     version = f"v{batch_id:012d}"
     df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{version}")
-    fs, tmp = _fs(spark, f"{table.rstrip('/')}/.CURRENT-{version}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    _, cur = _fs(spark, f"{table.rstrip('/')}/CURRENT")
-    if fs.exists(cur):
-        fs.delete(cur, False)
-    fs.rename(tmp, cur)
+    pointers.publish(df.sparkSession, table, version)
 
 
 def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
     """The current version of a table written by :func:`write_version` (None before the first batch)."""
-    fs, cur = _fs(spark, f"{table.rstrip('/')}/CURRENT")
-    if not fs.exists(cur):
+    version = pointers.current(spark, table)
+    if version is None:
         return None
-    stream = fs.open(cur)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        version = reader.readLine().strip()
-    finally:
-        stream.close()
     r = spark.read
     if schema is not None:
         r = r.schema(schema)
