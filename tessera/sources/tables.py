@@ -8,7 +8,6 @@ replaces. Writes never silently overwrite a table the caller did not ask to repl
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.session import table_path
 
@@ -18,17 +17,20 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
-def _path_has_rows(spark: SparkSession, path: str) -> bool | None:
-    """True/False when a Parquet folder exists (non-empty or empty), None when it does not exist."""
+def _path_has_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> bool | None:
+    """Whether a table folder holds rows: None when it does not exist, False when it has no data files.
+
+    Read errors of a folder that does hold data files are raised, never taken for "empty".
+    """
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return None
-    try:
-        return bool(spark.read.parquet(path).limit(1).count())
-    except Exception:
+    data = [st for st in fs.listStatus(hpath) if not st.getPath().getName().startswith(("_", "."))]
+    if not data:
         return False
+    return bool(spark.read.format(fmt).load(path).limit(1).count())
 
 
 def write_table(
@@ -55,7 +57,7 @@ def write_table(
         exists = spark.catalog.tableExists(table)
         has_rows = exists and bool(spark.table(table).limit(1).count())
     else:
-        state = _path_has_rows(spark, path)
+        state = _path_has_rows(spark, path, fmt)
         exists, has_rows = state is not None, bool(state)
     if not exists and create == "never":
         raise ValueError(f"target {table or path} does not exist and create='never'")
