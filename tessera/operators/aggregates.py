@@ -139,17 +139,21 @@ def group_into_batches(
     order: list[str],
     fields: list[str],
     out: str = "batch",
-    salts: int = 64,
+    rows_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Split each key's rows into batches of exactly ``size`` rows, except one smaller batch per key.
 
-    A hot key is spread over ``salts`` sub-groups (by a hash of the row): rows are numbered inside each
-    sub-group in parallel, sub-group sizes are turned into per-key offsets (a tiny table), and the global
-    position ``offset + row number`` decides the batch. Every batch is collected from at most ``size``
-    rows, so no task ever holds a whole key.
+    Keys are first counted (a partial/final aggregate). A key gets ``ceil(count / rows_per_task)``
+    salt sub-groups, chosen by a hash of the row, so a hot key is spread over many tasks while an
+    ordinary key keeps one. Rows are numbered inside each sub-group in parallel, sub-group sizes are
+    turned into per-key offsets, and the position ``offset + row number`` decides the batch. Every
+    batch is collected from at most ``size`` rows, so no task ever holds a whole hot key.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
-    salted = df.withColumn("_salt", salt)
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    per_key = per_key.withColumn("_salts", F.greatest(F.lit(1), F.ceil(F.col("_cnt") / F.lit(rows_per_task))).cast("long"))
+    salted = df.join(per_key.drop("_cnt"), keys).withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_salts"))
+    )
     counts = salted.groupBy(*keys, "_salt").agg(F.count(F.lit(1)).alias("_n"))
     wk = Window.partitionBy(*keys).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(wk), F.lit(0))).drop("_n")

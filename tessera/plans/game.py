@@ -128,8 +128,8 @@ def _report(obs: Observation, report: dict | None, job: str) -> None:
 def team_score(spark: SparkSession, source_dir: str, report: dict | None = None) -> DataFrame:
     """Total score and number of valid plays per team.
 
-    With ``report``, the number of bad payloads is reported in ``report["bad_payloads"]`` after the
-    returned DataFrame is first computed (read it from the observation returned by :func:`plays`).
+    With ``report``, ``report["observation"]`` receives an :class:`Observation` whose metrics
+    (``bad_payloads``, ``valid_plays``) are available once the returned DataFrame has been computed.
     """
     obs = Observation("team_score") if report is not None else None
     out = team_totals(plays(spark, source_dir, obs))
@@ -275,8 +275,10 @@ def spam_filtered_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 # Sessions and lateness
 
 
-def play_sessions_of(plays_df: DataFrame, gap_us: int = 5 * MINUTE_US) -> DataFrame:
-    return win.sessions(plays_df, ["user"], "event_ts", gap_us, {"total_score": ("sum", "score")})
+def play_sessions_of(plays_df: DataFrame, gap_us: int = 5 * MINUTE_US, bucket_us: int = MINUTE_US) -> DataFrame:
+    """User sessions of plays. One-minute buckets keep the hot user's first-level groups small; the
+    result does not depend on the bucket size."""
+    return win.sessions(plays_df, ["user"], "event_ts", gap_us, {"total_score": ("sum", "score")}, bucket_us=bucket_us)
 
 
 def play_sessions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -261,8 +261,11 @@ def test_routing(spark):
 
 def test_group_into_batches(spark):
     df = spark.range(0, 1005).select(F.lit("hot").alias("k"), F.col("id").alias("v"))
-    sizes = sorted(len(r.batch) for r in agg.group_into_batches(df, ["k"], 100, ["v"], ["v"], salts=7).collect())
-    assert sizes == [5] + [100] * 10
+    sizes = sorted(len(r.batch) for r in agg.group_into_batches(df, ["k"], 100, ["v"], ["v"], rows_per_task=150).collect())
+    assert sizes == [5] + [100] * 10  # the hot key is numbered in 7 sub-groups of at most 150 rows
+    both = df.unionByName(spark.range(0, 3).select(F.lit("cold").alias("k"), F.col("id").alias("v")))
+    got = sorted((r.k, len(r.batch)) for r in agg.group_into_batches(both, ["k"], 100, ["v"], ["v"], rows_per_task=150).collect())
+    assert got == [("cold", 3), ("hot", 5)] + [("hot", 100)] * 10
 
 
 def test_dense_index(spark):
