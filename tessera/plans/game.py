@@ -381,11 +381,12 @@ def sample_plays(spark: SparkSession, source_dir: str, n: int = 1000, seed: int
 def user_plays_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each user's plays as one list ascending by event time, then score.
 
-    Sorting is done per (user, hour) in parallel; the per-user step concatenates sorted hours.
+    Sorting is done per (user, minute) in parallel; the per-user step only concatenates sorted
+    minutes. The hot user's list is still one row, as the output asks.
     """
     p = plays(spark, source_dir)
     return agg.sorted_values(
-        p, ["user"], ["event_ts", "score"], ["event_ts", "score"], "plays", F.floor(F.col("event_ms") / 3_600_000)
+        p, ["user"], ["event_ts", "score"], ["event_ts", "score"], "plays", F.floor(F.col("event_ms") / 60_000)
     )
 
 
