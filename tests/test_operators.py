@@ -350,3 +350,23 @@ def test_small_operators(spark, tmp_path):
         tables.write_table(dyn, str(tmp_path / "dyn2"))
     tables.write_table(dyn, str(tmp_path / "dyn2"), write="append")
     assert spark.read.parquet(str(tmp_path / "dyn2")).count() == 6
+
+
+def test_blob_chunks_round_trip(spark, tmp_path):
+    import os
+
+    from tessera.sources import blobs
+
+    folder = tmp_path / "blobs"
+    folder.mkdir()
+    payloads = {"one.bin": b"x", "small.bin": b"abc", "big.bin": os.urandom(10_000)}  # random bytes made up for the test
+    for name, data in payloads.items():
+        (folder / name).write_bytes(data)
+    files = blobs.read_blob_files(spark, str(folder / "*.bin"))
+    chunks = blobs.to_chunks(files, 4096)
+    assert {(r.file_name, r.chunk_no) for r in chunks.select("file_name", "chunk_no").collect()} >= {("big.bin", 2)}
+    store = str(tmp_path / "store")
+    blobs.write_blobs(files, store, 4096)
+    back = {r.file_name: bytes(r.content) for r in blobs.read_blobs(spark, store).collect()}
+    assert back == payloads
+    assert [r.file_name for r in blobs.read_blobs(spark, store, ["small.bin"]).collect()] == ["small.bin"]
