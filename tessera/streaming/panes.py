@@ -37,9 +37,10 @@ PANE_FIELDS = (
 # pane counter, on-time flag, last early/late firing (processing ms).
 PANE_STATE = (
     "ws array<bigint>, total array<bigint>, rows array<bigint>, p_total array<bigint>, p_rows array<bigint>, "
-    "pane array<int>, on_time array<boolean>, last_early array<bigint>, last_late array<bigint>"
+    "pane array<int>, on_time array<boolean>, last_early array<bigint>, last_late array<bigint>, "
+    "closed array<boolean>"
 )
-_STATE_FIELDS = ["ws", "total", "rows", "p_total", "p_rows", "pane", "on_time", "last_early", "last_late"]
+_STATE_FIELDS = ["ws", "total", "rows", "p_total", "p_rows", "pane", "on_time", "last_early", "last_late", "closed"]
 
 
 def _early_due(w: dict, now: int, every_ms: int | None, count: int | None, combine: str) -> bool:
@@ -65,6 +66,7 @@ def _pane_processor(
     shift_ms: int,
     early_count: int | None = None,
     early_combine: str = "any",
+    close_after_rows: int | None = None,
 ):
     """Firing logic per key over all of the key's open windows.
 
@@ -90,7 +92,9 @@ def _pane_processor(
                 w = windows.get(int(ws))
                 if w is None:
                     w = windows[int(ws)] = dict(ws=int(ws), total=0, rows=0, p_total=0, p_rows=0, pane=0,
-                                                on_time=False, last_early=-1, last_late=-1, added=0)
+                                                on_time=False, last_early=-1, last_late=-1, closed=False, added=0)
+                if w["closed"]:
+                    continue  # a finished window takes no more rows
                 w["total"] += int(total)
                 w["rows"] += int(rows)
                 w["p_total"] += int(total)
@@ -125,7 +129,12 @@ def _pane_processor(
             w = windows[ws]
             we = ws + size_ms
             expired = watermark >= we + lateness_ms
-            if not w["on_time"] and watermark >= we:
+            if w["closed"]:
+                pass
+            elif close_after_rows is not None and w["rows"] >= close_after_rows:
+                fire(w, "EARLY" if watermark < we else ("ON_TIME" if not w["on_time"] else "LATE"), last=True)
+                w["closed"] = True
+            elif not w["on_time"] and watermark >= we:
                 fire(w, "ON_TIME", last=expired or lateness_ms == 0)
                 w["on_time"] = True
             elif not w["on_time"] and w["added"] and _early_due(w, now, early_every_ms, early_count, early_combine):
@@ -140,7 +149,9 @@ def _pane_processor(
                 keep.append(w)
         if keep:
             state.update(tuple([w[f] for w in keep] for f in _STATE_FIELDS))
-            deadline = min((w["ws"] + size_ms) if not w["on_time"] else (w["ws"] + size_ms + lateness_ms) for w in keep)
+            deadline = min(
+                (w["ws"] + size_ms + lateness_ms) if (w["on_time"] or w["closed"]) else (w["ws"] + size_ms) for w in keep
+            )
             state.setTimeoutTimestamp(deadline - shift_ms)
         else:
             state.remove()
@@ -164,6 +175,7 @@ def windowed_panes(
     metric: str = "late_rows",
     early_count: int | None = None,
     early_combine: str = "any",
+    close_after_rows: int | None = None,
 ) -> DataFrame:
     """Sum and count of ``value`` per key and fixed window, fired as labelled panes.
 
@@ -174,6 +186,8 @@ def windowed_panes(
     ``early_every_minutes=None`` disables early panes; ``late_every_minutes=None`` disables late panes.
     ``early_count`` fires an early pane once that many rows are pending; with both conditions,
     ``early_combine`` is ``"any"`` (either suffices) or ``"all"`` (both are needed).
+    ``close_after_rows`` finishes a window once it has that many rows: a last pane fires and later
+    rows of the window are dropped (state is kept until the lateness passes, to recognise them).
     """
     size_us = size_minutes * 60_000_000
     windowed = win.fixed_windows(df, ts, size_us)
@@ -199,6 +213,7 @@ def windowed_panes(
                 shift,
                 early_count,
                 early_combine,
+                close_after_rows,
             ),
             f"{key_fields}, {PANE_FIELDS}",
             PANE_STATE,

@@ -178,3 +178,21 @@ def test_early_pane_conditions(spark):
     assert _early_due(w, 30_000, 60_000, 3, "any") and not _early_due(w, 30_000, 60_000, 3, "all")
     assert _early_due(w, 70_000, 60_000, 3, "all") and not _early_due(w, 70_000, 60_000, 4, "all")
     assert not _early_due(w, 70_000, None, None, "any")
+
+
+def test_panes_until_row_count(spark, odd, tmp_path):
+    from tessera.plans import game
+    from tessera.streaming import runtime as rt
+
+    log = rt.read_table_stream(spark, odd, "game_messages")
+    plays = game.parse_plays(log)
+    p = panes.windowed_panes(plays, ["team"], "event_ts", "score", 60, 120, early_every_minutes=None, late_every_minutes=0,
+                             accumulate=True, arrival="publish_ts", close_after_rows=5)
+    out = str(tmp_path / "until")
+    rt.run(p.writeStream.format("parquet").outputMode("append"), rt.REPLAY, out + "/_ck", out + "/panes")
+    rows = spark.read.parquet(out + "/panes").collect()
+    closed = [r for r in rows if r.is_last and r.rows >= 5]
+    assert closed and all(r.rows >= 5 for r in closed)
+    # a closed window fires nothing after its last pane
+    last_index = {(r.team, r.window_start): r.pane_index for r in closed}
+    assert all(r.pane_index <= last_index.get((r.team, r.window_start), r.pane_index) for r in rows)
