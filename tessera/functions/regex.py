@@ -70,8 +70,9 @@ def replace_all(text, pattern: str, replacement: str) -> Column:
 def replace_first(text, pattern: str, replacement: str) -> Column:
     """Replace only the first occurrence of ``pattern``.
 
-    The pattern is extended to also capture the rest of the input lazily-free: ``(?s)(pattern)(.*)``
-    anchored at the first occurrence, so ``regexp_replace`` performs a single replacement.
+    The whole input is matched as ``(text before)(pattern)(text after)``, with the text before taken
+    as short as possible, so the one ``regexp_replace`` rewrites exactly the leftmost occurrence.
+    ``replacement`` is literal text.
     """
     wrapped = rf"(?s)\A(.*?)(?:{pattern})(.*)\z"
     # group 1: text before the first occurrence, last group: text after it.

@@ -1,8 +1,9 @@
 """Event-time window assignment for batch and streaming DataFrames.
 
-Windows are half-open ``[start, end)`` intervals carried as ``window_start``/``window_end`` columns
-(or Spark's ``window`` struct where the native function is used). Assignment is a per-row projection;
-grouping by the window then runs as an ordinary partial/final aggregation keyed by the window.
+Windows are half-open ``[start, end)`` intervals carried as ``window_start``/``window_end`` columns,
+computed with microsecond arithmetic so that periods longer than the size, offsets and instants
+before the epoch behave exactly. Assignment is a per-row projection; grouping by the window then runs
+as an ordinary partial/final aggregation keyed by the window.
 
 Sessions are computed with :func:`sessions`, which is skew-safe: a key holding a large share of the rows
 is first sessionized inside fixed time buckets in parallel, and only the per-bucket session summaries
