@@ -78,7 +78,8 @@ def replace_first(text, pattern: str, replacement: str) -> Column:
     # group 1: text before the first occurrence, last group: text after it.
     n_inner = _count_groups(pattern)
     tail = n_inner + 2
-    repl = "$1" + replacement.replace("$", "\\$") + f"${tail}"
+    literal = replacement.replace("\\", "\\\\").replace("$", "\\$")
+    repl = "$1" + literal + f"${tail}"
     return F.when(_col(text).rlike(pattern), F.regexp_replace(_col(text), wrapped, repl)).otherwise(_col(text))
 
 

@@ -370,3 +370,9 @@ def test_blob_chunks_round_trip(spark, tmp_path):
     back = {r.file_name: bytes(r.content) for r in blobs.read_blobs(spark, store).collect()}
     assert back == payloads
     assert [r.file_name for r in blobs.read_blobs(spark, store, ["small.bin"]).collect()] == ["small.bin"]
+
+
+def test_replace_first_is_literal(spark):
+    df = spark.createDataFrame([("a1b2",)], "s string")
+    got = df.select(rx.replace_first("s", "[0-9]", "$0\\x").alias("r")).first().r
+    assert got == "a$0\\xb2"
