@@ -164,15 +164,18 @@ def tf_idf_of(lines: DataFrame) -> DataFrame:
     )
 
 
-def autocomplete_from_counts(counts: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` words per prefix by count, ties to the greater word, from ``word, count`` rows."""
+def autocomplete_from_counts(counts: DataFrame, k: int = 5, keys: list[str] | None = None) -> DataFrame:
+    """Top ``k`` words per prefix (and per ``keys``, such as a window) by count, ties to the greater
+    word, from ``word, count`` rows."""
+    keys = keys or []
     prefixes = counts.select(
+        *keys,
         F.explode(F.transform(F.sequence(F.lit(1), F.char_length("word")), lambda i: F.substring("word", 1, i))).alias("prefix"),
         "word",
         "count",
     )
     return agg.top_list_per_key(
-        prefixes, ["prefix"], [F.col("count").desc(), F.col("word").desc()], k, ["word", "count"], "completions"
+        prefixes, [*keys, "prefix"], [F.col("count").desc(), F.col("word").desc()], k, ["word", "count"], "completions"
     )
 
 

@@ -62,3 +62,41 @@ def comment_word_counts_stream(
         output + "/_checkpoint",
     )
     return rt.read_latest(spark, table, ["window_start", "window_end", "word"])
+
+
+def windowed_tag_counts_stream(
+    lines: DataFrame,
+    ts: str,
+    text_col: str,
+    table: str,
+    checkpoint: str,
+    size_minutes: int = 30,
+    period_seconds: int = 5,
+    lateness: str = "10 minutes",
+    trigger: dict = rt.REPLAY,
+    pattern: str = r"#(\S+)",
+):
+    """Count the tags of a stream of timestamped text per sliding window into an update-mode table.
+
+    Tags are the first group of ``pattern`` (hashtags without '#'); each micro-batch appends the
+    windows it changed, and :func:`read_windowed_completions` reads the latest counts.
+    """
+    from tessera.operators import windows as win
+
+    tags = lines.select(ts, F.explode(F.regexp_extract_all(text_col, F.lit(pattern), 1)).alias("word"))
+    windowed = win.sliding_windows(tags, ts, size_minutes * 60_000_000, period_seconds * 1_000_000).withWatermark(ts, lateness)
+    counts = windowed.groupBy("window_start", "window_end", "word").agg(F.count(F.lit(1)).alias("count"))
+    return rt.run(
+        counts.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: rt.append_batch(df, table, batch_id)),
+        trigger,
+        checkpoint,
+    )
+
+
+def read_windowed_completions(spark: SparkSession, table: str, k: int = 5) -> DataFrame:
+    """Top ``k`` completions per window and prefix from the current tag counts of
+    :func:`windowed_tag_counts_stream` (exact for every window seen so far)."""
+    from tessera.plans.text import autocomplete_from_counts
+
+    counts = rt.read_latest(spark, table, ["window_start", "window_end", "word"])
+    return autocomplete_from_counts(counts, k, ["window_start", "window_end"])

@@ -196,3 +196,29 @@ def test_panes_until_row_count(spark, odd, tmp_path):
     # a closed window fires nothing after its last pane
     last_index = {(r.team, r.window_start): r.pane_index for r in closed}
     assert all(r.pane_index <= last_index.get((r.team, r.window_start), r.pane_index) for r in rows)
+
+
+def test_windowed_tag_completions(spark, tmp_path):
+    import datetime as dt
+
+    # made-up posts with hashtags, in two files that arrive as two micro-batches
+    posts = [
+        (dt.datetime(2024, 1, 1, 0, 0, 1), "#spark rocks #sparkle"),
+        (dt.datetime(2024, 1, 1, 0, 0, 2), "#spark again"),
+        (dt.datetime(2024, 1, 1, 0, 7, 0), "#stream #spark"),
+        (dt.datetime(2024, 1, 1, 0, 12, 0), "no tags here"),
+    ]
+    src = tmp_path / "posts"
+    for i, part in enumerate([posts[:2], posts[2:]]):
+        spark.createDataFrame(part, "ts timestamp, text string").coalesce(1).write.parquet(str(src / f"p{i}"))
+        for f in os.listdir(src / f"p{i}"):
+            os.utime(src / f"p{i}" / f, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = spark.readStream.schema("ts timestamp, text string").option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(str(src))
+    table = str(tmp_path / "tags")
+    words.windowed_tag_counts_stream(stream, "ts", "text", table, str(tmp_path / "ck"), size_minutes=10, period_seconds=300, lateness="1 day")
+    got = {(r.window_start.minute, r.prefix): [(c.word, c["count"]) for c in r.completions]
+           for r in words.read_windowed_completions(spark, table, 2).collect()}
+    assert got[(0, "s")] == [("spark", 3), ("stream", 1)]
+    assert got[(0, "sparkl")] == [("sparkle", 1)]
+    assert got[(5, "s")] == [("stream", 1), ("spark", 1)]
+    assert got[(55, "sp")] == [("spark", 2), ("sparkle", 1)]  # the window starting 23:55 holds the first posts
