@@ -106,20 +106,20 @@ def _count_groups(pattern: str) -> int:
 def java_split(text, delimiter: str) -> Column:
     """Split like Java's ``String.split``: trailing empty pieces are removed.
 
-    Empty pieces before the last non-empty one are kept, and an input with no non-empty piece
-    (such as the empty string) gives a single empty piece.
+    Empty pieces before the last non-empty one are kept. The empty string gives one empty piece; a
+    non-empty input made only of delimiters gives no pieces.
     """
+    t = _col(text)
+    empty = F.array().cast("array<string>")
     if len(delimiter) == 1 and delimiter not in r".$|()[]{}^?*+\\":
         # A literal one-character delimiter: trailing empty pieces are exactly trailing delimiters.
-        return F.split(F.rtrim(_col(text), F.lit(delimiter)), delimiter, -1)
-    parts = F.split(_col(text), delimiter, -1)
-    # 1-based position of the last non-empty piece, 0 when all pieces are empty.
-    last = F.array_position(
-        F.reverse(F.transform(parts, lambda p: p != F.lit(""))), F.lit(True)
-    )
+        trimmed = F.rtrim(t, F.lit(delimiter))
+        return F.when((t != "") & (trimmed == ""), empty).otherwise(F.split(trimmed, delimiter, -1))
+    parts = F.split(t, delimiter, -1)
+    # 1-based position, from the end, of the last non-empty piece; 0 when all pieces are empty.
+    last = F.array_position(F.reverse(F.transform(parts, lambda p: p != F.lit(""))), F.lit(True))
     n = F.size(parts)
-    keep = F.when(last == 0, F.lit(1)).otherwise(n - last + 1)
-    return F.slice(parts, 1, keep)
+    return F.when(last > 0, F.slice(parts, 1, n - last + 1)).when(t == "", F.array(F.lit(""))).otherwise(empty)
 
 
 def split_rows(df: DataFrame, text, delimiter: str, output_empty: bool = False, out: str = "piece") -> DataFrame:

@@ -243,8 +243,13 @@ WITH s AS (
 """
 
 SENSOR_FIELDS = """
-SELECT file_name, line_no, CAST(i - 1 AS INTEGER) AS pos, string_split(rtrim(line, ','), ',')[i] AS field
-FROM sensor_readings, generate_series(1, len(string_split(rtrim(line, ','), ','))) AS g(i)
+WITH pieces AS (
+    SELECT file_name, line_no,
+           CASE WHEN line <> '' AND rtrim(line, ',') = '' THEN []::VARCHAR[] ELSE string_split(rtrim(line, ','), ',') END AS p
+    FROM sensor_readings
+)
+SELECT file_name, line_no, CAST(i - 1 AS INTEGER) AS pos, p[i] AS field
+FROM pieces, generate_series(1, len(p)) AS g(i)
 """
 
 SENSOR_ROWS = _SENSOR_FIELDS + """

@@ -236,9 +236,9 @@ def test_league_points_fixture(spark):
 def test_java_split_and_regex(spark):
     df = spark.createDataFrame([("a,,b,,",), ("",), (",,",), ("x",)], "s string")
     got = [r.p for r in df.select(rx.java_split("s", ",").alias("p")).collect()]
-    assert got == [["a", "", "b"], [""], [""], ["x"]]
+    assert got == [["a", "", "b"], [""], [], ["x"]]
     got_re = [r.p for r in df.select(rx.java_split("s", ",+").alias("p")).collect()]
-    assert got_re == [["a", "b"], [""], [""], ["x"]]
+    assert got_re == [["a", "b"], [""], [], ["x"]]
     t = spark.createDataFrame([("ab@x.com and cd@y.com",), ("no mail",)], "v string")
     assert [r.m for r in t.select(rx.replace_first("v", r"[^@\s]+@", "***@").alias("m")).collect()] == ["***@x.com and cd@y.com", "no mail"]
     assert rx.all_matches(spark.createDataFrame([("a1",), ("b22x",)], "s string"), "s", r"([a-z])([0-9]+)").first().groups == ["a1", "a", "1"]
