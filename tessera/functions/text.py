@@ -43,3 +43,4 @@ def id_words_lower(text) -> Column:
 def code_point_length(text) -> Column:
     """Length in Unicode code points (Spark's ``char_length`` counts code points)."""
     return F.char_length(_col(text))
+

@@ -17,6 +17,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.instants import millis_to_timestamp
 from tessera.operators import aggregates as agg
 from tessera.operators import windows as win
 from tessera.session import table_path, work_dir
@@ -52,7 +53,7 @@ def with_play_fields(messages: DataFrame) -> DataFrame:
         _piece(pieces, 1).alias("team"),
         score.alias("score"),
         event_ms.alias("event_ms"),
-        F.timestamp_millis(event_ms).alias("event_ts"),
+        millis_to_timestamp(event_ms).alias("event_ts"),
         (score.isNotNull() & event_ms.isNotNull()).alias("valid"),
     )
 

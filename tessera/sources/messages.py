@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.instants import millis_to_timestamp
+
 
 def attribute(name: str, attrs: str = "attributes") -> Column:
     """Value of the first attribute with key exactly ``name`` (null when absent or the list is null)."""
@@ -30,7 +32,7 @@ def event_times(messages: DataFrame, attr: str = "timestamp_ms") -> tuple[DataFr
         "payload",
         "publish_ts",
         raw.alias("_raw"),
-        F.timestamp_millis(ms).alias("event_ts"),
+        millis_to_timestamp(ms).alias("event_ts"),
         F.when(F.col("attributes").isNull(), "no attributes")
         .when(raw.isNull(), f"no {attr} attribute")
         .when(ms.isNull(), f"{attr} is not a 64-bit integer")

@@ -376,3 +376,15 @@ def test_replace_first_is_literal(spark):
     df = spark.createDataFrame([("a1b2",)], "s string")
     got = df.select(rx.replace_first("s", "[0-9]", "$0\\x").alias("r")).first().r
     assert got == "a$0\\xb2"
+
+
+def test_extreme_event_times_do_not_fail(spark):
+    import datetime as dt
+
+    # made-up payloads: the second carries an event time far outside any calendar
+    msgs = spark.createDataFrame(
+        [(1, dt.datetime(2025, 3, 3), "u,t,5,1740960570354"), (2, dt.datetime(2025, 3, 3), "u,t,6,9223372036854775807")],
+        "msg_id long, publish_ts timestamp, payload string",
+    )
+    got = {r.msg_id: r.event_ts for r in game.parse_plays(msgs).collect()}
+    assert got[1] is not None and got[2] is None
