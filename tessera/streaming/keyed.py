@@ -167,8 +167,9 @@ def flush_inactivity_state(spark: SparkSession, checkpoint: str, gap_minutes: in
 def leaderboard_user_totals(
     spark: SparkSession, source_dir: str, output: str | None = None, trigger: dict = rt.REPLAY
 ) -> DataFrame:
-    """Running score total per user over all time; each trigger (10 minutes in production) replaces
-    the output table with a complete new version."""
+    """Running score total per user over all time; each trigger replaces the output table with a
+    complete new version. In production pass ``trigger=PRODUCTION_USER_TOTALS_TRIGGER`` (every 10
+    minutes of processing time) and a fixed ``output`` folder, so restarts resume the same query."""
     log = rt.read_table_stream(spark, source_dir, "game_messages")
     totals = parse_plays(log).groupBy("user").agg(F.sum("score").alias("total_score"))
     output = output or work_dir(spark, "user_totals")
