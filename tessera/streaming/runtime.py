@@ -44,10 +44,16 @@ def start(writer, trigger: dict, checkpoint: str, path: str | None = None) -> St
 
 
 def run(writer, trigger: dict, checkpoint: str, path: str | None = None, timeout_s: float | None = None) -> StreamingQuery:
-    """Start a query and, for replay triggers, wait until it has processed all available input."""
+    """Start a query and wait until it has processed the input available now.
+
+    A replay trigger then stops; a continuous trigger keeps the query running (it stays reachable
+    through ``spark.streams``), so the caller can read a current result either way.
+    """
     q = start(writer, trigger, checkpoint, path)
     if trigger.get("availableNow") or trigger.get("once"):
         q.awaitTermination(timeout_s)
+    else:
+        q.processAllAvailable()
     return q
 
 

@@ -222,3 +222,12 @@ def test_windowed_tag_completions(spark, tmp_path):
     assert got[(0, "sparkl")] == [("sparkle", 1)]
     assert got[(5, "s")] == [("stream", 1), ("spark", 1)]
     assert got[(55, "sp")] == [("spark", 2), ("sparkle", 1)]  # the window starting 23:55 holds the first posts
+
+
+def test_continuous_trigger_returns_current_result(spark, odd, tmp_path):
+    df = words.word_extract_stream(spark, odd, output=str(tmp_path / "cont"), trigger={"processingTime": "1 second"})
+    try:
+        assert df.count() > 0
+    finally:
+        for q in spark.streams.active:
+            q.stop()
