@@ -66,7 +66,7 @@ def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -78,7 +78,7 @@ def ship_package(spark: SparkSession) -> None:
     a cluster.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     import shutil
 
@@ -86,4 +86,4 @@ def ship_package(spark: SparkSession) -> None:
     staging = tempfile.mkdtemp(prefix="tessera-pkg-")
     archive = shutil.make_archive(os.path.join(staging, "tessera"), "zip", os.path.dirname(pkg_dir), "tessera")
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
