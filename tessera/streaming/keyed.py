@@ -65,64 +65,116 @@ def first_play_per_user(
 # ---------------------------------------------------------------------------------------------------
 # Inactivity alerts: an event-time timer per user, pushed back by every play.
 
-ALERT_SCHEMA = "user string, last_play_ts timestamp, alert_ts timestamp"
-OPEN_SESSIONS = "starts array<bigint>, lasts array<bigint>"  # pending sessions (ms), not yet alerted
+SESSION_SCHEMA = "user string, session_start timestamp, session_last timestamp, plays bigint, total_score bigint"
+# pending sessions (ms), not yet closed: first and last play, number of plays, score sum
+OPEN_SESSIONS = "starts array<bigint>, lasts array<bigint>, plays array<bigint>, scores array<bigint>"
 
 
-def _merge_sessions(starts: list[int], lasts: list[int], times: list[int], gap: int) -> tuple[list[int], list[int]]:
-    """Merge play times into sorted, gap-separated session intervals [start, last]."""
-    ivs = sorted(list(zip(starts, lasts)) + [(t, t) for t in times])
-    out: list[list[int]] = []
-    for s, l in ivs:
+def _merge_sessions(open_sessions: list[tuple], plays: list[tuple], gap: int) -> list[list]:
+    """Merge plays ``(time, score)`` into sorted, gap-separated sessions ``[start, last, plays, score]``."""
+    items = sorted([tuple(x) for x in open_sessions] + [(t, t, 1, sc) for t, sc in plays])
+    out: list[list] = []
+    for s, last, n, total in items:
         if out and s - out[-1][1] < gap:
-            out[-1][1] = max(out[-1][1], l)
+            out[-1][1] = max(out[-1][1], last)
+            out[-1][2] += n
+            out[-1][3] += total
         else:
-            out.append([s, l])
-    return [s for s, _ in out], [l for _, l in out]
+            out.append([s, last, n, total])
+    return out
 
 
-def _inactivity(gap_ms: int):
+def _session_processor(gap_ms: int):
     def process(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        starts, lasts = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-        times = []
+        sessions = list(zip(*state.get)) if state.exists else []
+        plays = []
         for pdf in batches:
-            times.extend(int(t) for t in pdf["event_ms"].tolist())
-        starts, lasts = _merge_sessions(starts, lasts, times, gap_ms)
-        # Timers at or below the watermark have fired: their sessions can no longer grow.
+            plays.extend(zip((int(t) for t in pdf["event_ms"]), (int(v) for v in pdf["score"])))
+        merged = _merge_sessions(sessions, plays, gap_ms)
+        # A session whose timer (last play + gap) is at or below the watermark can no longer grow.
         watermark = state.getCurrentWatermarkMs()
-        due = [i for i, last in enumerate(lasts) if watermark > 0 and last + gap_ms <= watermark]
-        if due:
-            fired = [lasts[i] for i in due]
+        closed = [m for m in merged if watermark > 0 and m[1] + gap_ms <= watermark]
+        still_open = [m for m in merged if not (watermark > 0 and m[1] + gap_ms <= watermark)]
+        if closed:
             yield pd.DataFrame(
                 {
-                    "user": [key[0]] * len(fired),
-                    "last_play_ts": pd.to_datetime(fired, unit="ms", utc=True),
-                    "alert_ts": pd.to_datetime([t + gap_ms for t in fired], unit="ms", utc=True),
+                    "user": [key[0]] * len(closed),
+                    "session_start": pd.to_datetime([m[0] for m in closed], unit="ms", utc=True),
+                    "session_last": pd.to_datetime([m[1] for m in closed], unit="ms", utc=True),
+                    "plays": [m[2] for m in closed],
+                    "total_score": [m[3] for m in closed],
                 }
             )
-            starts, lasts = starts[len(due) :], lasts[len(due) :]
-        if lasts:
-            state.update((starts, lasts))
-            state.setTimeoutTimestamp(min(lasts) + gap_ms)
+        if still_open:
+            state.update(tuple([m[i] for m in still_open] for i in range(4)))
+            state.setTimeoutTimestamp(min(m[1] for m in still_open) + gap_ms)
         else:
             state.remove()
 
     return process
 
 
-def inactivity_alerts(plays: DataFrame, gap_minutes: int = 30, lateness: str = "5 hours") -> DataFrame:
-    """One alert per user session (plays chained by gaps under ``gap_minutes``), fired by event time.
+def play_sessions_stream_of(plays: DataFrame, gap_minutes: int = 5, lateness: str = "5 hours") -> DataFrame:
+    """User sessions on a stream (plays chained by gaps under ``gap_minutes``), emitted when closed.
 
-    A play sets the user's timer to its time plus the gap, replacing an earlier timer; the timer fires
-    when the watermark (maximum event time minus ``lateness``) passes it. Plays arriving out of order
-    within ``lateness`` still join the right session.
+    Per user, state holds only the sessions that may still grow: a session closes, and is emitted,
+    when the watermark (maximum event time minus ``lateness``) passes its last play plus the gap.
+    Plays arriving out of order within ``lateness`` still join the right session.
     """
-    gap_ms = gap_minutes * MINUTE_MS
     return (
         plays.withWatermark("event_ts", lateness)
-        .select("user", "event_ts", "event_ms")
+        .select("user", "event_ts", "event_ms", "score")
         .groupBy("user")
-        .applyInPandasWithState(_inactivity(gap_ms), ALERT_SCHEMA, OPEN_SESSIONS, "append", GroupStateTimeout.EventTimeTimeout)
+        .applyInPandasWithState(
+            _session_processor(gap_minutes * MINUTE_MS), SESSION_SCHEMA, OPEN_SESSIONS, "append", GroupStateTimeout.EventTimeTimeout
+        )
+    )
+
+
+def pending_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Sessions still open in a stopped query's state (at the end of a bounded input they all close)."""
+    state = spark.read.format("statestore").load(checkpoint)
+    g = "value.groupState"
+    zipped = F.arrays_zip(F.col(f"{g}.starts").alias("s"), F.col(f"{g}.lasts").alias("l"), F.col(f"{g}.plays").alias("n"), F.col(f"{g}.scores").alias("t"))
+    rows = state.select(F.col("key.user").alias("user"), F.explode(zipped).alias("x"))
+    return rows.select(
+        "user",
+        F.timestamp_millis("x.s").alias("session_start"),
+        F.timestamp_millis("x.l").alias("session_last"),
+        F.col("x.n").alias("plays"),
+        F.col("x.t").alias("total_score"),
+    )
+
+
+def _replayed_sessions(spark, source_dir, output, trigger, lateness, max_files_per_trigger, gap_minutes) -> DataFrame:
+    ship_package(spark)
+    log = rt.read_table_stream(spark, source_dir, "game_messages", max_files_per_trigger)
+    sessions = play_sessions_stream_of(parse_plays(log), gap_minutes, lateness)
+    rt.run(sessions.writeStream.format("parquet").outputMode("append"), trigger, output + "/_checkpoint", output + "/data")
+    closed = spark.read.schema(SESSION_SCHEMA).parquet(output + "/data")
+    return closed.unionByName(pending_sessions(spark, output + "/_checkpoint")) if trigger == rt.REPLAY else closed
+
+
+def play_sessions_stream(
+    spark: SparkSession,
+    source_dir: str,
+    output: str | None = None,
+    trigger: dict = rt.REPLAY,
+    lateness: str = "5 hours",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Every user play session (5-minute gap) computed on the stream: span, plays and score.
+
+    A replay ends with the sessions still open in state, which the end of the input closes.
+    """
+    output = output or work_dir(spark, "play_sessions_stream")
+    s = _replayed_sessions(spark, source_dir, output, trigger, lateness, max_files_per_trigger, 5)
+    return s.select(
+        "user",
+        "session_start",
+        F.timestamp_millis(F.unix_millis("session_last") + 5 * MINUTE_MS).alias("session_end"),
+        "plays",
+        "total_score",
     )
 
 
@@ -136,27 +188,16 @@ def user_inactivity_alerts(
 ) -> DataFrame:
     """Alerts when a user has been idle for 30 minutes after a play; timers and state are checkpointed.
 
-    A replay (the default trigger) ends with the last watermark; alerts whose timers lie beyond it are
-    then flushed by :func:`flush_inactivity_state`, as a final event-time advance would do.
+    Each play pushes the user's event-time timer to its time plus 30 minutes; when the timer fires the
+    session closes and one alert is emitted. A replay ends with the timers still pending, which the
+    end of the input fires.
     """
-    ship_package(spark)
-    log = rt.read_table_stream(spark, source_dir, "game_messages", max_files_per_trigger)
     output = output or work_dir(spark, "inactivity_alerts")
-    alerts = inactivity_alerts(parse_plays(log), 30, lateness)
-    rt.run(alerts.writeStream.format("parquet").outputMode("append"), trigger, output + "/_checkpoint", output + "/data")
-    fired = spark.read.parquet(output + "/data")
-    return fired.unionByName(flush_inactivity_state(spark, output + "/_checkpoint", 30)) if trigger == rt.REPLAY else fired
-
-
-def flush_inactivity_state(spark: SparkSession, checkpoint: str, gap_minutes: int) -> DataFrame:
-    """Alerts for sessions still pending in a stopped query's state (end of input: all timers fire)."""
-    state = spark.read.format("statestore").load(checkpoint)
-    gap_ms = gap_minutes * MINUTE_MS
-    pending = state.select(F.col("key.user").alias("user"), F.explode(F.col("value.groupState.lasts")).alias("last"))
-    return pending.select(
+    s = _replayed_sessions(spark, source_dir, output, trigger, lateness, max_files_per_trigger, 30)
+    return s.select(
         "user",
-        F.timestamp_millis("last").alias("last_play_ts"),
-        F.timestamp_millis(F.col("last") + gap_ms).alias("alert_ts"),
+        F.col("session_last").alias("last_play_ts"),
+        F.timestamp_millis(F.unix_millis("session_last") + 30 * MINUTE_MS).alias("alert_ts"),
     )
 
 

@@ -231,3 +231,8 @@ def test_continuous_trigger_returns_current_result(spark, odd, tmp_path):
     finally:
         for q in spark.streams.active:
             q.stop()
+
+
+def test_play_sessions_stream_matches_batch(spark, split_source, tmp_path):
+    df = run_with_restart(keyed.play_sessions_stream, spark, split_source, str(tmp_path / "ps"))
+    assert_same(df, game_sql.PLAY_SESSIONS, split_source)
