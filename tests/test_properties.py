@@ -81,3 +81,27 @@ def test_merge_intervals_match_direct_computation(spark):
         got = win.merge_intervals(df, ["k"], "s", "e", bucket_us=bucket_s * 1_000_000).collect()
         got = sorted((r.k, int(r.interval_start.timestamp()), int(r.interval_end.timestamp()), r.n) for r in got)
         assert got == expected, f"bucket {bucket_s}"
+
+
+def _java_split(s: str, delim: str) -> list[str]:
+    """Java's String.split on a literal delimiter: trailing empty pieces removed; no match keeps the input."""
+    if delim not in s:
+        return [s]
+    parts = s.split(delim)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_java_split_matches_java_rule(spark):
+    from tessera.functions import regex as rx
+
+    rng = random.Random(3)
+    samples = ["", ",", ",,", "a", "a,", ",a", "a,,b,,"] + [
+        "".join(rng.choice("ab,") for _ in range(rng.randrange(0, 9))) for _ in range(200)
+    ]
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    fast = [r.p for r in df.select(rx.java_split("s", ",").alias("p")).collect()]
+    general = [r.p for r in df.select(rx.java_split("s", "[,]").alias("p")).collect()]
+    expected = [_java_split(s, ",") for s in samples]
+    assert fast == expected and general == expected
