@@ -50,3 +50,11 @@ def test_xml_and_avro_round_trips(spark, tmp_path):
     formats.write_avro(df, str(tmp_path / "avro"), codec="deflate", level=6)
     back = formats.read_avro(spark, str(tmp_path / "avro" / "*.avro"))
     assert sorted(map(tuple, back.select(*df.columns).collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_work_dir_is_fresh_and_shared(spark):
+    from tessera.session import work_dir
+
+    base = spark.sparkContext.getCheckpointDir()
+    a, b = work_dir(spark, "job"), work_dir(spark, "job")
+    assert a != b and a.startswith(base) and b.startswith(base)
