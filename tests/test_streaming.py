@@ -68,6 +68,12 @@ def run_with_restart(job, spark, source, out, **kw):
 def test_plays_table_resumes_without_repeats(spark, split_source, tmp_path):
     df = run_with_restart(logs.stream_plays_to_table, spark, split_source, str(tmp_path / "t"))
     assert_same(df, game_sql.STREAMED_PLAYS_TABLE, split_source)
+    rejects = spark.read.parquet(str(tmp_path / "t" / "rejects"))
+    from tessera.plans import game
+
+    bad_ids = game.bad_payloads(spark.read.parquet(os.path.join(split_source, "game_messages.parquet"))).select("msg_id").distinct()
+    assert rejects.count() == rejects.select("msg_id").distinct().count() == bad_ids.count()
+    assert rejects.where("reason IS NULL").count() == 0
 
 
 def test_replayed_log_resumes(spark, split_source, tmp_path):
