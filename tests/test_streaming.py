@@ -242,3 +242,12 @@ def test_continuous_trigger_returns_current_result(spark, odd, tmp_path):
 def test_play_sessions_stream_matches_batch(spark, split_source, tmp_path):
     df = run_with_restart(keyed.play_sessions_stream, spark, split_source, str(tmp_path / "ps"))
     assert_same(df, game_sql.PLAY_SESSIONS, split_source)
+
+
+def test_bounded_message_read(spark, sf01, tmp_path):
+    from collections import Counter
+
+    got = logs.bounded_message_read(spark, sf01, output=str(tmp_path / "bounded"), max_records=500).collect()
+    src = Counter(tuple(r) for r in spark.read.parquet(os.path.join(sf01, "game_messages.parquet")).select("msg_id", "publish_ts", "payload").collect())
+    assert len(got) == min(500, sum(src.values()))
+    assert all(src[k] >= v for k, v in Counter(tuple(r) for r in got).items())
