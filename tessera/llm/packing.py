@@ -23,6 +23,7 @@ from tessera.session import ship_package
 
 END_ID = 1
 KEPT_WORDS = 600_000  # by each task; about 100 MB
+TEXTS_AT_ONCE = 100
 
 
 class WordTokenizer:
@@ -45,49 +46,50 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of words that aren't kept yet; plain words are tokenised many at a time, which is faster."""
+    def learn(self, words: list[bytes]) -> None:
+        """Tokenise new words; plain ones many at a time, which is faster."""
         plain = [w for w in words if w.decode().isalpha()]
-        found = {}
+        rest = [w for w in words if not w.decode().isalpha()]
         for i in range(0, len(plain), 100):
             own = plain[i : i + 100]
             (ids,) = self.encode([b" ".join(own).decode()])
-            cuts = np.flatnonzero(self.ends[ids]) + 1
+            cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()
             if len(cuts) == len(own):
-                found.update(zip(own, (p.tobytes() for p in np.split(ids, cuts[:-1])), strict=True))
-        rest = [w for w in words if w not in found]
-        found.update(zip(rest, (ids.tobytes() for ids in self.encode([w.decode() for w in rest])), strict=True))
-        if len(self.known) < KEPT_WORDS:
-            self.known.update(found)
-        return found
-
-    def ids(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        words = text.encode().split()
-        out = list(map(self.known.get, words))
-        if None in out:
-            new = {w for w, ids in zip(words, out, strict=True) if ids is None}
-            stems = {w: w[:-1] for w in new if w[-1:] in (b".", b",") and w[:-1].decode().isalpha()}
-            marks = {m: self.known.get(m) or self.learn({m})[m] for m in {w[-1:] for w in stems}}
-            found = self.learn({w for w in (stems.get(w, w) for w in new) if w not in self.known})
-            ended = {w: (found.get(stem) or self.known[stem]) + marks[w[-1:]] for w, stem in stems.items()}
-            if len(self.known) < KEPT_WORDS:
-                self.known.update(ended)
-            found |= ended
-            out = [ids if ids is not None else found[w] if w in found else self.known[w] for w, ids in zip(words, out, strict=True)]
-        return b"".join(out)
+                ids = ids.tobytes()
+                self.known.update((w, ids[4 * a : 4 * b]) for w, a, b in zip(own, [0, *cuts], cuts, strict=False))
+            else:
+                rest += own
+        self.known.update(zip(rest, (ids.tobytes() for ids in self.encode([w.decode() for w in rest])), strict=True))
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers."""
+        split = [text.encode().split() for text in texts]
+        new = set().union(*split).difference(self.known)
+        stems = {w: w[:-1] for w in new if w[-1:] in (b".", b",") and w[:-1].decode().isalpha()}
+        own = new.difference(stems).union(stems.values(), (w[-1:] for w in stems)).difference(self.known)
+        full = len(self.known) >= KEPT_WORDS
+        self.learn(list(own))
+        self.known.update((w, self.known[stem] + self.known[w[-1:]]) for w, stem in stems.items())
+        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if full:
+            for w in own.union(stems):
+                del self.known[w]
+        return out
 
 
 def cut_pieces(batches: Iterator[pa.RecordBatch], definition: str, capacity: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
     tokenizer, end = WordTokenizer(definition), np.array([END_ID], dtype="<u4").tobytes()
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-            ids = tokenizer.ids(text.as_py() or "") + end
-            for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                own = ids[at : at + 4 * capacity]
-                row = (doc_id.as_py(), piece, at // 4, len(own) // 4, zlib.crc32(own))
-                rows.append(row + (np.frombuffer(own, "<u4").astype(np.int32),) if with_ids else row)
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(at, TEXTS_AT_ONCE)
+            found = tokenizer.ids([text or "" for text in part.column(1).to_pylist()])
+            for doc_id, ids in zip(part.column(0).to_pylist(), found, strict=True):
+                ids += end
+                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                    own = ids[start : start + 4 * capacity]
+                    row = (doc_id, piece, start // 4, len(own) // 4, zlib.crc32(own))
+                    rows.append(row + (np.frombuffer(own, "<u4").astype(np.int32),) if with_ids else row)
         columns = list(zip(*rows, strict=True)) or [[]] * (6 if with_ids else 5)
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
         names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
