@@ -1,8 +1,8 @@
 """Removal of lines that repeat across documents, exactly or with small changes, in DataFrame functions only.
 
 Each line is normalised and sketched by a 60-bit SimHash of its word pairs, or of a fixed choice of them in
-longer lines. Lines that agree in one of the sketch's
-four blocks, and have about as many words, are candidates; the edit distance of their word sequences decides.
+longer lines. Lines that agree in two of the sketch's five blocks, and have about as many words, are candidates;
+the edit distance of their word sequences decides.
 Of each connected group of lines, the first occurrence stays.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.steps import join_stored, linked_groups, read, stored
 
-BLOCKS = 4
+BLOCKS, BLOCK_BITS = 5, 12
 #: Bits in which the sketches of linked lines may differ; unrelated lines differ in 30 of 60 on average.
 MOST_BITS = 14
 FEATURES = 24  # word pairs per line that make its sketch: those with the lowest hashes
@@ -26,9 +26,9 @@ def normalised(line: Column) -> Column:
 
 
 def features(words: Column) -> Column:
-    """Hashes of at most ``FEATURES`` distinct word pairs; similar lines mostly choose the same ones."""
+    """Hashes of at most ``FEATURES`` word pairs; similar lines mostly choose the same ones."""
     pairs = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
-    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, FEATURES)
+    return F.slice(F.sort_array(pairs), 1, FEATURES)
 
 
 def simhash(hashes: str) -> Column:
@@ -77,12 +77,14 @@ def remove_repeated_lines(
     facts = F.first(F.struct("n", "bits")).alias("facts")
     nodes = stored(lines.groupBy("node").agg(F.min(F.struct("id", "place")).alias("first"), facts), "distinct-lines")
 
-    # similar lines are in the same band of sizes or in adjacent ones
-    band = F.floor(F.log(F.col("facts.n")) / F.log(F.lit(100 / similar))).cast("int")
-    blocks = F.array(*[F.struct(F.lit(i).alias("i"), F.shiftright("facts.bits", 15 * i).bitwiseAND(0x7FFF).alias("v")) for i in range(BLOCKS)])
-    keyed = nodes.select("node", F.explode(F.array(band, band - 1)).alias("band"), blocks.alias("blocks"))
-    keyed = keyed.select("node", "band", F.explode("blocks").alias("block"))
-    keyed = keyed.select(F.xxhash64("band", "block.i", "block.v").alias("key"), "node")
+    mask = (1 << BLOCK_BITS) - 1
+    block = [F.shiftright("facts.bits", BLOCK_BITS * i).bitwiseAND(mask) for i in range(BLOCKS)]
+    keys = [
+        F.shiftleft(F.shiftleft(block[i], BLOCK_BITS).bitwiseOR(block[k]), 8).bitwiseOR(F.lit(BLOCKS * i + k))
+        for i in range(BLOCKS)
+        for k in range(i)
+    ]
+    keyed = nodes.select(F.explode(F.array(*keys)).alias("key"), "node")
 
     def near(a: str, b: str) -> str:
         return f"bit_count({a}.bits ^ {b}.bits) <= {MOST_BITS} and least({a}.n, {b}.n) * 100 >= greatest({a}.n, {b}.n) * {similar}"

@@ -87,9 +87,9 @@ def linked_groups(
     of alike rows in one step. Then only nodes of a key that are still in different components are compared, so no
     link that could join two components is lost. Returns ``node`` and ``component`` like :func:`components`.
     """
-    draw = F.min(F.struct(F.xxhash64("key", "node"), "node"))["node"]
-    leaders = keyed.groupBy("key").agg(draw.alias("lead"), F.min("node").alias("first"), F.max("node").alias("last"))
-    leaders = leaders.where("first < last").select("key", "lead")
+    turned = F.col("node").bitwiseXOR(F.xxhash64("key"))  # orders the nodes of each key in another way
+    leaders = keyed.groupBy("key").agg(F.min(turned).alias("lead"), F.max(turned).alias("last")).where("lead < last")
+    leaders = leaders.select("key", F.col("lead").bitwiseXOR(F.xxhash64("key")).alias("lead"))
     shared = stored(
         keyed.join(leaders, "key").where("node <> lead").select("key", "node", "lead").distinct(), "shared-keys"
     )
