@@ -7,6 +7,8 @@ columns so callers can ``where`` and ``select`` in one projection.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,19 +70,29 @@ def replace_all(text, pattern: str, replacement: str) -> Column:
 
 
 def replace_first(text, pattern: str, replacement: str) -> Column:
-    """Replace only the first occurrence of ``pattern``.
+    """Replace only the first occurrence of ``pattern``; ``$1`` in ``replacement`` is its first group.
 
-    The whole input is matched as ``(text before)(pattern)(text after)``, with the text before taken
-    as short as possible, so the one ``regexp_replace`` rewrites exactly the leftmost occurrence.
-    ``replacement`` is literal text.
+    The whole input is matched as ``(text before)(pattern)(text after)``, with the text before taken as short
+    as possible, so the one ``regexp_replace`` rewrites exactly the leftmost occurrence. The text before is a
+    group of its own, as is the occurrence, so the numbers of the pattern's groups move up by two.
     """
-    wrapped = rf"(?s)\A(.*?)(?:{pattern})(.*)\z"
-    # group 1: text before the first occurrence, last group: text after it.
-    n_inner = _count_groups(pattern)
-    tail = n_inner + 2
-    literal = replacement.replace("\\", "\\\\").replace("$", "\\$")
-    repl = "$1" + literal + f"${tail}"
-    return F.when(_col(text).rlike(pattern), F.regexp_replace(_col(text), wrapped, repl)).otherwise(_col(text))
+    # the occurrence itself is group 2, so that "$0" can name it; the groups inside it follow
+    wrapped = rf"(?s)\A(.*?)({_shifted(pattern, chr(92), 2)})(.*)\z"
+    tail = _count_groups(pattern) + 3
+    return F.when(
+        _col(text).rlike(pattern), F.regexp_replace(_col(text), wrapped, "$1" + _shifted(replacement, "$", 2) + f"${tail}")
+    ).otherwise(_col(text))
+
+
+def _shifted(s: str, mark: str, by: int) -> str:
+    """Raise the group numbers that follow ``mark`` (a backslash or ``$``), leaving escaped characters alone."""
+
+    def raised(m: re.Match) -> str:
+        if m[0][0] != mark or not m[0][1].isdigit() or (mark == "\\" and m[0][1] == "0"):
+            return m[0]
+        return mark + str(int(m[0][1]) + by)
+
+    return re.sub(r"\\.|\$\d", raised, s, flags=re.S)
 
 
 def _count_groups(pattern: str) -> int:

@@ -48,6 +48,10 @@ def dedupe_messages(messages: DataFrame, id_col: str = "msg_id") -> DataFrame:
     return messages.dropDuplicates([id_col])
 
 
-def dedupe_stream(messages: DataFrame, id_col: str = "msg_id", ts: str = "publish_ts", horizon: str = "1 hour") -> DataFrame:
-    """Drop redelivered messages on a stream, remembering ids for ``horizon`` of ``ts`` time."""
-    return messages.withWatermark(ts, horizon).dropDuplicatesWithinWatermark([id_col])
+def dedupe_stream(messages: DataFrame, id_col: str = "msg_id") -> DataFrame:
+    """Drop redelivered messages on a stream, however late they or the first deliveries come.
+
+    Every id stays in the state store. A watermark would bound it, but Spark then also drops messages that
+    arrive behind the watermark for the first time.
+    """
+    return messages.dropDuplicates([id_col])

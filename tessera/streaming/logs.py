@@ -13,11 +13,15 @@ from tessera.streaming import runtime as rt
 
 
 def dedupe_by_id(
-    spark: SparkSession, source_dir: str, output: str | None = None, trigger: dict = rt.REPLAY, horizon: str = "1 hour"
+    spark: SparkSession,
+    source_dir: str,
+    output: str | None = None,
+    trigger: dict = rt.REPLAY,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the log and drop redelivered messages; ids are forgotten after ``horizon`` of publish time."""
-    log = rt.read_table_stream(spark, source_dir, "game_messages")
-    out = msg.dedupe_stream(log, "msg_id", "publish_ts", horizon).select("msg_id", "publish_ts", "payload")
+    """Stream the log and drop redelivered messages."""
+    log = rt.read_table_stream(spark, source_dir, "game_messages", max_files_per_trigger)
+    out = msg.dedupe_stream(log).select("msg_id", "publish_ts", "payload")
     output = output or work_dir(spark, "deduped_messages")
     rt.run(out.writeStream.format("parquet").outputMode("append"), trigger, output + "/_checkpoint", output + "/data")
     return spark.read.parquet(output + "/data")
@@ -83,16 +87,15 @@ def stream_plays_to_table(
     source_dir: str,
     output: str | None = None,
     trigger: dict = rt.REPLAY,
-    horizon: str = "1 hour",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream parsed plays into a table keyed by message id; bad payloads go to a rejects table.
 
-    Redeliveries are dropped by id within ``horizon`` of publish time; each micro-batch is written to
+    Redeliveries are dropped by id; each micro-batch is written to
     its own batch folder (replaced when the batch is replayed), so a restart inserts nothing twice.
     """
     log = rt.read_table_stream(spark, source_dir, "game_messages", max_files_per_trigger)
-    unique = msg.dedupe_stream(log, "msg_id", "publish_ts", horizon)
+    unique = msg.dedupe_stream(log)
     output = output or work_dir(spark, "plays_table")
     table, rejects = output + "/plays", output + "/rejects"
 

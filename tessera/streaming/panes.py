@@ -262,9 +262,37 @@ def final_panes(panes: DataFrame) -> DataFrame:
     return last.select("team", "window_start", "window_end", F.col("m.total_score").alias("total_score"))
 
 
-def leaderboard_team_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Final hourly team totals of the streaming leaderboard, after all allowed late data."""
-    return final_panes(leaderboard_panes(spark, source_dir))
+def leaderboard_team_scores(
+    spark: SparkSession,
+    source_dir: str,
+    output: str | None = None,
+    trigger: dict = rt.REPLAY,
+    lateness_minutes: int = 120,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Hourly team totals of the streaming leaderboard, kept current by every micro-batch.
+
+    Each batch is summed per team and hour and added to the table ``<output>/totals``, so a busy team is no
+    single task and rows may come in any order. Only plays published more than ``lateness_minutes`` after
+    their hour's end are left out; the table counts them in ``dropped``. A batch that is replayed after a stop
+    replaces its own sums. How often totals are refreshed is the trigger's interval.
+    """
+    output = output or work_dir(spark, "team_totals")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        plays = win.fixed_windows(parse_plays(batch), "event_ts", 60 * 60_000_000)
+        late = F.unix_micros("publish_ts") > F.unix_micros("window_end") + F.lit(lateness_minutes * 60_000_000)
+        sums = plays.groupBy("team", "window_start", "window_end").agg(
+            F.sum(F.when(~late, F.col("score").cast("bigint"))).alias("total_score"),
+            F.count_if(~late).alias("plays"),
+            F.count_if(late).alias("dropped"),
+        )
+        rt.append_batch(sums, output + "/totals", batch_id)
+
+    log = rt.read_table_stream(spark, source_dir, "game_messages", max_files_per_trigger)
+    rt.run(log.writeStream.foreachBatch(add), trigger, output + "/_checkpoint")
+    counted = spark.read.parquet(output + "/totals").where("plays > 0")
+    return counted.groupBy("team", "window_start", "window_end").agg(F.sum("total_score").alias("total_score"))
 
 
 def leaderboard_pane_labels(spark: SparkSession, source_dir: str) -> DataFrame:

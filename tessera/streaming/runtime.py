@@ -32,7 +32,8 @@ def read_table_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory():
         return reader.parquet(path)
     # A single-file table: stream its folder, filtered to that file name.
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

@@ -251,3 +251,30 @@ def test_bounded_message_read(spark, sf01, tmp_path):
     src = Counter(tuple(r) for r in spark.read.parquet(os.path.join(sf01, "game_messages.parquet")).select("msg_id", "publish_ts", "payload").collect())
     assert len(got) == min(500, sum(src.values()))
     assert all(src[k] >= v for k, v in Counter(tuple(r) for r in got).items())
+
+
+@pytest.fixture(scope="module")
+def shuffled_log(spark, tmp_path_factory):
+    """300 made-up plays of one hour in three files; each file spans the whole hour of publish times."""
+    folder = tmp_path_factory.mktemp("shuffled")
+    for part in range(3):
+        rows = [(i, f"u{i % 7},T{i % 2},1,{1741000000000 + i * 10_000}", 1741000000 + i * 60) for i in range(part, 300, 3)]
+        log = spark.createDataFrame(rows, "msg_id long, payload string, s long")
+        log = log.select("msg_id", F.timestamp_seconds("s").alias("publish_ts"), "payload")
+        log.coalesce(1).write.mode("append").parquet(f"{folder}/game_messages.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_no_play_is_lost_when_files_are_out_of_publish_order(spark, shuffled_log, tmp_path, scheme):
+    source = scheme + shuffled_log
+    kept = panes.leaderboard_team_scores(spark, source, str(tmp_path / "a"), lateness_minutes=10_000, max_files_per_trigger=1)
+    assert kept.agg(F.sum("total_score")).first()[0] == 300
+    assert logs.stream_plays_to_table(spark, source, str(tmp_path / "b"), max_files_per_trigger=1).count() == 300
+    assert logs.dedupe_by_id(spark, source, str(tmp_path / "c"), max_files_per_trigger=1).count() == 300
+
+
+def test_late_plays_are_counted(spark, shuffled_log, tmp_path):
+    scores = panes.leaderboard_team_scores(spark, shuffled_log, str(tmp_path / "d"), lateness_minutes=60, max_files_per_trigger=1)
+    dropped = spark.read.parquet(str(tmp_path / "d/totals")).agg(F.sum("dropped")).first()[0]
+    assert dropped > 0 and scores.agg(F.sum("total_score")).first()[0] + dropped == 300
