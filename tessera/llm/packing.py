@@ -7,6 +7,7 @@ Documents then take the planned slots by their rank among all pieces of the same
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from tessera.session import ship_package
 END_ID = 1
 KEPT_WORDS = 600_000  # by each task; about 100 MB
 TEXTS_AT_ONCE = 100
+MARKS = string.punctuation.encode()  # at the end of a word they are tokens of their own
 
 
 class WordTokenizer:
@@ -65,11 +67,11 @@ class WordTokenizer:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         split = [text.encode().split() for text in texts]
         new = set().union(*split).difference(self.known)
-        stems = {w: w[:-1] for w in new if w[-1:] in (b".", b",") and w[:-1].decode().isalpha()}
-        own = new.difference(stems).union(stems.values(), (w[-1:] for w in stems)).difference(self.known)
+        stems = {w: stem for w in new if (stem := w.rstrip(MARKS)) != w and stem.decode().isalpha()}
+        own = new.difference(stems).union(stems.values(), (w[len(stem) :] for w, stem in stems.items())).difference(self.known)
         full = len(self.known) >= KEPT_WORDS
         self.learn(list(own))
-        self.known.update((w, self.known[stem] + self.known[w[-1:]]) for w, stem in stems.items())
+        self.known.update((w, self.known[stem] + self.known[w[len(stem) :]]) for w, stem in stems.items())
         out = [b"".join(map(self.known.__getitem__, words)) for words in split]
         if full:
             for w in own.union(stems):
