@@ -20,9 +20,13 @@ FEATURES = 24  # word pairs per line that make its sketch: those with the lowest
 _LANES = sum(1 << 6 * i for i in range(10))  # ten counters of 6 bits in one long
 
 
-def normalised(line: Column) -> Column:
-    """Lower-cased words of letters, marks and digits, with one space between them."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
+def normalised(text: Column) -> Column:
+    """Lower-cased words of letters, marks and digits, with one space between them and line feeds kept.
+
+    The pattern passes over single spaces, which are most of what stands between words.
+    """
+    gap = r"[^\p{L}\p{M}\p{N}\n]"
+    return F.regexp_replace(F.lower(text), rf"(?: {gap}|(?! ){gap}){gap}*", " ")
 
 
 def features(words: Column) -> Column:
@@ -69,9 +73,10 @@ def remove_repeated_lines(
         return texts.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
 
     def with_words(found: DataFrame) -> DataFrame:
-        return found.select("id", "place", F.split(normalised(F.col("line")), " ").alias("words"))
+        return found.select("id", "place", F.split(F.trim("line"), " ").alias("words"))
 
-    named = with_words(lines_of(own)).where(F.size("words") >= least_words)
+    # whole texts are normalised before they are cut, as a filter on lines would repeat that work
+    named = with_words(lines_of(own.withColumn("text", normalised(F.col("text"))))).where(F.size("words") >= least_words)
     named = named.select("id", "place", F.xxhash64("words").alias("node"), F.size("words").alias("n"), features(F.col("words")).alias("pairs"))
     lines = stored(named.select("id", "place", "node", "n", simhash("pairs").alias("bits")), "lines")
     facts = F.first(F.struct("n", "bits")).alias("facts")
@@ -93,7 +98,7 @@ def remove_repeated_lines(
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = stored(nodes.join(ends, "node", "left_semi").select("node", "first.id", "first.place"), "near-lines")
         found = join_stored(lines_of(own), wanted.select("id", "place"), ["id", "place"], "left_semi")
-        known = with_words(found).select(F.xxhash64("words").alias("node"), spelled(F.col("words")).alias("spelled"))
+        known = with_words(found.withColumn("line", normalised(F.col("line")))).select(F.xxhash64("words").alias("node"), spelled(F.col("words")).alias("spelled"))
         known = stored(known.dropDuplicates(["node"]), "spelled-lines")
         both = pairs.join(known.select(F.col("node").alias("a"), F.col("spelled").alias("x")), "a")
         both = both.join(known.select(F.col("node").alias("b"), F.col("spelled").alias("y")), "b")
