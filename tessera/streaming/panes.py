@@ -1,24 +1,22 @@
 """Windowed aggregation with labelled early, on-time and late results (panes).
 
-A stateful processor keyed by (key, window) keeps only an accumulator and its firing state:
+Each micro-batch is summed per key and window and merged into a table with one row per key and window, so no
+busy key is a single task. Time moves on with the newest row seen. What a window fires in a batch:
 
-* before the watermark passes the window end, a micro-batch with new rows fires an EARLY pane, at most
-  once per ``early_every_ms`` of processing time;
-* when the watermark passes the window end, the ON_TIME pane fires (an event-time timer);
-* afterwards, new rows fire LATE panes, at most once per ``late_every_ms``; rows published after the
-  window end plus the allowed lateness are dropped (and counted) before they reach the state;
-* at window end plus lateness the state is dropped, emitting a last LATE pane if rows were held back.
+* before its end, an EARLY pane, if rows came and the early conditions hold;
+* once time has passed its end, the ON_TIME pane;
+* afterwards LATE panes for rows that still come, until the allowed lateness is over.
 
-Panes accumulate (each carries the running total) or discard (each carries only its new rows). The
-watermark follows the publish time of the log, so lateness is judged by arrival, as in a message bus.
+Panes accumulate (each carries the running total) or discard (each carries only its new rows).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -27,142 +25,33 @@ from tessera.plans.game import parse_plays
 from tessera.session import ship_package, work_dir
 from tessera.streaming import runtime as rt
 
-MINUTE_MS = 60_000
-
-PANE_FIELDS = (
-    "window_start timestamp, window_end timestamp, total bigint, rows bigint, "
-    "timing string, pane_index int, on_time_index int, is_first boolean, is_last boolean"
-)
-# Per key, the open windows side by side: start (ms), accumulator, pending (not yet emitted) part,
-# pane counter, on-time flag, last early/late firing (processing ms).
-PANE_STATE = (
-    "ws array<bigint>, total array<bigint>, rows array<bigint>, p_total array<bigint>, p_rows array<bigint>, "
-    "pane array<int>, on_time array<boolean>, last_early array<bigint>, last_late array<bigint>, "
-    "closed array<boolean>"
-)
-_STATE_FIELDS = ["ws", "total", "rows", "p_total", "p_rows", "pane", "on_time", "last_early", "last_late", "closed"]
-
-
-def _early_due(w: dict, now: int, every_ms: int | None, count: int | None, combine: str) -> bool:
-    """Whether an early pane is due: enough processing time since the last one and/or enough pending
-    rows, combined with ``any`` (either condition) or ``all`` (both)."""
+MINUTE_US = 60_000_000
+#: What is kept per key and window: sums of all rows and of those not fired yet, dropped rows, panes fired so
+#: far, the index of the on-time pane, when early and late panes last fired, and whether the window is closed.
+KEPT = {
+    "total": "bigint", "rows": "bigint", "new_total": "bigint", "new_rows": "bigint", "dropped": "bigint", "panes": "int",
+    "on_time_pane": "int", "last_early": "timestamp", "last_late": "timestamp", "closed": "boolean", "seen": "timestamp",
+}
+
+
+def early_due(every_minutes: int | None, count: int | None, combine: str) -> Column:
+    """Whether an early pane is due: enough time since the last one, enough new rows, or ``all`` of both."""
     conditions = []
-    if every_ms is not None:
-        conditions.append(w["last_early"] < 0 or now - w["last_early"] >= every_ms)
+    if every_minutes is not None:
+        conditions.append(_minutes_passed("last_early", every_minutes))
     if count is not None:
-        conditions.append(w["p_rows"] >= count)
-    if not conditions:
-        return False
-    return all(conditions) if combine == "all" else any(conditions)
-
-
-def _pane_processor(
-    key_names: list[str],
-    size_ms: int,
-    lateness_ms: int,
-    early_every_ms: int | None,
-    late_every_ms: int | None,
-    accumulate: bool,
-    shift_ms: int,
-    early_count: int | None = None,
-    early_combine: str = "any",
-    close_after_rows: int | None = None,
-):
-    """Firing logic per key over all of the key's open windows.
-
-    Keying the state by the key alone (not key and window) means one processor call per key and
-    micro-batch; the open windows of a key are bounded by the allowed lateness. ``shift_ms`` is added
-    to Spark's watermark to get the event-time watermark the panes follow (Spark's is held back by the
-    lateness so that late rows reach the state).
-    """
+        conditions.append(F.col("new_rows") >= count)
+    return reduce(lambda a, b: a & b if combine == "all" else a | b, conditions) if conditions else F.lit(False)
 
-    def process(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        windows: dict[int, dict] = {}
-        if state.exists:
-            for values in zip(*state.get):
-                w = dict(zip(_STATE_FIELDS, values))
-                w["added"] = 0
-                windows[int(w["ws"])] = w
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            starts = pd.to_datetime(pdf["window_start"], utc=True).astype("int64") // 1_000_000
-            sums = pdf.assign(_ws=starts).groupby("_ws")["value"].agg(["sum", "size"])
-            for ws, (total, rows) in sums.iterrows():
-                w = windows.get(int(ws))
-                if w is None:
-                    w = windows[int(ws)] = dict(ws=int(ws), total=0, rows=0, p_total=0, p_rows=0, pane=0,
-                                                on_time=False, last_early=-1, last_late=-1, closed=False, added=0)
-                if w["closed"]:
-                    continue  # a finished window takes no more rows
-                w["total"] += int(total)
-                w["rows"] += int(rows)
-                w["p_total"] += int(total)
-                w["p_rows"] += int(rows)
-                w["added"] += int(rows)
-        now = state.getCurrentProcessingTimeMs()
-        watermark = state.getCurrentWatermarkMs() + shift_ms
-        out = []
-
-        def fire(w: dict, timing: str, last: bool = False) -> None:
-            row = dict(zip(key_names, key))
-            start = pd.Timestamp(w["ws"], unit="ms", tz="UTC")
-            row.update(
-                {
-                    "window_start": start,
-                    "window_end": start + pd.Timedelta(milliseconds=size_ms),
-                    "total": w["total"] if accumulate else w["p_total"],
-                    "rows": w["rows"] if accumulate else w["p_rows"],
-                    "timing": timing,
-                    "pane_index": w["pane"],
-                    "on_time_index": w["pane"] if timing != "EARLY" else -1,
-                    "is_first": w["pane"] == 0,
-                    "is_last": last,
-                }
-            )
-            out.append(row)
-            w["pane"] += 1
-            w["p_total"] = w["p_rows"] = 0
-
-        keep = []
-        for ws in sorted(windows):
-            w = windows[ws]
-            we = ws + size_ms
-            expired = watermark >= we + lateness_ms
-            if w["closed"]:
-                pass
-            elif close_after_rows is not None and w["rows"] >= close_after_rows:
-                fire(w, "EARLY" if watermark < we else ("ON_TIME" if not w["on_time"] else "LATE"), last=True)
-                w["closed"] = True
-            elif not w["on_time"] and watermark >= we:
-                fire(w, "ON_TIME", last=expired or lateness_ms == 0)
-                w["on_time"] = True
-            elif not w["on_time"] and w["added"] and _early_due(w, now, early_every_ms, early_count, early_combine):
-                fire(w, "EARLY")
-                w["last_early"] = now
-            elif w["on_time"] and w["p_rows"] and late_every_ms is not None and (
-                expired or w["last_late"] < 0 or now - w["last_late"] >= late_every_ms
-            ):
-                fire(w, "LATE", last=expired)
-                w["last_late"] = now
-            if not (expired or (w["on_time"] and lateness_ms == 0)):
-                keep.append(w)
-        if keep:
-            state.update(tuple([w[f] for w in keep] for f in _STATE_FIELDS))
-            deadline = min(
-                (w["ws"] + size_ms + lateness_ms) if (w["on_time"] or w["closed"]) else (w["ws"] + size_ms) for w in keep
-            )
-            state.setTimeoutTimestamp(deadline - shift_ms)
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out)
 
-    return process
+def _minutes_passed(since: str, minutes: int) -> Column:
+    passed = F.unix_micros(F.current_timestamp()) - F.unix_micros(since) >= minutes * MINUTE_US
+    return F.col(since).isNull() | passed
 
 
-def windowed_panes(
+def run_windowed_panes(
     df: DataFrame,
+    output: str,
     keys: list[str],
     ts: str,
     value: str,
@@ -172,65 +61,104 @@ def windowed_panes(
     late_every_minutes: int | None = 0,
     accumulate: bool = False,
     arrival: str | None = None,
-    metric: str = "late_rows",
     early_count: int | None = None,
     early_combine: str = "any",
     close_after_rows: int | None = None,
+    trigger: dict = rt.REPLAY,
 ) -> DataFrame:
-    """Sum and count of ``value`` per key and fixed window, fired as labelled panes.
-
-    With ``arrival`` (a publish or ingestion time), progress and lateness follow arrival: the watermark
-    is the arrival time and a row arriving after its window's end plus the lateness is dropped (counted
-    per micro-batch as ``dropped`` in the observed metric ``metric``). Without it, progress follows
-    event time and Spark's watermark is held back by the lateness, so late rows reach the state.
-    ``early_every_minutes=None`` disables early panes; ``late_every_minutes=None`` disables late panes.
-    ``early_count`` fires an early pane once that many rows are pending; with both conditions,
-    ``early_combine`` is ``"any"`` (either suffices) or ``"all"`` (both are needed).
-    ``close_after_rows`` finishes a window once it has that many rows: a last pane fires and later
-    rows of the window are dropped (state is kept until the lateness passes, to recognise them).
+    """Run a stream that sums ``value`` per key and fixed window, and return all panes fired so far.
+
+    With ``arrival`` (a publish or ingestion time), time follows it, and only rows that arrive later than their
+    window's end plus the lateness are dropped, in whatever order files come. Without it, time follows ``ts``,
+    and rows are dropped if the lateness was over before their batch. ``<output>/windows`` counts dropped rows.
+    ``early_every_minutes=None`` and ``late_every_minutes=None`` turn early and late panes off. ``early_count``
+    fires an early pane once that many rows are new; with both conditions ``early_combine`` says whether
+    ``"any"`` or ``"all"`` must hold. ``close_after_rows`` ends a window with a last pane once it has that many rows.
+
+    Every window keeps its one row, as rows may still come for it. A finished replay has no later input, so
+    what is pending then is returned as fired; a restart with more input goes on from before that.
     """
-    size_us = size_minutes * 60_000_000
-    windowed = win.fixed_windows(df, ts, size_us)
-    lateness_ms = lateness_minutes * MINUTE_MS
-    if arrival is not None:
-        late = F.unix_micros(arrival) > F.unix_micros("window_end") + F.lit(lateness_ms * 1000)
-        windowed = windowed.observe(metric, F.count_if(late).alias("dropped")).where(~late)
-        windowed, shift = windowed.withWatermark(arrival, "0 seconds"), 0
-    else:
-        windowed, shift = windowed.withWatermark(ts, f"{lateness_minutes} minutes"), lateness_ms
-    key_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields if f.name in keys)
-    return (
-        windowed.select(*keys, "window_start", F.col(value).cast("bigint").alias("value"), arrival or ts)
-        .groupBy(*keys)
-        .applyInPandasWithState(
-            _pane_processor(
-                keys,
-                size_minutes * MINUTE_MS,
-                lateness_ms,
-                None if early_every_minutes is None else early_every_minutes * MINUTE_MS,
-                None if late_every_minutes is None else late_every_minutes * MINUTE_MS,
-                accumulate,
-                shift,
-                early_count,
-                early_combine,
-                close_after_rows,
-            ),
-            f"{key_fields}, {PANE_FIELDS}",
-            PANE_STATE,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
+    lateness = lateness_minutes * MINUTE_US
+    by = [*keys, "window_start", "window_end"]
+    clock = arrival or ts
+    kept_schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name in keys),
+                             "window_start timestamp", "window_end timestamp", *(f"{c} {t}" for c, t in KEPT.items()),
+                             "timing string", "is_last boolean"])
+
+    def fire(windows: DataFrame, ended: Column, expired: Column) -> DataFrame:
+        before = F.col("on_time_pane").isNull()
+        full = F.col("rows") >= close_after_rows if close_after_rows else F.lit(False)
+        late = F.lit(False) if late_every_minutes is None else expired | _minutes_passed("last_late", late_every_minutes)
+        timing = (
+            F.when(F.col("closed") | (F.col("rows") == 0), None)
+            .when(full, F.when(~before, "LATE").when(ended, "ON_TIME").otherwise("EARLY"))
+            .when(before & ended, "ON_TIME")
+            .when(before & (F.col("new_rows") > 0) & early_due(early_every_minutes, early_count, early_combine), "EARLY")
+            .when(~before & (F.col("new_rows") > 0) & late, "LATE")
+        )
+        return windows.withColumn("timing", timing).withColumn("is_last", full | expired)
+
+    def past(time: object, more: int = 0) -> Column:
+        return F.coalesce(F.unix_micros(F.lit(time).cast("timestamp")) >= F.unix_micros("window_end") + more, F.lit(False))
+
+    def after_firing(windows: DataFrame) -> DataFrame:
+        """What a window keeps once the pane named by ``timing`` is out."""
+        fired, now = F.col("timing").isNotNull(), F.current_timestamp()
+        return windows.select(
+            *by, "total", "rows", "dropped", "seen",
+            *(F.when(fired, 0).otherwise(F.col(c)).cast("bigint").alias(c) for c in ("new_total", "new_rows")),
+            (F.col("panes") + fired.cast("int")).alias("panes"),
+            F.when(F.col("timing") == "ON_TIME", F.col("panes")).otherwise(F.col("on_time_pane")).alias("on_time_pane"),
+            F.when(F.col("timing") == "EARLY", now).otherwise(F.col("last_early")).alias("last_early"),
+            F.when(F.col("timing") == "LATE", now).otherwise(F.col("last_late")).alias("last_late"),
+            (F.col("closed") | (fired & (F.col("rows") >= close_after_rows)) if close_after_rows else F.col("closed")).alias("closed"),
         )
-    )
-
 
-def team_panes(plays: DataFrame, lateness_minutes: int = 120, early_every_minutes: int = 5, late_every_minutes: int = 10) -> DataFrame:
-    """Hourly team score panes of the leaderboard: early every 5 and late every 10 minutes, accumulating,
-    lateness judged by publish time."""
-    panes = windowed_panes(
-        plays, ["team"], "event_ts", "score", 60, lateness_minutes, early_every_minutes, late_every_minutes,
-        accumulate=True, arrival="publish_ts", metric="late_plays",
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        table = f"{output}/windows"
+        old = spark.createDataFrame([], kept_schema)
+        if batch_id:  # the state before this batch, also when the batch is repeated after a stop
+            old = spark.read.schema(kept_schema).parquet(f"{table}/batch={batch_id - 1}")
+        time = old.agg(F.max("seen")).first()[0]
+        late = F.unix_micros(clock) > F.unix_micros("window_end") + lateness if arrival else past(time, lateness)
+        number = F.col(value).cast("bigint")
+        sums = win.fixed_windows(batch, ts, size_minutes * MINUTE_US).groupBy(*by).agg(
+            F.coalesce(F.sum(F.when(~late, number)), F.lit(0)).alias("add_total"),
+            F.count_if(~late).alias("add_rows"),
+            F.count_if(late).alias("add_dropped"),
+            F.max(clock).alias("seen"),
+        )
+        both = after_firing(old).unionByName(sums, allowMissingColumns=True).groupBy(*by).agg(
+            *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in
+              ("total", "rows", "new_total", "new_rows", "dropped", "add_total", "add_rows", "add_dropped")),
+            F.coalesce(F.max("panes"), F.lit(0)).alias("panes"),
+            F.coalesce(F.max("closed"), F.lit(False)).alias("closed"),
+            *(F.max(c).alias(c) for c in ("on_time_pane", "last_early", "last_late", "seen")),
+        ).persist()
+        time = both.agg(F.max("seen")).first()[0]
+        taken = {c: F.when(F.col("closed"), 0).otherwise(F.col(f"add_{c}")) for c in ("total", "rows")}
+        merged = both.select(
+            *by, "panes", "closed", "on_time_pane", "last_early", "last_late", "seen",
+            *((F.col(p + c) + taken[c]).alias(p + c) for c in ("total", "rows") for p in ("", "new_")),
+            (F.col("dropped") + F.col("add_dropped") + F.col("add_rows") - taken["rows"]).alias("dropped"),
+        )
+        rt.append_batch(fire(merged, past(time), past(time, lateness)), table, batch_id)
+        both.unpersist()
+
+    rt.run(df.writeStream.foreachBatch(add), trigger, f"{output}/_checkpoint")
+    spark = df.sparkSession
+    history = spark.read.schema(kept_schema + ", batch bigint").parquet(f"{output}/windows")
+    fired = history.where("timing is not null")
+    if trigger.get("availableNow") or trigger.get("once"):
+        last = history.where(F.col("batch") == history.agg(F.max("batch")).first()[0])
+        fired = fired.drop("batch").unionByName(fire(after_firing(last), F.lit(True), F.lit(True)).where("timing is not null"))
+    prefix = "" if accumulate else "new_"
+    return fired.select(
+        *by, F.col(prefix + "total").alias("total"), F.col(prefix + "rows").alias("rows"), "timing", F.col("panes").alias("pane_index"),
+        F.when(F.col("timing") == "EARLY", -1).otherwise(F.col("panes") - F.coalesce("on_time_pane", "panes")).alias("on_time_index"),
+        (F.col("panes") == 0).alias("is_first"), "is_last",
     )
-    return panes.withColumnRenamed("total", "total_score").withColumnRenamed("rows", "plays")
 
 
 def leaderboard_panes(
@@ -239,21 +167,16 @@ def leaderboard_panes(
     output: str | None = None,
     trigger: dict = rt.REPLAY,
     max_files_per_trigger: int | None = None,
-    report: dict | None = None,
+    lateness_minutes: int = 120,
 ) -> DataFrame:
-    """All panes emitted by the streaming team leaderboard (hourly windows, 2 hours of lateness)."""
-    ship_package(spark)
+    """Hourly team score panes of the streaming leaderboard: early every 5 and late every 10 minutes,
+    accumulating, with lateness judged by publish time."""
     log = rt.read_table_stream(spark, source_dir, "game_messages", max_files_per_trigger)
-    output = output or work_dir(spark, "leaderboard")
-    panes = team_panes(parse_plays(log))
-    q = rt.run(panes.writeStream.format("parquet").outputMode("append"), trigger, output + "/_checkpoint", output + "/panes")
-    if report is not None:
-        total = 0
-        for progress in q.recentProgress:
-            row = (progress.observedMetrics or {}).get("late_plays")
-            total += int(row["dropped"]) if row is not None else 0
-        report["dropped_plays"] = total
-    return spark.read.parquet(output + "/panes")
+    panes = run_windowed_panes(
+        parse_plays(log), output or work_dir(spark, "leaderboard"), ["team"], "event_ts", "score", 60, lateness_minutes,
+        early_every_minutes=5, late_every_minutes=10, accumulate=True, arrival="publish_ts", trigger=trigger,
+    )
+    return panes.withColumnRenamed("total", "total_score").withColumnRenamed("rows", "plays")
 
 
 def final_panes(panes: DataFrame) -> DataFrame:
@@ -309,9 +232,9 @@ FLOW_TRIGGERS = {
     # name: (lateness minutes, early every, late every, accumulate)
     "on_time_only": (0, None, None, False),
     "with_late_data": (24 * 60, None, 0, False),
-    "speculative": (24 * 60, 1, None, True),
-    "sequential": (24 * 60, 1, 0, True),
-}  # a default on-time pane; late panes for a day; early panes every minute; early and late panes
+    "speculative": (24 * 60, 1, 1, True),
+    "sequential": (24 * 60, 1, 5, True),
+}  # one on-time pane; late panes for a day; panes every minute; early ones every minute, then late ones every 5
 
 
 def total_flow_panes(
@@ -321,16 +244,15 @@ def total_flow_panes(
     settings (on-time only, late panes, early panes, early and late panes); one stream per setting."""
     from tessera.plans.traffic import sensor_rows_and_rejects
 
-    ship_package(spark)
     output = output or work_dir(spark, "total_flow_panes")
     results = []
     for name, (lateness, early, late, accumulate) in FLOW_TRIGGERS.items():
         lines = rt.read_table_stream(spark, source_dir, "sensor_readings", max_files_per_trigger)
         flows = sensor_rows_and_rejects(lines)[0].where(F.col("total_flow") > 0)
-        panes = windowed_panes(flows, ["freeway"], "reading_ts", "total_flow", 30, lateness, early, late, accumulate)
-        target = f"{output}/{name}"
-        rt.run(panes.writeStream.format("parquet").outputMode("append"), trigger, target + "/_checkpoint", target + "/panes")
-        results.append(spark.read.parquet(target + "/panes").withColumn("trigger", F.lit(name)))
+        panes = run_windowed_panes(
+            flows, f"{output}/{name}", ["freeway"], "reading_ts", "total_flow", 30, lateness, early, late, accumulate, trigger=trigger
+        )
+        results.append(panes.withColumn("trigger", F.lit(name)))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -348,22 +270,24 @@ def _count_panes(every: int, accumulate: bool):
     def process(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         plays, score, p_plays, p_score, pane_index = state.get if state.exists else (0, 0, 0, 0, 0)
         for pdf in batches:
-            n, s = len(pdf), int(pdf["score"].sum())
-            plays, score, p_plays, p_score = plays + n, score + s, p_plays + n, p_score + s
-        if p_plays >= every:
-            yield pd.DataFrame(
-                {"team": [key[0]], "pane_index": [pane_index], "plays": [plays if accumulate else p_plays],
-                 "total_score": [score if accumulate else p_score]}
-            )
-            pane_index, p_plays, p_score = pane_index + 1, 0, 0
+            scores, at, out = pdf["score"].to_numpy(), 0, []
+            while at < len(scores):
+                part = scores[at : at + every - p_plays]
+                n, s, at = len(part), int(part.sum()), at + len(part)
+                plays, score, p_plays, p_score = plays + n, score + s, p_plays + n, p_score + s
+                if p_plays == every:
+                    out.append((key[0], pane_index, plays if accumulate else p_plays, score if accumulate else p_score))
+                    pane_index, p_plays, p_score = pane_index + 1, 0, 0
+            if out:
+                yield pd.DataFrame(out, columns=["team", "pane_index", "plays", "total_score"])
         state.update((plays, score, p_plays, p_score, pane_index))
 
     return process
 
 
 def count_panes(plays: DataFrame, every: int = 100, accumulate: bool = False) -> DataFrame:
-    """Panes per team in the global window, fired once at least ``every`` plays are pending; checked per
-    micro-batch, so a pane may hold more. Discarding panes carry the new plays, accumulating ones the total."""
+    """Panes per team in the global window, one after every ``every`` plays; what is left waits for more plays.
+    Discarding panes carry the new plays, accumulating ones the total."""
     return (
         plays.select("team", "score")
         .groupBy("team")

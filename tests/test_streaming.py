@@ -97,8 +97,7 @@ def test_upper_words_stream(spark, split_source, tmp_path):
 
 
 def test_leaderboard_panes(spark, split_source, tmp_path):
-    report = {}
-    p = panes.leaderboard_panes(spark, split_source, output=str(tmp_path / "l"), max_files_per_trigger=1, report=report)
+    p = panes.leaderboard_panes(spark, split_source, output=str(tmp_path / "l"), max_files_per_trigger=1)
     assert_same(panes.final_panes(p), game_sql.LEADERBOARD_FINAL_TEAM_SCORES, split_source)
     rows = p.orderBy("team", "window_start", "pane_index").collect()
     seq = {}
@@ -109,9 +108,8 @@ def test_leaderboard_panes(spark, split_source, tmp_path):
         assert [r.pane_index for r in panes_of_window] == list(range(len(panes_of_window)))
         timings = [order[r.timing] for r in panes_of_window]
         assert timings == sorted(timings) and timings.count(1) <= 1
-        assert panes_of_window[0].is_first
-    plays = spark.read.parquet(os.path.join(split_source, "game_messages.parquet"))
-    assert report["dropped_plays"] >= 0 and plays.count() > 0
+        assert panes_of_window[0].is_first and timings.count(1) == 1
+        assert [r.on_time_index for r in panes_of_window if r.timing != "EARLY"] == list(range(len(timings) - timings.count(0)))
 
 
 def test_total_flow_panes(spark, odd, tmp_path):
@@ -139,7 +137,7 @@ def test_team_count_panes(spark, odd, tmp_path):
     out = panes.team_count_panes(spark, odd, output=str(tmp_path / "count"))
     plays = {r.team: r.n for r in game_plays(spark, odd).groupBy("team").agg(F.count(F.lit(1)).alias("n")).collect()}
     disc = out.where("mode = 'discarding'").collect()
-    assert all(r.plays >= 100 for r in disc)
+    assert disc and all(r.plays == 100 for r in disc)
     fired = {}
     for r in disc:
         fired[r.team] = fired.get(r.team, 0) + r.plays
@@ -176,14 +174,10 @@ def test_play_batches_stream(spark, split_source, tmp_path):
 
 
 def test_early_pane_conditions(spark):
-    from tessera.streaming.panes import _early_due
-
-    w = {"last_early": 1_000, "p_rows": 3}
-    assert _early_due(w, 70_000, 60_000, None, "any")
-    assert not _early_due(w, 30_000, 60_000, None, "any")
-    assert _early_due(w, 30_000, 60_000, 3, "any") and not _early_due(w, 30_000, 60_000, 3, "all")
-    assert _early_due(w, 70_000, 60_000, 3, "all") and not _early_due(w, 70_000, 60_000, 4, "all")
-    assert not _early_due(w, 70_000, None, None, "any")
+    one = spark.range(1).select(F.expr("current_timestamp() - interval 40 seconds").alias("last_early"), F.lit(3).alias("new_rows"))
+    cases = [(1, None, "any", False), (0, None, "any", True), (1, 3, "any", True), (1, 3, "all", False), (0, 3, "all", True), (0, 4, "all", False), (None, None, "any", False)]
+    got = one.select(*(panes.early_due(every, count, how).alias(f"c{i}") for i, (every, count, how, _) in enumerate(cases))).first()
+    assert list(got) == [due for *_, due in cases]
 
 
 def test_panes_until_row_count(spark, odd, tmp_path):
@@ -192,11 +186,9 @@ def test_panes_until_row_count(spark, odd, tmp_path):
 
     log = rt.read_table_stream(spark, odd, "game_messages")
     plays = game.parse_plays(log)
-    p = panes.windowed_panes(plays, ["team"], "event_ts", "score", 60, 120, early_every_minutes=None, late_every_minutes=0,
-                             accumulate=True, arrival="publish_ts", close_after_rows=5)
-    out = str(tmp_path / "until")
-    rt.run(p.writeStream.format("parquet").outputMode("append"), rt.REPLAY, out + "/_ck", out + "/panes")
-    rows = spark.read.parquet(out + "/panes").collect()
+    p = panes.run_windowed_panes(plays, str(tmp_path / "until"), ["team"], "event_ts", "score", 60, 120, accumulate=True,
+                                 arrival="publish_ts", close_after_rows=5)
+    rows = p.collect()
     closed = [r for r in rows if r.is_last and r.rows >= 5]
     assert closed and all(r.rows >= 5 for r in closed)
     # a closed window fires nothing after its last pane
@@ -278,3 +270,13 @@ def test_late_plays_are_counted(spark, shuffled_log, tmp_path):
     scores = panes.leaderboard_team_scores(spark, shuffled_log, str(tmp_path / "d"), lateness_minutes=60, max_files_per_trigger=1)
     dropped = spark.read.parquet(str(tmp_path / "d/totals")).agg(F.sum("dropped")).first()[0]
     assert dropped > 0 and scores.agg(F.sum("total_score")).first()[0] + dropped == 300
+
+
+def test_panes_hold_every_play_when_files_are_out_of_publish_order(spark, shuffled_log, tmp_path):
+    for lateness in (10_000, 60):
+        out = str(tmp_path / str(lateness))
+        fired = panes.leaderboard_panes(spark, shuffled_log, out, max_files_per_trigger=1, lateness_minutes=lateness)
+        kept = panes.final_panes(fired).agg(F.sum("total_score")).first()[0]
+        windows = spark.read.parquet(f"{out}/windows")
+        dropped = windows.where(F.col("batch") == windows.agg(F.max("batch")).first()[0]).agg(F.sum("dropped")).first()[0]
+        assert kept + dropped == 300 and (dropped > 0) == (lateness == 60)
