@@ -1,9 +1,8 @@
 """Removal of lines that repeat across documents, exactly or with small changes, in DataFrame functions only.
 
-Each line is normalised and sketched by a 60-bit SimHash of its word pairs, or of a fixed choice of them in
-longer lines. Lines that agree in two of the sketch's five blocks, and have about as many words, are candidates;
-the edit distance of their word sequences decides.
-Of each connected group of lines, the first occurrence stays.
+Each line is cut into lower-cased words and sketched by a 60-bit SimHash of its word pairs. Lines that agree in
+two of the sketch's five blocks, and have about as many words, are candidates; the edit distance of their word
+sequences decides. Of each connected group of lines, the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -16,36 +15,26 @@ from tessera.llm.steps import join_stored, linked_groups, read, stored
 BLOCKS, BLOCK_BITS = 5, 12
 #: Bits in which the sketches of linked lines may differ; unrelated lines differ in 30 of 60 on average.
 MOST_BITS = 14
-FEATURES = 24  # word pairs per line that make its sketch: those with the lowest hashes
-_LANES = sum(1 << 6 * i for i in range(10))  # ten counters of 6 bits in one long
+_HALF = 30  # a long holds two counters of 30 bits, more than any line has words
+_LANES = 1 | 1 << _HALF
 
 
-def normalised(text: Column) -> Column:
-    """Lower-cased words of letters, marks and digits, with one space between them and line feeds kept.
+def words_of(line: Column) -> Column:
+    """Lower-cased runs of letters, marks and digits."""
+    return F.array_remove(F.split(F.lower(line), r"[^a-z\p{L}\p{M}\p{N}]+"), "")
 
-    The pattern passes over single spaces, which are most of what stands between words.
-    """
-    gap = r"[^\p{L}\p{M}\p{N}\n]"
-    return F.regexp_replace(F.lower(text), rf"(?: {gap}|(?! ){gap}){gap}*", " ")
-
-
-def features(words: Column) -> Column:
-    """Hashes of at most ``FEATURES`` word pairs; similar lines mostly choose the same ones."""
-    pairs = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
-    return F.slice(F.sort_array(pairs), 1, FEATURES)
 
+def sketched(pairs: DataFrame, by: list[str]) -> DataFrame:
+    """SimHash (``bits``) of the word pairs of each line: each bit is the one that most pair hashes have.
 
-def simhash(hashes: str) -> Column:
-    """SimHash of a column with up to ``FEATURES`` hashes: each bit is the one that most of them have.
-
-    Six longs count, for ten bits each, the hashes that have the bit set.
+    ``pairs`` has a row per pair, with its ``hash``. All rows of a line are in one task, so one row per line is
+    shuffled. Each of 30 sums counts the pairs that have bit i, and those that have bit i + 30.
     """
-    lift = f"(31 - size({hashes}) div 2) * {_LANES}L"  # lifts a count above half to the counter's top bit
-    bits = []
-    for i in range(6):
-        counted = " + ".join(f"(shiftright(coalesce(get({hashes}, {k}), 0L), {i}) & {_LANES}L)" for k in range(FEATURES))
-        bits.append(f"shiftleft(shiftright({counted} + {lift}, 5) & {_LANES}L, {i})")
-    return F.expr(" | ".join(bits))
+    counts = [F.sum(F.shiftright("hash", i).bitwiseAND(F.lit(_LANES))).alias(f"c{i}") for i in range(_HALF)]
+    lift = f"({(1 << _HALF - 1) - 1} - n_pairs div 2) * {_LANES}L"  # lifts a count above half to the counter's top bit
+    bits = [f"shiftleft(shiftright(c{i} + {lift}, {_HALF - 1}) & {_LANES}L, {i})" for i in range(_HALF)]
+    counted = pairs.groupBy(*by).agg(F.count(F.lit(1)).alias("n_pairs"), *counts)
+    return counted.select(*by, F.expr(" | ".join(bits)).alias("bits"))
 
 
 def spelled(words: Column) -> Column:
@@ -59,7 +48,7 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Drop from each text the lines that an earlier document, or an earlier line of its own, already has.
 
-    Lines are linked if they are equal when normalised, or if the edit distance of their words is at most
+    Lines are linked if they have the same words, or if the edit distance of their words is at most
     ``100 - similar`` percent of the longer line's words. The first line of a group, by document id and place,
     stays. Lines of fewer than ``least_words`` words always stay. Adds ``n_lines`` and ``n_removed`` to the
     columns of ``docs``, which replace columns of those names. A null text stays null, and a text that loses
@@ -72,13 +61,19 @@ def remove_repeated_lines(
     def lines_of(texts: DataFrame) -> DataFrame:
         return texts.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
 
-    def with_words(found: DataFrame) -> DataFrame:
-        return found.select("id", "place", F.split(F.trim("line"), " ").alias("words"))
-
-    # whole texts are normalised before they are cut, as a filter on lines would repeat that work
-    named = with_words(lines_of(own.withColumn("text", normalised(F.col("text"))))).where(F.size("words") >= least_words)
-    named = named.select("id", "place", F.xxhash64("words").alias("node"), F.size("words").alias("n"), features(F.col("words")).alias("pairs"))
-    lines = stored(named.select("id", "place", "node", "n", simhash("pairs").alias("bits")), "lines")
+    # short lines get no pairs; a filter on words, which a plain explode implies, would cut every line again
+    cut = lines_of(own).select("id", "place", words_of(F.col("line")).alias("words"))
+    pairs = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next"))
+    named = cut.select(
+        "id",
+        "place",
+        F.xxhash64("words").alias("node"),
+        F.size("words").alias("n"),
+        F.when(F.size("words") >= max(1, least_words), pairs).alias("pairs"),
+    )
+    hashed = named.select("id", "place", "node", "n", F.explode_outer("pairs").alias("pair")).where("pair is not null")
+    hashed = hashed.withColumn("hash", F.xxhash64("pair.word", "pair.next"))
+    lines = stored(sketched(hashed, ["id", "place", "node", "n"]), "lines")
     facts = F.first(F.struct("n", "bits")).alias("facts")
     nodes = stored(lines.groupBy("node").agg(F.min(F.struct("id", "place")).alias("first"), facts), "distinct-lines")
 
@@ -98,7 +93,8 @@ def remove_repeated_lines(
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = stored(nodes.join(ends, "node", "left_semi").select("node", "first.id", "first.place"), "near-lines")
         found = join_stored(lines_of(own), wanted.select("id", "place"), ["id", "place"], "left_semi")
-        known = with_words(found.withColumn("line", normalised(F.col("line")))).select(F.xxhash64("words").alias("node"), spelled(F.col("words")).alias("spelled"))
+        known = found.select(words_of(F.col("line")).alias("words"))
+        known = known.select(F.xxhash64("words").alias("node"), spelled(F.col("words")).alias("spelled"))
         known = stored(known.dropDuplicates(["node"]), "spelled-lines")
         both = pairs.join(known.select(F.col("node").alias("a"), F.col("spelled").alias("x")), "a")
         both = both.join(known.select(F.col("node").alias("b"), F.col("spelled").alias("y")), "b")
