@@ -83,14 +83,13 @@ def copy_table(
 ) -> DataFrame:
     """Copy every row of ``source`` to ``target_path`` keeping column names, order, types and nullability.
 
-    Parquet keeps names, types and nested fields; nullability is restored from the source schema when
-    reading back, because Parquet readers report every column as nullable.
+    A column that takes no nulls is a required field of the files written. The DataFrame returned still calls
+    it nullable, as Spark does with every column that it reads from files.
     """
     write_table(source, target_path, create=create, write=write)
     return spark.read.schema(source.schema).parquet(target_path)
 
 
-
 def write_dynamic(
     df: DataFrame, destination: str, location: str, table_prefix: str = "", sort_keys: list[str] | None = None
 ) -> list[str]:

@@ -5,9 +5,10 @@ import gzip
 import os
 import zlib
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tessera.sources import files, formats
+from tessera.sources import files, formats, tables
 
 
 def test_jdbc_parallel_range_read(spark):
@@ -79,3 +80,14 @@ def test_lookup_join_fails_on_a_code_with_two_names(spark, tmp_path):
     good.unionByName(spark.createDataFrame([("XX", "Other")], good.schema)).write.parquet(str(bad_dir / "country_codes.parquet"))
     with pytest.raises(Exception):
         news.lookup_join(spark, str(bad_dir)).collect()
+
+
+def test_copied_table_keeps_required_columns(spark, tmp_path):
+    schema = "station bigint not null, name string, at struct<day: int not null, hour: int> not null"
+    source = spark.createDataFrame([(1, None, (3, None)), (2, "north", (4, 5))], schema)
+    copy = tables.copy_table(spark, source, str(tmp_path / "copy"))
+    assert sorted(copy.collect()) == sorted(source.collect())
+    (file, *_) = (tmp_path / "copy").glob("part-*.parquet")
+    fields = pq.read_schema(file)
+    assert [(f.name, f.nullable) for f in fields] == [("station", False), ("name", True), ("at", False)]
+    assert [f.nullable for f in fields.field("at").type] == [False, True]
