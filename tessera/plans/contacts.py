@@ -124,15 +124,15 @@ def random_attach(
 ) -> DataFrame:
     """Attach to each numbered group a pseudo-random work (never ``exclude``) and a random word.
 
+    Without a name in ``exclude``, the work whose name sorts first is the one left out.
     Groups default to the distinct ``corpus_date`` values of the corpus, numbered densely. Candidates
     are numbered with a distributed index (:func:`tessera.operators.aggregates.dense_index`), and each
     group draws an index from a seeded hash of its number; the pick is an equi-join on that index, so
     no candidate list is ever collected.
     """
     corpus = read_corpus(spark, source_dir)
-    if exclude is None:
-        exclude = ""
-    works = agg.reuse(agg.dense_index(corpus.where(F.col("corpus") != exclude).select("corpus").distinct(), ["corpus"]))
+    left_out = corpus.select(F.min("corpus")).scalar() if exclude is None else F.lit(exclude)
+    works = agg.reuse(agg.dense_index(corpus.where(F.col("corpus") != left_out).select("corpus").distinct(), ["corpus"]))
     words = agg.reuse(agg.dense_index(corpus.select("word").distinct(), ["word"]))
     n_works = works.select(F.count(F.lit(1))).scalar()
     n_words = words.select(F.count(F.lit(1))).scalar()

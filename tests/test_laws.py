@@ -135,6 +135,13 @@ def test_random_attach_picks_candidates(spark, sf01):
     assert all(r.corpus in works and r.word in words for r in out)
 
 
+def test_random_attach_leaves_out_the_first_work_by_default(spark, sf01):
+    names = {r[0] for r in spark.read.parquet(f"{sf01}/corpus_words.parquet").select("corpus").distinct().collect()}
+    groups = spark.range(20 * len(names)).withColumnRenamed("id", "group_id")
+    picked = {r.corpus for r in contacts.random_attach(spark, sf01, groups=groups).collect()}
+    assert picked and picked <= names - {min(names)}
+
+
 def test_bad_payload_count(spark, odd):
     report = {}
     game.user_score(spark, odd, report=report)
