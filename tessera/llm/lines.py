@@ -1,8 +1,8 @@
 """Removal of lines that repeat across documents, exactly or with small changes, in DataFrame functions only.
 
-Each line is cut into lower-cased words and sketched by a 60-bit SimHash of its word pairs. Lines that agree in
-two of the sketch's five blocks, and have about as many words, are candidates; the edit distance of their word
-sequences decides. Of each connected group of lines, the first occurrence stays.
+Each line is cut into lower-cased words, and the smallest hashes of its runs of three words are its keys. Lines
+that share a key, and have about as many words, are candidates; the edit distance of their word sequences
+decides. Of each connected group of lines, the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from tessera.llm.steps import join_stored, linked_groups, read, stored
 
-BLOCKS, BLOCK_BITS = 5, 12
-#: Bits in which the sketches of linked lines may differ; unrelated lines differ in 30 of 60 on average.
-MOST_BITS = 14
-_HALF = 30  # a long holds two counters of 30 bits, more than any line has words
-_LANES = 1 | 1 << _HALF
+#: Keys per line. An edit touches at most three runs of three words, so lines of six words or more with a fifth of
+#: them changed still share a run, and a quarter of all their runs at least. Lines of up to KEYS + 2 words have all
+#: their runs as keys, so none is missed; of longer ones, at most about 0.75 ** KEYS are.
+KEYS = 12
 
 
 def words_of(line: Column) -> Column:
@@ -24,17 +23,18 @@ def words_of(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^a-z\p{L}\p{M}\p{N}]+"), "")
 
 
-def sketched(pairs: DataFrame, by: list[str]) -> DataFrame:
-    """SimHash (``bits``) of the word pairs of each line: each bit is the one that most pair hashes have.
+def keys_of(words: Column) -> Column:
+    """The smallest hashes of the runs of three words.
 
-    ``pairs`` has a row per pair, with its ``hash``. All rows of a line are in one task, so one row per line is
-    shuffled. Each of 30 sums counts the pairs that have bit i, and those that have bit i + 30.
+    A changed word can leave no run of a five-word line whole, so these also have the line without each word.
     """
-    counts = [F.sum(F.shiftright("hash", i).bitwiseAND(F.lit(_LANES))).alias(f"c{i}") for i in range(_HALF)]
-    lift = f"({(1 << _HALF - 1) - 1} - n_pairs div 2) * {_LANES}L"  # lifts a count above half to the counter's top bit
-    bits = [f"shiftleft(shiftright(c{i} + {lift}, {_HALF - 1}) & {_LANES}L, {i})" for i in range(_HALF)]
-    counted = pairs.groupBy(*by).agg(F.count(F.lit(1)).alias("n_pairs"), *counts)
-    return counted.select(*by, F.expr(" | ".join(bits)).alias("bits"))
+    n = F.greatest(F.size(words) - 2, F.lit(0))
+    runs = F.arrays_zip(*(F.slice(words, i, n).alias(f"w{i}") for i in (1, 2, 3)))
+    hashes = F.transform(runs, lambda run: F.xxhash64(run))
+    without = [F.xxhash64(F.concat(F.slice(words, 1, i), F.slice(words, i + 2, 5))) for i in range(5)]
+    some = F.when(F.size(words) == 5, F.array(*without)).when(F.size(words) == 4, F.array(F.xxhash64(words)))
+    hashes = F.concat(hashes, F.coalesce(some, F.array().cast("array<bigint>")))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, KEYS)
 
 
 def spelled(words: Column) -> Column:
@@ -50,7 +50,8 @@ def remove_repeated_lines(
 
     Lines are linked if they have the same words, or if the edit distance of their words is at most
     ``100 - similar`` percent of the longer line's words. The first line of a group, by document id and place,
-    stays. Lines of fewer than ``least_words`` words always stay. Adds ``n_lines`` and ``n_removed`` to the
+    stays. Nearly all links are found if ``similar`` is 80 or more, and fewer below. Lines of fewer than
+    ``least_words`` words always stay. Adds ``n_lines`` and ``n_removed`` to the
     columns of ``docs``, which replace columns of those names. A null text stays null, and a text that loses
     all its lines becomes empty. Rows that repeat an id lose the same lines; rows with a null id are left as
     they are.
@@ -61,33 +62,23 @@ def remove_repeated_lines(
     def lines_of(texts: DataFrame) -> DataFrame:
         return texts.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
 
-    # short lines get no pairs; a filter on words, which a plain explode implies, would cut every line again
     cut = lines_of(own).select("id", "place", words_of(F.col("line")).alias("words"))
-    pairs = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next"))
     named = cut.select(
         "id",
         "place",
-        F.xxhash64("words").alias("node"),
+        F.when(F.size("words") >= max(1, least_words), F.xxhash64("words")).alias("node"),
         F.size("words").alias("n"),
-        F.when(F.size("words") >= max(1, least_words), pairs).alias("pairs"),
+        keys_of(F.col("words")).alias("keys"),
     )
-    hashed = named.select("id", "place", "node", "n", F.explode_outer("pairs").alias("pair")).where("pair is not null")
-    hashed = hashed.withColumn("hash", F.xxhash64("pair.word", "pair.next"))
-    lines = stored(sketched(hashed, ["id", "place", "node", "n"]), "lines")
-    facts = F.first(F.struct("n", "bits")).alias("facts")
-    nodes = stored(lines.groupBy("node").agg(F.min(F.struct("id", "place")).alias("first"), facts), "distinct-lines")
-
-    mask = (1 << BLOCK_BITS) - 1
-    block = [F.shiftright("facts.bits", BLOCK_BITS * i).bitwiseAND(mask) for i in range(BLOCKS)]
-    keys = [
-        F.shiftleft(F.shiftleft(block[i], BLOCK_BITS).bitwiseOR(block[k]), 8).bitwiseOR(F.lit(BLOCKS * i + k))
-        for i in range(BLOCKS)
-        for k in range(i)
-    ]
-    keyed = nodes.select(F.explode(F.array(*keys)).alias("key"), "node")
+    # a filter on words would cut every line again, so short lines are left out when the files are read
+    lines = stored(named, "lines").where("node is not null")
+    facts = F.first(F.struct("n", "keys")).alias("facts")
+    nodes = lines.groupBy("node").agg(F.min(F.struct("id", "place")).alias("first"), facts)
+    nodes = stored(nodes.select("node", "first", F.struct("facts.n").alias("facts"), "facts.keys"), "distinct-lines")
+    keyed = nodes.select(F.explode("keys").alias("key"), "node")
 
     def near(a: str, b: str) -> str:
-        return f"bit_count({a}.bits ^ {b}.bits) <= {MOST_BITS} and least({a}.n, {b}.n) * 100 >= greatest({a}.n, {b}.n) * {similar}"
+        return f"least({a}.n, {b}.n) * 100 >= greatest({a}.n, {b}.n) * {similar}"
 
     def confirm(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()

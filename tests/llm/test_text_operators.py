@@ -79,6 +79,19 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert got[None] == (line, 0) and got[5][0].endswith("kept words that stand only here")
 
 
+def test_lines_with_a_fifth_of_their_words_changed_are_removed(spark):
+    draw, rows = random.Random(40), []
+    for size in (5, 6, 9, 10, 14, 15, 20, 55, 120):
+        for i in range(20):
+            line = words(size * 100 + i, size, "abcdefghijklmnop")
+            changed = list(line)
+            for at in draw.sample(range(size), size // 5):
+                changed[at] = "changed"
+            rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(changed))]
+    got = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed = 1")
+    assert {r.doc_id for r in got.collect()} == set(range(1, len(rows), 2))
+
+
 def test_packing_fills_sequences_with_the_tokenizers_ids(docs):
     from tokenizers import Tokenizer
 
