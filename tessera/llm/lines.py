@@ -7,6 +7,8 @@ decides. Of each connected group of lines, the first occurrence stays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from tessera.llm.steps import join_stored, linked_groups, read, stored
 #: them changed still share a run, and a quarter of all their runs at least. Lines of up to KEYS + 2 words have all
 #: their runs as keys, so none is missed; of longer ones, at most about 0.75 ** KEYS are.
 KEYS = 12
+#: Longs that note which words a line has an odd number of times, by hash. An edit changes two of their bits at most,
+#: so lines that differ in more bits than that need no comparison.
+ODDS = 4
 
 
 def words_of(line: Column) -> Column:
@@ -37,6 +42,20 @@ def keys_of(words: Column) -> Column:
     return F.slice(F.sort_array(F.array_distinct(hashes)), 1, KEYS)
 
 
+def odd_words(words: Column) -> Column:
+    """Bits of the word hashes that occur an odd number of times, as a struct of longs."""
+    hashes = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(64 * ODDS)).cast("int"))
+
+    def flip(i: int) -> Callable[[Column, Column], Column]:
+        def flipped(bits: Column, h: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63))
+            return F.when(F.shiftright(h, 6) == i, bits.bitwiseXOR(bit)).otherwise(bits)
+
+        return flipped
+
+    return F.struct(*(F.aggregate(hashes, F.lit(0).cast("long"), flip(i)).alias(f"o{i}") for i in range(ODDS)))
+
+
 def spelled(words: Column) -> Column:
     """A string with one character per word, so that edits of characters are edits of words."""
     code = F.transform(words, lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(55000))), 4, "0"))
@@ -44,14 +63,14 @@ def spelled(words: Column) -> Column:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 5, similar: int = 80
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 1, similar: int = 80
 ) -> DataFrame:
     """Drop from each text the lines that an earlier document, or an earlier line of its own, already has.
 
     Lines are linked if they have the same words, or if the edit distance of their words is at most
     ``100 - similar`` percent of the longer line's words. The first line of a group, by document id and place,
-    stays. Nearly all links are found if ``similar`` is 80 or more, and fewer below. Lines of fewer than
-    ``least_words`` words always stay. Adds ``n_lines`` and ``n_removed`` to the
+    stays. Nearly all links are found if ``similar`` is 80 or more, and fewer below. Lines without a
+    word, and those of fewer than ``least_words``, always stay. Adds ``n_lines`` and ``n_removed`` to the
     columns of ``docs``, which replace columns of those names. A null text stays null, and a text that loses
     all its lines becomes empty. Rows that repeat an id lose the same lines; rows with a null id are left as
     they are.
@@ -69,16 +88,19 @@ def remove_repeated_lines(
         F.when(F.size("words") >= max(1, least_words), F.xxhash64("words")).alias("node"),
         F.size("words").alias("n"),
         keys_of(F.col("words")).alias("keys"),
+        odd_words(F.col("words")).alias("odd"),
     )
     # a filter on words would cut every line again, so short lines are left out when the files are read
     lines = stored(named, "lines").where("node is not null")
-    facts = F.first(F.struct("n", "keys")).alias("facts")
+    facts = F.first(F.struct("n", "odd", "keys")).alias("facts")
     nodes = lines.groupBy("node").agg(F.min(F.struct("id", "place")).alias("first"), facts)
-    nodes = stored(nodes.select("node", "first", F.struct("facts.n").alias("facts"), "facts.keys"), "distinct-lines")
+    nodes = stored(nodes.select("node", "first", F.struct("facts.n", "facts.odd.*").alias("facts"), "facts.keys"), "distinct-lines")
     keyed = nodes.select(F.explode("keys").alias("key"), "node")
 
     def near(a: str, b: str) -> str:
-        return f"least({a}.n, {b}.n) * 100 >= greatest({a}.n, {b}.n) * {similar}"
+        apart = " + ".join(f"bit_count({a}.o{i} ^ {b}.o{i})" for i in range(ODDS))
+        longer = f"greatest({a}.n, {b}.n)"
+        return f"least({a}.n, {b}.n) * 100 >= {longer} * {similar} and ({apart}) * 50 <= {longer} * {100 - similar}"
 
     def confirm(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()

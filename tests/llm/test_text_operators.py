@@ -75,10 +75,16 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     changed = line.replace(line.split()[30], "other", 1)
     rows = [(1, f"{line}\nshort one"), (2, f"Short one\n{line.upper()}!"), (3, None), (4, ""), (None, line), (5, f"{changed}\nkept words that stand only here")]
     got = {r.doc_id: (r.text, r.n_removed) for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got[1] == (rows[0][1], 0) and got[2] == ("Short one", 1) and got[3] == (None, 0) and got[4] == ("", 0)
+    assert got[1] == (rows[0][1], 0) and got[2] == ("", 2) and got[3] == (None, 0) and got[4] == ("", 0)
     assert got[None] == (line, 0) and got[5][0].endswith("kept words that stand only here")
 
 
+def test_short_lines_are_removed_if_they_repeat(spark):
+    texts = ["all rights reserved\n\n---\n這是一個很長的句子沒有空格", "All rights reserved.\n\n---\nall rights", "這是一個很長的句子沒有空格\none two three four", "one two three four five"]
+    got = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.text for r in got.orderBy("doc_id").collect()] == [texts[0], "\n---\nall rights", "one two three four", ""]
+
+
 def test_lines_with_a_fifth_of_their_words_changed_are_removed(spark):
     draw, rows = random.Random(40), []
     for size in (5, 6, 9, 10, 14, 15, 20, 55, 120):
