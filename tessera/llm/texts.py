@@ -76,14 +76,14 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
         row = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words between ASCII white space: their hashes (A-Z as a-z), starts, ends, and each row's first word.
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words between ASCII white space: their starts, ends, and each row's first word.
 
     The last array has one entry more than there are rows, so ``first[i]:first[i + 1]`` are row i's words.
     """
     if not len(data):
         none = np.zeros(0, np.int64)
-        return np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64)
+        return none, none, np.zeros(len(offsets), np.int64)
     space = IS_SPACE[data]
     before = np.empty(len(data) + 1, dtype=bool)
     before[0], before[1:] = True, space
@@ -95,7 +95,14 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     after = after[1:]
     after[edges - 1] = True
     ends = np.flatnonzero(after & ~space) + 1
-    return SpanHashes(data, CASELESS_VALUES).of(starts, ends), starts, ends, np.searchsorted(starts, offsets)
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of words (A-Z as a-z), and their spans as :func:`word_spans` gives them."""
+    starts, ends, first = word_spans(data, offsets)
+    hashes = SpanHashes(data, CASELESS_VALUES).of(starts, ends) if len(data) else np.zeros(0, np.uint64)
+    return hashes, starts, ends, first
 
 
 _WEIGHTS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
