@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from tessera.llm import texts
 from tessera.llm.steps import read, stored
-from tessera.llm.token_ids import TextTokenizer
+from tessera.llm.token_ids import shared_tokenizer
 from tessera.session import ship_package, work_dir
 
 END_ID = 2
-FILE_BYTES = 64 << 20
+FILE_BYTES = 16 << 20
 _BACK = [pow(0x94D049BB133111EB, -1, 1 << 64), pow(0xBF58476D1CE4E5B9, -1, 1 << 64)]
 _ONE = np.uint64(1)
 
@@ -117,30 +117,23 @@ class TokenFile:
         return self.tokens[self.starts[row] : self.starts[row + 1]]
 
 
-def tokenised(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    """Each document's key and its ids as bytes, without the end id."""
-    tokenizer = TextTokenizer(definition, END_ID)
+def with_index(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+    """Each document's ids as bytes, without the end id, and after the last one the index of them all."""
+    tokenizer, kind = shared_tokenizer(definition, END_ID), pa.binary()
+    keys, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for batch in batches:
+        keys.append(batch.column(0).drop_null().to_numpy())
         for row, end, ids, offsets in tokenizer.encode(batch.column(1)):
+            lengths.append(np.diff(offsets))
             keep = np.ones(len(ids), dtype=bool)
             keep[offsets[1:] - 1] = False
-            data = ids[keep].astype(f"<u{tokenizer.id_bytes}")
-            offsets = ((offsets - np.arange(len(offsets))) * tokenizer.id_bytes).astype(np.int32)
-            binary = pa.Array.from_buffers(pa.binary(), end - row, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), binary], ["doc_id", "ids"])
-
-
-def with_index(batches: Iterator[pa.RecordBatch], id_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The ids of a file's documents as they come, and after them the index."""
-    keys, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch.column(1)], ["value"])
-        keys.append(batch.column(0).drop_null().to_numpy())
-        lengths.append(np.diff(np.frombuffer(batch.column(1).buffers()[1], np.int32)[batch.column(1).offset :][: batch.num_rows + 1]) // id_bytes + 1)
+            data = pa.py_buffer(ids[keep].astype(f"<u{tokenizer.id_bytes}"))
+            offsets = pa.py_buffer(((offsets - np.arange(len(offsets))) * tokenizer.id_bytes).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(kind, end - row, [None, offsets, data])], ["value"])
     keys, lengths = np.concatenate(keys), np.concatenate(lengths)
     if len(lengths):
-        index = TokenFile.index_of(keys, lengths, len(lengths) - len(keys), int(lengths.sum()) * id_bytes)
-        yield pa.RecordBatch.from_arrays([pa.array([index], pa.binary())], ["value"])
+        index = TokenFile.index_of(keys, lengths, len(lengths) - len(keys), int(lengths.sum()) * tokenizer.id_bytes)
+        yield pa.RecordBatch.from_arrays([pa.array([index], kind)], ["value"])
 
 
 def write_token_files(
@@ -149,20 +142,18 @@ def write_token_files(
     """Write the token ids of all texts to a new folder, in ascending order of document id over the files in turn.
 
     Each document's ids end in id 2; a null or empty text has only that one. Ids take 16 bits if the vocabulary allows.
-    Documents without an id come first, and can't be looked up. Repeated ids stay side by side, ordered by their
-    tokens. Files hold about ``file_bytes`` of ids (under 2 GB, as a file is read as a whole), and a table without rows gives an empty folder.
+    Documents without an id come first, and can't be looked up. Repeated ids stay side by side, in an
+    order that follows from their texts. A file takes the documents of about ``file_bytes`` of text; one is read as
+    a whole, so files must stay under 2 GB. A table without rows gives files without documents.
     """
     ship_package(docs.sparkSession)
     definition = Path(tokenizer_file).read_text()
-    id_bytes = TextTokenizer(definition, END_ID).id_bytes
-    ids = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
-        lambda batches: tokenised(batches, definition), "doc_id long, ids binary"
-    )
-    ids = stored(ids, "token-ids")
-    size = ids.agg(F.sum(F.length("ids") + id_bytes)).first()[0] or 0
-    order = [F.col("doc_id"), F.xxhash64("ids"), F.col("ids")]
-    files = ids.repartitionByRange(max(1, -(-size // file_bytes)), *order[:2]).sortWithinPartitions(*order)
-    content = files.mapInArrow(lambda batches: with_index(batches, id_bytes), "value binary")
+    id_bytes = shared_tokenizer(definition, END_ID).id_bytes
+    whole = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    size = whole.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    order = [F.col("doc_id"), F.xxhash64("text"), F.col("text")]
+    files = whole.repartitionByRange(max(1, -(-size // file_bytes)), *order[:2]).sortWithinPartitions(*order)
+    content = files.mapInArrow(lambda batches: with_index(batches, definition), "value binary")
     # the writer ends each row with the end id, so nothing but ids stands between documents
     end = END_ID.to_bytes(id_bytes, "little").decode()
     content.select(F.col("value").cast("string")).write.option("lineSep", end).text(path)

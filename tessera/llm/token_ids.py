@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -174,3 +175,9 @@ class TextTokenizer:
             stops = np.cumsum(lengths)
             ids = np.insert(ids, stops, np.uint32(self.end_id))
             yield row, end, ids, np.concatenate([[0], stops + np.arange(1, len(stops) + 1)])
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(definition: str, end_id: int) -> TextTokenizer:
+    """One tokenizer for all tasks of a Python worker, so that later tasks find the words of earlier ones."""
+    return TextTokenizer(definition, end_id)
