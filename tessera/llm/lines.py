@@ -1,26 +1,29 @@
 """Removal of lines that repeat across documents, exactly or with small changes, in DataFrame functions only.
 
-Each line is cut into lower-cased words, and the smallest hashes of its runs of three words are its keys. Lines
-that share a key, and have about as many words, are candidates; the edit distance of their word sequences
-decides. Of each connected group of lines, the first occurrence stays.
+Each line is cut into lower-cased words, and some of its runs of three words are its keys, chosen by their hashes.
+Lines that share a key, and have about the same words, are candidates; the edit distance of their word sequences
+decides. Where many lines share a key, they must also share a word that is rare among them. Of each connected group
+of lines, the first occurrence stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.steps import join_stored, linked_groups, read, stored
 
-#: Keys per line. An edit touches at most three runs of three words, so lines of six words or more with a fifth of
-#: them changed still share a run, and a quarter of all their runs at least. Lines of up to KEYS + 2 words have all
-#: their runs as keys, so none is missed; of longer ones, at most about 0.75 ** KEYS are.
+#: Keys per line, on average. An edit touches at most three runs of three words, so lines of six words or more with
+#: a fifth of them changed still share a run, and half of all their runs on average. Lines of up to KEYS + 2 words have
+#: all their runs as keys, so none is missed; longer ones choose runs by hash alone, and so choose the same ones.
 KEYS = 12
+#: Lines per key from which on the key counts only together with a second word.
+LARGE = 300
 #: Longs that note which words a line has an odd number of times, by hash. An edit changes two of their bits at most,
 #: so lines that differ in more bits than that need no comparison.
 ODDS = 4
+#: Word codes are characters below those that UTF-16 sets aside.
+CODES = 55000
 
 
 def words_of(line: Column) -> Column:
@@ -28,37 +31,23 @@ def words_of(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^a-z\p{L}\p{M}\p{N}]+"), "")
 
 
-def keys_of(words: Column) -> Column:
-    """The smallest hashes of the runs of three words.
+def runs_of(words: Column, least_words: int) -> Column:
+    """Runs of three words, as an array of structs.
 
-    A changed word can leave no run of a five-word line whole, so these also have the line without each word.
+    A changed word can leave no run of a five-word line whole, so these also have runs of two, as have lines of four
+    words, which may lack one of five. Of shorter lines, only equal ones are alike, and they have none.
     """
-    n = F.greatest(F.size(words) - 2, F.lit(0))
-    runs = F.arrays_zip(*(F.slice(words, i, n).alias(f"w{i}") for i in (1, 2, 3)))
-    hashes = F.transform(runs, lambda run: F.xxhash64(run))
-    without = [F.xxhash64(F.concat(F.slice(words, 1, i), F.slice(words, i + 2, 5))) for i in range(5)]
-    some = F.when(F.size(words) == 5, F.array(*without)).when(F.size(words) == 4, F.array(F.xxhash64(words)))
-    hashes = F.concat(hashes, F.coalesce(some, F.array().cast("array<bigint>")))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, KEYS)
-
-
-def odd_words(words: Column) -> Column:
-    """Bits of the word hashes that occur an odd number of times, as a struct of longs."""
-    hashes = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(64 * ODDS)).cast("int"))
-
-    def flip(i: int) -> Callable[[Column, Column], Column]:
-        def flipped(bits: Column, h: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63))
-            return F.when(F.shiftright(h, 6) == i, bits.bitwiseXOR(bit)).otherwise(bits)
-
-        return flipped
-
-    return F.struct(*(F.aggregate(hashes, F.lit(0).cast("long"), flip(i)).alias(f"o{i}") for i in range(ODDS)))
+    n = F.size(words)
+    runs = F.when(n >= max(5, least_words), n - 2).otherwise(0)
+    pairs = F.when(n.between(max(4, least_words), 5), n - 1).otherwise(0)
+    first, second = (F.concat(F.slice(words, i, runs), F.slice(words, i, pairs)) for i in (1, 2))
+    third = F.concat(F.slice(words, 3, runs), F.array_repeat(F.lit(""), pairs))
+    return F.arrays_zip(first.alias("a"), second.alias("b"), third.alias("c"))
 
 
 def spelled(words: Column) -> Column:
     """A string with one character per word, so that edits of characters are edits of words."""
-    code = F.transform(words, lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(55000))), 4, "0"))
+    code = F.transform(words, lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(CODES))), 4, "0"))
     return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
 
 
@@ -75,27 +64,41 @@ def remove_repeated_lines(
     all its lines becomes empty. Rows that repeat an id lose the same lines; rows with a null id are left as
     they are.
     """
-    text = F.col(f"`{text_col}`")
-    own = docs.select(F.col(id_col).alias("id"), text.alias("text")).where("id is not null")
-
-    def lines_of(texts: DataFrame) -> DataFrame:
-        return texts.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-
-    cut = lines_of(own).select("id", "place", words_of(F.col("line")).alias("words"))
-    named = cut.select(
-        "id",
-        "place",
-        F.when(F.size("words") >= max(1, least_words), F.xxhash64("words")).alias("node"),
-        F.size("words").alias("n"),
-        keys_of(F.col("words")).alias("keys"),
-        odd_words(F.col("words")).alias("odd"),
-    )
-    # a filter on words would cut every line again, so short lines are left out when the files are read
-    lines = stored(named, "lines").where("node is not null")
-    facts = F.first(F.struct("n", "odd", "keys")).alias("facts")
-    nodes = lines.groupBy("node").agg(F.min(F.struct("id", "place")).alias("first"), facts)
-    nodes = stored(nodes.select("node", "first", F.struct("facts.n", "facts.odd.*").alias("facts"), "facts.keys"), "distinct-lines")
-    keyed = nodes.select(F.explode("keys").alias("key"), "node")
+    own = docs.select(F.col(id_col).alias("id"), F.col(f"`{text_col}`").alias("text")).where("id is not null")
+
+    cut = own.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    cut = cut.select("id", "place", words_of(F.col("line")).alias("words"))
+    named = F.when(F.size("words") >= max(1, least_words), F.xxhash64("words")).alias("node")
+    # one row per line, and one per chosen run; a filter on words would cut every line again, so none stands here
+    rows = cut.select("id", "place", named, F.size("words").alias("n"), F.posexplode_outer(runs_of(F.col("words"), least_words)).alias("at", "run"))
+    key = F.xxhash64("run.a", "run.b", "run.c")
+    chosen = F.pmod(key, F.lit(1 << 20)) * (F.col("n") - 2) < KEYS << 20
+    rows = rows.select("id", "place", "node", F.coalesce("at", F.lit(0)).alias("at"), F.when(F.col("at") >= 0, F.when(chosen, key)).alias("key"))
+    rows = stored(rows.where("at = 0 or key is not null"), "lines").where("node is not null")
+    lines = rows.where("at = 0").select("id", "place", "node")
+    nodes = stored(lines.groupBy("node").agg(F.min(F.struct("id", "place")).alias("first")), "distinct-lines")
+    keyed = rows.where("key is not null").select("key", "node").distinct()
+    keyed = keyed.withColumn("lines", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("lines > 1")
+    keyed = stored(keyed, "shared-runs")
+
+    wanted = nodes.join(keyed.select("node").distinct(), "node").select("first.id", "first.place", "node")
+    known = join_stored(cut, stored(wanted, "near-lines"), ["id", "place"], "inner")
+    known = stored(known.select("node", spelled(F.col("words")).alias("spelled")), "spelled-lines")
+    codes = known.select("node", F.explode(F.split("spelled", "")).alias("word"))
+    bit = F.pmod(F.ascii("word"), F.lit(64 * ODDS))
+    odd = [F.bit_xor(F.expr(f"if(bit div 64 = {i}, shiftleft(1L, bit % 64), 0L)")).alias(f"o{i}") for i in range(ODDS)]
+    facts = codes.select("node", bit.alias("bit")).groupBy("node").agg(F.count(F.lit(1)).alias("n"), *odd)
+    facts = stored(facts.select("node", F.struct("n", *(f"o{i}" for i in range(ODDS))).alias("facts")), "line-facts")
+
+    # of two alike lines, each has the other's words but for a fifth: one of its rarest fifth, and one more, is shared
+    crowded = keyed.where(F.col("lines") > LARGE).select("key", "node").join(known, "node")
+    crowded = crowded.select("key", "node", F.explode(F.array_distinct(F.split("spelled", ""))).alias("word"), F.length("spelled").alias("n"))
+    crowded = stored(crowded, "crowded-runs")
+    common = crowded.groupBy("key", "word").agg(F.count(F.lit(1)).alias("common"))
+    rarest = Window.partitionBy("key", "node").orderBy("common", "word")
+    split = crowded.join(common, ["key", "word"]).withColumn("rank", F.row_number().over(rarest))
+    split = split.where("rank <= n div 4 + 1 and common > 1").select(F.xxhash64("key", "word").alias("key"), "node")
+    keyed = stored(keyed.where(F.col("lines") <= LARGE).select("key", "node").union(split), "line-keys")
 
     def near(a: str, b: str) -> str:
         apart = " + ".join(f"bit_count({a}.o{i} ^ {b}.o{i})" for i in range(ODDS))
@@ -103,26 +106,21 @@ def remove_repeated_lines(
         return f"least({a}.n, {b}.n) * 100 >= {longer} * {similar} and ({apart}) * 50 <= {longer} * {100 - similar}"
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = stored(nodes.join(ends, "node", "left_semi").select("node", "first.id", "first.place"), "near-lines")
-        found = join_stored(lines_of(own), wanted.select("id", "place"), ["id", "place"], "left_semi")
-        known = found.select(words_of(F.col("line")).alias("words"))
-        known = known.select(F.xxhash64("words").alias("node"), spelled(F.col("words")).alias("spelled"))
-        known = stored(known.dropDuplicates(["node"]), "spelled-lines")
         both = pairs.join(known.select(F.col("node").alias("a"), F.col("spelled").alias("x")), "a")
         both = both.join(known.select(F.col("node").alias("b"), F.col("spelled").alias("y")), "b")
-        longer = F.greatest(F.length("x"), F.length("y"))
-        return both.where(F.levenshtein("x", "y") * 100 <= longer * (100 - similar)).select("a", "b")
+        most = F.expr(f"cast(greatest(length(x), length(y)) * {100 - similar} div 100 as int)")
+        return both.withColumn("most", most).where("levenshtein(x, y, most) >= 0").select("a", "b")
 
-    groups = linked_groups(keyed, nodes.select("node", "facts"), near, confirm)
+    groups = linked_groups(keyed, facts, near, confirm)
     grouped = nodes.join(groups, "node", "left").select("node", "first", F.coalesce("component", "node").alias("group"))
     kept = grouped.join(grouped.groupBy("group").agg(F.min("first").alias("kept")), "group").select("node", "kept")
     dropped = lines.join(kept, "node").where("id <> kept.id or place <> kept.place")
-    dropped = stored(dropped.groupBy("id").agg(F.collect_set("place").alias("_dropped")).withColumnRenamed("id", "_id"), "dropped-lines")
+    dropped = stored(dropped.groupBy("id").agg(F.collect_set("place").alias("places")), "dropped-lines")
 
-    columns = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_lines", "n_removed", text_col.lower())]
-    whole = join_stored(docs.withColumn("_id", F.col(id_col)), dropped, "_id", "left")
-    places = F.coalesce("_dropped", F.array().cast("array<int>"))
+    columns = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in ("n_lines", "n_removed", text_col.lower())]
+    whole = join_stored(docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row")), dropped, "id", "left")
+    text = F.col(f"row.`{text_col}`")
+    places = F.coalesce("places", F.array().cast("array<int>"))
     parts = F.split(text, "\n")
     left = F.filter(parts, lambda line, i: ~F.array_contains(places, i))
     return whole.select(
