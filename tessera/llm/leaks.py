@@ -21,17 +21,18 @@ from tessera.llm import texts
 from tessera.llm.steps import read
 from tessera.session import ship_package
 
-LEAST_WORDS = 5
-WALKS, SAMPLES, PLACES = 3, 8, 2  # keys per window: WALKS * SAMPLES, each of PLACES places
+SAMPLES, PLACES = 8, 2  # keys per walk, each of so many places
+RECALL = 0.97  # of windows with as many edits as are allowed, so that some share a key
 ITEMS_PER_PASS = 50_000
+WINDOWS_AT_ONCE = 10_000
 
 
-def walk_keys(windows: np.ndarray) -> np.ndarray:
-    """Keys of windows of equal size, given as rows of word hashes; one column per sample."""
+def walk_keys(windows: np.ndarray, walks: int) -> np.ndarray:
+    """Keys of windows of equal size, given as rows of word hashes; one column per sample of each walk."""
     size, rows = windows.shape[1], np.arange(len(windows))
-    keys = np.zeros((len(windows), WALKS * SAMPLES), dtype=np.uint64)
+    keys = np.zeros((len(windows), walks * SAMPLES), dtype=np.uint64)
     windows = np.concatenate([windows, np.zeros((len(windows), 1), np.uint64)], axis=1)  # a walk ends on the zeros
-    for walk in range(WALKS):
+    for walk in range(walks):
         draw = np.random.default_rng([size, walk])
         sampled = draw.integers(0, 2 * size, (SAMPLES, PLACES))
         steps = draw.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
@@ -44,38 +45,66 @@ def walk_keys(windows: np.ndarray) -> np.ndarray:
     return texts.mix(keys + np.arange(1, keys.shape[1] + 1, dtype=np.uint64) + np.uint64(size << 20))
 
 
+def walks_needed(size: int, edits: int, recall: float = RECALL, trials: int = 150) -> int:
+    """How many walks find windows of ``size`` words with ``edits`` changes, tried on random windows.
+
+    Half of the trials replace words, the others take some out and put new ones in elsewhere. Walks of changed windows
+    drift apart, so long windows need more.
+    """
+    draw = np.random.default_rng([size, edits])
+    whole = draw.integers(1, 1 << 63, (trials, size), dtype=np.uint64)
+    changed = whole.copy()
+    for i, row in enumerate(changed):
+        new = draw.integers(1, 1 << 63, edits, dtype=np.uint64)
+        if i % 2:
+            row[draw.choice(size, edits, replace=False)] = new
+        else:
+            moved = edits // 2
+            rest = np.delete(row, draw.choice(size, moved, replace=False))
+            row[:] = np.insert(rest, draw.integers(0, len(rest) + 1, moved), new[:moved])
+    walks = 3
+    while True:
+        met = (walk_keys(whole, walks) == walk_keys(changed, walks)).any(axis=1).mean()
+        if met >= recall:
+            return walks
+        walks += max(1, walks // 3)
+
+
 class Items:
-    """Word pairs and keys of a bounded set of items, by item size."""
-
-    def __init__(self, items: list[tuple[int, str]], allowed: float):
-        by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
-        for item_id, text in items:
-            data = np.frombuffer(text.encode(), dtype=np.uint8)
-            words = texts.words(data, np.array([0, len(data)]))[0]
-            if len(words) >= LEAST_WORDS:
-                by_size.setdefault(len(words), []).append((item_id, words))
-        self.rows, self.keys, pairs, owners = [], {}, [], []
-        for size, own in by_size.items():
-            keys = walk_keys(np.stack([w for _, w in own]))
-            self.keys[size] = np.unique(keys)
-            for (item_id, words), k in zip(own, keys, strict=True):
-                self.rows.append((item_id, words.view(np.int64).tolist(), k.view(np.int64).tolist()))
-                pairs.append(texts.runs(words, 2))
-                owners.append(np.full(size - 1, size))
-        self.least = {n: n - 1 - 2 * int(n * allowed + 1e-9) for n in self.keys}
-        self.pairs, place = np.unique(np.concatenate(pairs), return_inverse=True) if pairs else (np.zeros(0, np.uint64), [])
-        self.of_size = {n: np.zeros(len(self.pairs), dtype=bool) for n in self.keys}
-        for p, n in zip(place, np.concatenate(owners) if owners else [], strict=True):
-            self.of_size[int(n)][p] = True
+    """Word pairs and keys of a bounded set of items, by item size; what tasks need to find windows."""
+
+    def __init__(self, by_size: dict[int, list[np.ndarray]], allowed: float):
+        edits = {n: int(n * allowed + 1e-9) for n in by_size}
+        self.walks = {n: walks_needed(n, edits[n]) for n in by_size}
+        self.keys = {n: np.unique(walk_keys(np.stack(own), self.walks[n])) for n, own in by_size.items()}
+        self.least = {n: n - 1 - 2 * edits[n] for n in by_size}
+        pairs = {n: np.unique(np.concatenate([texts.runs(words, 2) for words in own])) for n, own in by_size.items()}
+        self.pairs = np.unique(np.concatenate([*pairs.values()]))
+        self.sizes = np.zeros((-(-len(pairs) // 64), len(self.pairs)), np.uint64)  # a bit for each size that has the pair
+        for i, own in enumerate(pairs.values()):
+            self.sizes[i // 64, np.searchsorted(self.pairs, own)] |= np.uint64(1 << i % 64)
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self.pairs >> np.uint64(44)] = True
 
+    def in_size(self, i: int, place: np.ndarray) -> np.ndarray:
+        """Which of these pairs stand in an item of the i-th size."""
+        return (self.sizes[i // 64, place] >> np.uint64(i % 64)) & np.uint64(1) == 1
+
+
+def words_by_size(items: list[tuple[int, str]], least_words: int) -> dict[int, list[tuple[int, np.ndarray]]]:
+    by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for item_id, text in items:
+        data = np.frombuffer(text.encode(), dtype=np.uint8)
+        words = texts.words(data, np.array([0, len(data)]))[0]
+        if len(words) >= max(2, least_words):
+            by_size.setdefault(len(words), []).append((item_id, words))
+    return by_size
+
 
 def matching_windows(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
     """Windows that share a key with an item of their size: document, byte span, words and the shared keys."""
     most, fewest = max(items.keys), min(items.least.values())
     for batch in batches:
-        found: dict[int, list[tuple]] = {}
         for row, _, data, offsets in texts.slices(batch.column(1)):
             words, starts, ends, first = texts.words(data, offsets)
             pairs = texts.runs(words, 2)
@@ -92,30 +121,27 @@ def matching_windows(batches: Iterator[pa.RecordBatch], items: Items) -> Iterato
             np.add.at(near, hits[full] + 1, -1)
             candidates = np.flatnonzero(np.cumsum(near)[:-1])
             document = np.searchsorted(first, np.arange(len(words)), side="right") - 1
-            for size in items.keys:
-                own = hits[items.of_size[size][place]]
+            for i, size in enumerate(items.keys):
+                own = hits[items.in_size(i, place)]
                 at = candidates[candidates + size <= len(words)]
                 at = at[document[at] == document[at + size - 1]]
                 at = at[np.searchsorted(own, at + size - 1) - np.searchsorted(own, at) >= items.least[size]]
-                if len(at):
-                    d = document[at]
-                    spans = starts[at] - offsets[d], ends[at + size - 1] - offsets[d]
-                    found.setdefault(size, []).append((row + d, *spans, words[at[:, None] + np.arange(size)]))
-        for size, parts in found.items():
-            rows, firsts, lasts, windows = (np.concatenate(x) for x in zip(*parts, strict=True))
-            made, keys = walk_keys(windows), items.keys[size]
-            shared = keys[np.minimum(np.searchsorted(keys, made), len(keys) - 1)] == made
-            some = np.flatnonzero(shared.any(axis=1))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(rows[some])),
-                    pa.array(firsts[some], pa.int64()),
-                    pa.array(lasts[some], pa.int64()),
-                    texts.lists([windows[i].view(np.int64) for i in some], pa.int64()),
-                    texts.lists([made[i][shared[i]].view(np.int64) for i in some], pa.int64()),
-                ],
-                ["doc_id", "first_byte", "end_byte", "words", "keys"],
-            )
+                for part in np.split(at, range(WINDOWS_AT_ONCE, len(at), WINDOWS_AT_ONCE)) if len(at) else ():
+                    windows = words[part[:, None] + np.arange(size)]
+                    made, keys = walk_keys(windows, items.walks[size]), items.keys[size]
+                    shared = keys[np.minimum(np.searchsorted(keys, made), len(keys) - 1)] == made
+                    some = np.flatnonzero(shared.any(axis=1))
+                    d = document[part[some]]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column(0).take(pa.array(row + d)),
+                            pa.array(starts[part[some]] - offsets[d], pa.int64()),
+                            pa.array(ends[part[some] + size - 1] - offsets[d], pa.int64()),
+                            texts.lists([windows[i].view(np.int64) for i in some], pa.int64()),
+                            texts.lists([made[i][shared[i]].view(np.int64) for i in some], pa.int64()),
+                        ],
+                        ["doc_id", "first_byte", "end_byte", "words", "keys"],
+                    )
 
 
 def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -146,14 +172,17 @@ def find_items(
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
+    least_words: int = 5,
 ) -> DataFrame:
     """Which documents hold which items, whole or with a few words changed.
 
     A document holds an item if a window of as many words as the item has differs from it by an edit distance
     (in words) of at most ``1 - similarity`` of its words. Returns the closest window per document and item:
     ``doc_id``, ``item_id``, ``similarity``, ``first_byte`` and ``end_byte`` (its place in the UTF-8 text).
-    Words lie between ASCII white space, with A-Z lower-cased. Null texts and items of fewer than five words
-    match nothing. Items are searched in passes of a bounded number, each over all documents.
+    Words lie between ASCII white space, with A-Z lower-cased. Null texts and items of fewer than
+    ``least_words`` words (two at least) match nothing. Windows with as many changes as are allowed are found with a
+    chance of about ``RECALL``, whatever their size, and others more surely. Rows that repeat a document id count as one document. Items are
+    searched in passes of a bounded number, each over all documents.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -163,14 +192,20 @@ def find_items(
     edits = F.pandas_udf(word_edits, "long")
     found = spark.createDataFrame([], "doc_id long, item_id long, similarity double, first_byte long, end_byte long")
     for n in range(passes):
-        own = Items(items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == n).collect(), 1 - similarity)
-        if not own.rows:
+        own = words_by_size(items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == n).collect(), least_words)
+        if not own:
             continue
+        index = Items({size: [words for _, words in rows] for size, rows in own.items()}, 1 - similarity)
         windows = docs.mapInArrow(
-            lambda batches, own=own: matching_windows(batches, own),
+            lambda batches, index=index: matching_windows(batches, index),
             "doc_id long, first_byte long, end_byte long, words array<long>, keys array<long>",
         )
-        listed = spark.createDataFrame(own.rows, "item_id long, item_words array<long>, keys array<long>")
+        rows = [
+            (item_id, words.view(np.int64).tolist(), keys.view(np.int64).tolist())
+            for size, same in own.items()
+            for (item_id, words), keys in zip(same, walk_keys(np.stack([w for _, w in same]), index.walks[size]), strict=True)
+        ]
+        listed = spark.createDataFrame(rows, "item_id long, item_words array<long>, keys array<long>")
         pairs = (
             windows.withColumn("key", F.explode("keys"))
             .join(listed.withColumn("key", F.explode("keys")).drop("keys"), "key")

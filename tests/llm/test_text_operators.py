@@ -127,6 +127,23 @@ def test_leaks_are_found_whole_and_changed(spark):
     assert leaks.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_with_a_fifth_of_their_words_changed(spark):
+    """Items of every size are found nearly always, also the short ones that may not change at all."""
+    draw, items, rows = random.Random(6), [], []
+    for size in (2, 4, 5, 12, 40, 120, 300):
+        for i in range(40 if size > 4 else 5):
+            item = words(size * 1000 + i, size, "abcdefghijklmnop")
+            items.append((len(items), " ".join(item)))
+            for at in draw.sample(range(size), size // 5):
+                item[at] = "changed"
+            rows.append((len(rows), " ".join([*words(i, 20, "qrst"), *item, *words(i + 1, 20, "qrst")])))
+    docs, items = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {r.doc_id for r in leaks.find_items(docs, items, least_words=2).collect() if r.doc_id == r.item_id}
+    assert found >= set(range(10))
+    for first in range(10, len(rows), 40):
+        assert len(found & set(range(first, first + 40))) >= 36
+
+
 def test_vectors_link_as_by_brute_force(spark):
     draw = np.random.default_rng(3)
     base = draw.standard_normal((60, 64))
