@@ -67,23 +67,28 @@ def remove_repeated_lines(
     own = docs.select(F.col(id_col).alias("id"), F.col(f"`{text_col}`").alias("text")).where("id is not null")
 
     cut = own.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    cut = cut.select("id", "place", words_of(F.col("line")).alias("words"))
+    words = cut.select("id", "place", words_of(F.col("line")).alias("words"))
     named = F.when(F.size("words") >= max(1, least_words), F.xxhash64("words")).alias("node")
     # one row per line, and one per chosen run; a filter on words would cut every line again, so none stands here
-    rows = cut.select("id", "place", named, F.size("words").alias("n"), F.posexplode_outer(runs_of(F.col("words"), least_words)).alias("at", "run"))
+    rows = words.select("id", "place", named, F.size("words").alias("n"), F.posexplode_outer(runs_of(F.col("words"), least_words)).alias("at", "run"))
     key = F.xxhash64("run.a", "run.b", "run.c")
     chosen = F.pmod(key, F.lit(1 << 20)) * (F.col("n") - 2) < KEYS << 20
-    rows = rows.select("id", "place", "node", F.coalesce("at", F.lit(0)).alias("at"), F.when(F.col("at") >= 0, F.when(chosen, key)).alias("key"))
+    rows = rows.select("id", "place", "node", "n", F.coalesce("at", F.lit(0)).alias("at"), F.when(F.col("at") >= 0, F.when(chosen, key)).alias("key"))
     rows = stored(rows.where("at = 0 or key is not null"), "lines").where("node is not null")
     lines = rows.where("at = 0").select("id", "place", "node")
     nodes = stored(lines.groupBy("node").agg(F.min(F.struct("id", "place")).alias("first")), "distinct-lines")
-    keyed = rows.where("key is not null").select("key", "node").distinct()
-    keyed = keyed.withColumn("lines", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("lines > 1")
+    keyed = rows.where("key is not null").select("key", "node", "n").distinct()
+    # only lines with as many words, but for a fifth, can be alike
+    same, by_size = Window.partitionBy("key"), Window.partitionBy("key").orderBy("n")
+    keyed = keyed.withColumn("less", F.lag("n").over(by_size)).withColumn("more", F.lead("n").over(by_size))
+    keyed = keyed.withColumn("lines", F.count(F.lit(1)).over(same))
+    keyed = keyed.where(f"less * 100 >= n * {similar} or n * 100 >= more * {similar}").select("key", "node", "lines")
     keyed = stored(keyed, "shared-runs")
 
-    wanted = nodes.join(keyed.select("node").distinct(), "node").select("first.id", "first.place", "node")
-    known = join_stored(cut, stored(wanted, "near-lines"), ["id", "place"], "inner")
-    known = stored(known.select("node", spelled(F.col("words")).alias("spelled")), "spelled-lines")
+    wanted = nodes.join(keyed.select("node").distinct(), "node").select("first.id", "first.place")
+    known = join_stored(cut, stored(wanted, "near-lines"), ["id", "place"], "left_semi").select(words_of(F.col("line")).alias("words"))
+    known = known.select(F.xxhash64("words").alias("node"), spelled(F.col("words")).alias("spelled"))
+    known = stored(known.dropDuplicates(["node"]), "spelled-lines")  # repeated ids can give a line twice
     codes = known.select("node", F.explode(F.split("spelled", "")).alias("word"))
     bit = F.pmod(F.ascii("word"), F.lit(64 * ODDS))
     odd = [F.bit_xor(F.expr(f"if(bit div 64 = {i}, shiftleft(1L, bit % 64), 0L)")).alias(f"o{i}") for i in range(ODDS)]

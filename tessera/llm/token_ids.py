@@ -16,9 +16,9 @@ import pyarrow as pa
 
 from tessera.llm import texts
 
-TABLE_BITS = 21
+TABLE_BITS = 20
 KEPT_WORDS = 1 << (TABLE_BITS - 1)
-KEPT_IDS = 8_000_000
+KEPT_IDS = 4_000_000
 WORDS_AT_ONCE = 50
 
 
