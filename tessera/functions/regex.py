@@ -27,16 +27,20 @@ def full_match(text, pattern: str) -> Column:
     return _col(text).rlike(anchored(pattern))
 
 
-def matches(df: DataFrame, text, pattern: str, groups: dict[str, int]) -> DataFrame:
-    """Keep rows whose whole ``text`` matches; add one column per named group index."""
-    pat = anchored(pattern)
+def matches(df: DataFrame, text, pattern: str, groups: dict[str, int] | None = None) -> DataFrame:
+    """Keep rows whose whole ``text`` matches; add a column for each group, by default those that the pattern names."""
+    pat, groups = anchored(pattern), named_groups(pattern) if groups is None else groups
     return df.where(_col(text).rlike(pat)).withColumns(
         {name: F.regexp_extract(_col(text), pat, idx) for name, idx in groups.items()}
     )
 
 
-def find(df: DataFrame, text, pattern: str, groups: dict[str, int]) -> DataFrame:
-    """Keep rows where ``pattern`` occurs anywhere; add columns from the first (leftmost) occurrence."""
+def find(df: DataFrame, text, pattern: str, groups: dict[str, int] | None = None) -> DataFrame:
+    """Keep rows where ``pattern`` occurs anywhere; add columns from the first (leftmost) occurrence.
+
+    Without ``groups``, each group that the pattern names gives a column.
+    """
+    groups = named_groups(pattern) if groups is None else groups
     return df.where(_col(text).rlike(pattern)).withColumns(
         {name: F.regexp_extract(_col(text), pattern, idx) for name, idx in groups.items()}
     )
@@ -95,9 +99,9 @@ def _shifted(s: str, mark: str, by: int) -> str:
     return re.sub(r"\\.|\$\d", raised, s, flags=re.S)
 
 
-def _count_groups(pattern: str) -> int:
-    """Number of capturing groups in a Java pattern (skips escapes, classes and non-capturing groups)."""
-    n, i, in_class = 0, 0, False
+def _groups(pattern: str) -> list[str | None]:
+    """The capturing groups of a Java pattern in order, each with its name or None (skips escapes, classes and other groups)."""
+    groups, i, in_class = [], 0, False
     while i < len(pattern):
         c = pattern[i]
         if c == "\\":
@@ -108,11 +112,20 @@ def _count_groups(pattern: str) -> int:
         elif c == "[":
             in_class = True
         elif c == "(":
-            nxt = pattern[i + 1 : i + 3]
-            if not nxt.startswith("?") or nxt.startswith("?<") and pattern[i + 3 : i + 4] not in ("=", "!"):
-                n += 1
+            name = re.match(r"\(\?<([A-Za-z][A-Za-z0-9]*)>", pattern[i:])
+            if name or not pattern.startswith("?", i + 1):
+                groups.append(name and name[1])
         i += 1
-    return n
+    return groups
+
+
+def _count_groups(pattern: str) -> int:
+    return len(_groups(pattern))
+
+
+def named_groups(pattern: str) -> dict[str, int]:
+    """The number of each group that the pattern names, as ``(?<name>...)``."""
+    return {name: i for i, name in enumerate(_groups(pattern), 1) if name}
 
 
 def java_split(text, delimiter: str) -> Column:

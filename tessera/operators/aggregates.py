@@ -16,6 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import work_dir
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -238,3 +240,29 @@ def dense_index(df: DataFrame, order: list[str], buckets: int = 256) -> DataFram
     return numbered.join(F.broadcast(offsets), "_bucket").select(
         *df.columns, (F.col("_off") + F.col("_rn")).cast("bigint").alias("idx")
     )
+
+
+def text_quantiles(df: DataFrame, column: str, parts: int) -> list[str]:
+    """``parts + 1`` values that cut a text column into ranges of equally many rows, from the least to the greatest.
+
+    Exact for texts of any kind, which Spark's numeric sketches can't order: values are counted, sorted by range
+    partitions, and ranked by the sizes of the partitions before, so no task holds more than its own range, however often one
+    value occurs. Nulls don't count; an empty column gives an empty list.
+    """
+    spark = df.sparkSession
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.repartitionByRange("value").withColumn("part", F.spark_partition_id())
+    path = work_dir(spark, "value_counts")
+    counts.write.parquet(path)
+    counts = spark.read.schema(counts.schema).parquet(path)
+    before, total = [], 0
+    for part, n in sorted(counts.groupBy("part").agg(F.sum("n")).collect()):  # a row per partition
+        before.append((part, total))
+        total += n
+    if not total:
+        return []
+    offsets = F.broadcast(spark.createDataFrame(before, "part int, before long"))
+    end = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    ranked = counts.join(offsets, "part").select("value", end.alias("end"))
+    ranks = [min(total - 1, i * total // parts) for i in range(parts + 1)]
+    return list(ranked.agg(*(F.min(F.when(F.col("end") > r, F.col("value"))) for r in ranks)).first())

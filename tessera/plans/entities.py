@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
@@ -172,6 +172,38 @@ def entity_store_state(spark: SparkSession, source_dir: str, store: str | None =
 PROPERTY_FIELDS = "label STRING, rank BIGINT, score DOUBLE, active BOOLEAN"  # typed view of entity properties
 
 
+def with_next(changes: DataFrame, keys: list[str], order: str, value: str, out: str, width: int = 100_000) -> DataFrame:
+    """Add ``value`` of the next row of the same key, by a unique whole number ``order``; null at a key's end.
+
+    Rows are compared within stretches of ``width`` numbers, and the last one of a stretch takes the first value of the key's next
+    stretch, so a key with very many rows is not one task. Keys may be null.
+    """
+    changes = changes.withColumn("_stretch", F.floor(F.col(order) / width))
+    inside = Window.partitionBy(*keys, "_stretch").orderBy(order)
+    firsts = changes.groupBy(*keys, "_stretch").agg(F.min(F.struct(order, value))[value].alias("_first"))
+    later = firsts.withColumn("_later", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_stretch"))).alias("later")
+    same = [F.col(f"own.{k}").eqNullSafe(F.col(f"later.{k}")) for k in [*keys, "_stretch"]]
+    rows = changes.withColumn("_next", F.lead(value).over(inside)).alias("own").join(later, same)
+    return rows.select(*(f"own.{c}" for c in changes.columns if c != "_stretch"), F.coalesce("own._next", "later._later").alias(out))
+
+
+def entity_version_history(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Every version of every entity with the time it was valid, as a typed table.
+
+    An upsert starts a version, and the entity's next change ends it. Changes that can't be applied, such as those without a
+    complete key, go to ``<output>/rejected``.
+    """
+    log = read_mutations(spark, source_dir)
+    output = output or work_dir(spark, "entity_history")
+    es.rejected_mutations(log).write.mode("errorifexists").parquet(output + "/rejected")
+    valid = log.where(F.col("key_name").isNotNull() & F.lower("op").isin("upsert", "delete"))
+    versions = with_next(valid, ["namespace", "kind", "key_name"], "seq", "commit_ts", "valid_to").where(F.lower("op") == "upsert")
+    versions = versions.withColumn("p", F.from_json("properties", PROPERTY_FIELDS + ", tags ARRAY<STRING>"))
+    history = versions.select("namespace", "kind", "key_name", "seq", F.col("commit_ts").alias("valid_from"), "valid_to", "p.*")
+    history.write.mode("errorifexists").parquet(output + "/versions")
+    return spark.read.parquet(output + "/versions")
+
+
 def entity_kind_query(
     spark: SparkSession, source_dir: str, namespace: str = "prod", kind: str = "Player", min_rank: int = 500000
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.instants import millis_to_timestamp
@@ -40,8 +40,8 @@ def _piece(pieces: Column, i: int) -> Column:
     return F.btrim(F.get(pieces, i), F.lit(WHITE_SPACE))
 
 
-def with_play_fields(messages: DataFrame) -> DataFrame:
-    """Add parsed ``user, team, score, event_ms, event_ts`` and a ``valid`` flag to every message."""
+def with_play_fields(messages: DataFrame, *more: str) -> DataFrame:
+    """Every message with parsed ``user, team, score, event_ms, event_ts``, a ``valid`` flag and ``more`` of its columns."""
     pieces = F.split(F.col("payload"), ",", -1)
     score = _piece(pieces, 2).try_cast("int")
     event_ms = _piece(pieces, 3).try_cast("bigint")
@@ -55,6 +55,7 @@ def with_play_fields(messages: DataFrame) -> DataFrame:
         event_ms.alias("event_ms"),
         millis_to_timestamp(event_ms).alias("event_ts"),
         (score.isNotNull() & event_ms.isNotNull()).alias("valid"),
+        *more,
     )
 
 
@@ -312,6 +313,33 @@ def dropped_late_plays(spark: SparkSession, source_dir: str, lateness_us: int =
 # Per-key selections and statistics
 
 
+def user_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of the users who first played on one UTC day played again on each later day."""
+    day = F.to_date("event_ts")
+    days = plays(spark, source_dir).select("user", day.alias("day")).distinct()  # a row per user and day from here on
+    first = days.groupBy("user").agg(F.min("day").alias("cohort_day"))
+    active = days.join(first, "user").groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_number"))
+    active = active.agg(F.count(F.lit(1)).alias("users"))
+    sizes = first.groupBy("cohort_day").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return active.join(sizes, "cohort_day").select("*", (F.col("users") / F.col("cohort_users")).alias("share"))
+
+
+def hour_completeness(spark: SparkSession, source_dir: str, percents: tuple[int, ...] = (90, 99, 100)) -> DataFrame:
+    """Per hour of plays: how many had been published when it ended, and when given percentages had been.
+
+    Plays are counted per hour and publish time first, so that an hour's running sum has a row per publish time.
+    """
+    hour = F.timestamp_micros(F.unix_micros("event_ts") - F.pmod(F.unix_micros("event_ts"), F.lit(HOUR_US)))
+    counts = plays(spark, source_dir).groupBy(hour.alias("window_start"), "publish_ts").agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy("window_start")
+    summed = counts.withColumn("so_far", F.sum("n").over(whole.orderBy("publish_ts"))).withColumn("all", F.sum("n").over(whole))
+    on_time = F.when(F.unix_micros("publish_ts") <= F.unix_micros("window_start") + HOUR_US, F.col("n")).otherwise(0)
+    reached = [
+        F.min(F.when(F.col("so_far") * 100 >= F.col("all") * p, F.col("publish_ts"))).alias(f"complete_{p}") for p in percents
+    ]
+    return summed.groupBy("window_start").agg(F.sum("n").alias("plays"), F.sum(on_time).alias("on_time"), *reached)
+
+
 def latest_play_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most recent play of each user by event time."""
     out = agg.latest_per_key(plays(spark, source_dir), ["user"], "event_ts", "score")

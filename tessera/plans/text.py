@@ -201,6 +201,23 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.where(F.col("occurrences") >= 2)
 
 
+ARCHIVE_ADDRESS = r"store://(?<collection>[^/]+)/(?<shelf>[^/]+)/volume_(?<volume>[0-9]+)\.txt"
+
+
+def file_catalogue(spark: SparkSession, source_dir: str, pattern: str = ARCHIVE_ADDRESS, rejects: str | None = None) -> DataFrame:
+    """Sizes of the files of a text archive, with a column for each group that ``pattern`` names in their addresses.
+
+    Addresses that don't match as a whole are listed in the table ``rejects``.
+    """
+    files = read_lines(spark, source_dir).groupBy("uri").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("line") == "").alias("empty_lines"), F.sum(F.length("line")).alias("characters")
+    )
+    files = files.persist()
+    matched = F.coalesce(rx.full_match("uri", pattern), F.lit(False))
+    files.where(~matched).select("uri").write.mode("errorifexists").parquet(rejects or work_dir(spark, "file_rejects"))
+    return rx.matches(files, "uri", pattern).select(*rx.named_groups(pattern), "lines", "empty_lines", "characters")
+
+
 def hashtag_find(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first hashtag (without '#') of each line containing one."""
     lines = read_lines(spark, source_dir)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import aggregates as agg
 from tessera.operators import windows as win
 from tessera.session import table_path, work_dir
+from tessera.sources import collections
 from tessera.sources.tables import write_dynamic
 
 HOUR_US = 3_600_000_000
@@ -123,3 +124,74 @@ def nested_revision_records(spark: SparkSession, source_dir: str, output: str |
     good = rows.where(required)
     good.write.mode("errorifexists").parquet(output.rstrip("/") + "/data")
     return spark.read.schema(NESTED_REVISION_SCHEMA).parquet(output.rstrip("/") + "/data")
+
+
+def title_range_export(spark: SparkSession, source_dir: str, output: str | None = None, ranges: int = 10) -> DataFrame:
+    """Cut the edit history into alphabetical title ranges with about equally many edits, each a folder of its own.
+
+    Returns the ranges with their first and last titles and exact numbers of revisions; the last one includes its end.
+    """
+    revs = read_revisions(spark, source_dir)
+    bounds = agg.text_quantiles(revs, "page_title", ranges)
+    if not bounds:
+        return spark.createDataFrame([], "range_no int, from_title string, to_title string, revisions long")
+    number = F.lit(0)
+    for i in range(1, ranges):
+        number = F.when(F.col("page_title") >= bounds[i], i).otherwise(number)
+    output = output or work_dir(spark, "title_ranges")
+    placed = revs.withColumn("range_no", number.cast("int")).repartitionByRange("range_no", "page_title", "rev_id")
+    placed.write.mode("errorifexists").partitionBy("range_no").parquet(output)
+    counts = spark.read.parquet(output).groupBy("range_no").agg(F.count(F.lit(1)).alias("revisions"))
+    listed = spark.createDataFrame(
+        [(i, bounds[i], bounds[i + 1]) for i in range(ranges)], "range_no int, from_title string, to_title string"
+    )
+    return listed.join(counts, "range_no", "left").select(
+        "range_no", "from_title", "to_title", F.coalesce("revisions", F.lit(0)).alias("revisions")
+    )
+
+
+def page_documents(spark: SparkSession, source_dir: str, collection: str | None = None, contributors: int = 5) -> DataFrame:
+    """One nested document per page, with its latest revision and most active contributors, stored under its title.
+
+    Edits are counted per page and contributor first, so a page with very many edits costs a row per contributor.
+    """
+    revs = read_revisions(spark, source_dir)
+    latest = F.max(F.struct("ts_seconds", "rev_id", "num_characters"))
+    per_user = revs.groupBy("page_title", "contributor_username").agg(F.count(F.lit(1)).alias("edits"), latest.alias("latest"))
+    anonymous = F.sum(F.when(F.col("contributor_username").isNull(), F.col("edits")).otherwise(0))
+    pages = per_user.groupBy("page_title").agg(
+        F.sum("edits").alias("edits"), anonymous.alias("anonymous_edits"), F.max("latest").alias("latest")
+    )
+    place = F.row_number().over(Window.partitionBy("page_title").orderBy(F.desc("edits"), "contributor_username"))
+    top = per_user.where("contributor_username is not null").withColumn("place", place).where(F.col("place") <= contributors)
+    entry = F.struct("place", F.col("contributor_username").alias("username"), "edits")
+    top = top.groupBy("page_title").agg(F.array_sort(F.collect_list(entry)).alias("top"))
+    documents = pages.join(top, "page_title", "left").select(
+        "page_title",
+        "edits",
+        "anonymous_edits",
+        F.struct("latest.rev_id", F.timestamp_seconds("latest.ts_seconds").alias("ts"), "latest.num_characters").alias("latest"),
+        F.coalesce(F.transform("top", lambda t: F.struct(t["username"].alias("username"), t["edits"].alias("edits"))), F.array()).alias(
+            "top_contributors"
+        ),
+    )
+    collection = collection or work_dir(spark, "page_documents")
+    collections.write_documents(documents, collection, "page_title")
+    return collections.read_documents(spark, collection)
+
+
+def related_pages(spark: SparkSession, source_dir: str, places: int = 5) -> DataFrame:
+    """For each page, the other pages that share the most contributors with it.
+
+    A contributor of very many pages makes a pair of each two of them, so these pages are dealt over several tasks
+    by a hash of the other page, and each task counts its pairs before they are shuffled.
+    """
+    edits = read_revisions(spark, source_dir).where("contributor_username is not null")
+    edits = edits.select(F.col("contributor_username").alias("user"), "page_title").distinct()
+    salts = 16
+    left = edits.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    right = edits.select("user", F.col("page_title").alias("related_title"), F.pmod(F.xxhash64("page_title"), F.lit(salts)).cast("int").alias("salt"))
+    shared = left.join(right, ["user", "salt"]).where("page_title <> related_title").groupBy("page_title", "related_title")
+    order = Window.partitionBy("page_title").orderBy(F.desc("shared"), "related_title")
+    ranked = shared.agg(F.count(F.lit(1)).alias("shared")).withColumn("place", F.row_number().over(order))
+    return ranked.where(F.col("place") <= places).select("page_title", "place", "related_title", "shared")

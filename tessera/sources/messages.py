@@ -48,10 +48,31 @@ def dedupe_messages(messages: DataFrame, id_col: str = "msg_id") -> DataFrame:
     return messages.dropDuplicates([id_col])
 
 
-def dedupe_stream(messages: DataFrame, id_col: str = "msg_id") -> DataFrame:
-    """Drop redelivered messages on a stream, however late they or the first deliveries come.
+def first_deliveries(batch: DataFrame, ids: str, batch_id: int, id_col: str = "msg_id", ts_col: str = "publish_ts") -> DataFrame:
+    """Messages of a micro-batch whose id no earlier batch has brought, one each.
 
-    Every id stays in the state store. A watermark would bound it, but Spark then also drops messages that
-    arrive behind the watermark for the first time.
+    A redelivered message keeps its publish time, so ids are kept in files by publish hour under ``ids``, and a batch
+    is compared with those of its own hours only, whatever order messages arrive in. No stream state grows;
+    folders of hours that are no longer redelivered can be archived at any time. A replayed batch replaces its files.
     """
-    return messages.dropDuplicates([id_col])
+    spark, hour = batch.sparkSession, F.date_format(ts_col, "yyyyMMddHH").alias("hour")
+    fresh = batch.dropDuplicates([id_col])
+    if batch_id:
+        hours = [r["hour"] for r in batch.select(hour).distinct().collect()]
+        known = spark.read.schema(f"{id_col} {dict(batch.dtypes)[id_col]}, batch long, hour string").parquet(ids)
+        known = known.where((F.col("batch") < batch_id) & F.col("hour").isin(hours)).select(id_col)
+        fresh = fresh.join(known, id_col, "left_anti")
+    fresh.select(id_col, hour).repartition("hour").write.mode("overwrite").partitionBy("hour").parquet(f"{ids}/batch={batch_id}")
+    return fresh
+
+
+def with_attributes(messages: DataFrame, new: dict[str, Column]) -> Column:
+    """The messages' attributes with some set anew, as a list of key and value with each key once, ascending.
+
+    Of a repeated key the first entry counts; entries without a key are dropped.
+    """
+    own = F.coalesce("attributes", F.array().cast(messages.schema["attributes"].dataType))
+    own = F.filter(own, lambda a: a["key"].isNotNull() & ~a["key"].isin(*new))
+    first = F.filter(own, lambda a, i: F.array_position(F.transform(own, lambda b: b["key"]), a["key"]) == i + 1)
+    added = [F.struct(F.lit(k).alias("key"), v.cast("string").alias("value")) for k, v in new.items()]
+    return F.array_sort(F.concat(first, F.array(*added)))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.game import bad_payloads, parse_plays
+from tessera.plans.game import bad_payloads, parse_plays, with_play_fields
 from tessera.session import work_dir
 from tessera.sources import messages as msg
 from tessera.streaming import runtime as rt
@@ -19,12 +19,41 @@ def dedupe_by_id(
     trigger: dict = rt.REPLAY,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the log and drop redelivered messages."""
+    """Stream the log and drop redelivered messages, however late they or the first deliveries come."""
     log = rt.read_table_stream(spark, source_dir, "game_messages", max_files_per_trigger)
-    out = msg.dedupe_stream(log).select("msg_id", "publish_ts", "payload")
     output = output or work_dir(spark, "deduped_messages")
-    rt.run(out.writeStream.format("parquet").outputMode("append"), trigger, output + "/_checkpoint", output + "/data")
-    return spark.read.parquet(output + "/data")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = msg.first_deliveries(batch, output + "/ids", batch_id)
+        rt.append_batch(fresh.select("msg_id", "publish_ts", "payload"), output + "/data", batch_id)
+
+    rt.run(log.writeStream.foreachBatch(write_batch), trigger, output + "/_checkpoint")
+    return spark.read.parquet(output + "/data").select("msg_id", "publish_ts", "payload")
+
+
+def republish_plays(
+    spark: SparkSession,
+    source_dir: str,
+    output: str | None = None,
+    trigger: dict = rt.REPLAY,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream valid plays, once each, into a second message log whose attributes carry event time and id.
+
+    Later jobs take both from the attributes ``timestamp_ms`` and ``msg_id`` without parsing the payload. The log is a
+    folder of batches; a batch that is replayed after a failure replaces its own messages.
+    """
+    log = rt.read_table_stream(spark, source_dir, "game_messages", max_files_per_trigger)
+    output = output or work_dir(spark, "republished_plays")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = msg.first_deliveries(batch, output + "/ids", batch_id)
+        plays = with_play_fields(fresh, "attributes").where("valid")
+        attributes = msg.with_attributes(plays, {"timestamp_ms": F.col("event_ms"), "msg_id": F.col("msg_id")})
+        rt.append_batch(plays.select("payload", attributes.alias("attributes")), output + "/messages", batch_id)
+
+    rt.run(log.writeStream.foreachBatch(write_batch), trigger, output + "/_checkpoint")
+    return spark.read.parquet(output + "/messages").select("payload", "attributes")
 
 
 def dedupe_by_id_batch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,12 +124,11 @@ def stream_plays_to_table(
     its own batch folder (replaced when the batch is replayed), so a restart inserts nothing twice.
     """
     log = rt.read_table_stream(spark, source_dir, "game_messages", max_files_per_trigger)
-    unique = msg.dedupe_stream(log)
     output = output or work_dir(spark, "plays_table")
     table, rejects = output + "/plays", output + "/rejects"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = msg.first_deliveries(batch, output + "/ids", batch_id).persist()
         try:
             plays = parse_plays(batch).select("msg_id", "user", "team", "score", "event_ts")
             rt.append_batch(plays, table, batch_id)
@@ -108,5 +136,5 @@ def stream_plays_to_table(
         finally:
             batch.unpersist()
 
-    rt.run(unique.writeStream.foreachBatch(write_batch), trigger, output + "/_checkpoint")
+    rt.run(log.writeStream.foreachBatch(write_batch), trigger, output + "/_checkpoint")
     return spark.read.parquet(table).select("msg_id", "user", "team", "score", "event_ts")

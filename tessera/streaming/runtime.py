@@ -87,12 +87,14 @@ def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.drop("batch").write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
 
 
-def read_latest(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+def read_latest(spark: SparkSession, table: str, keys: list[str], up_to: int | None = None) -> DataFrame:
     """Merge-on-read view of a table written with :func:`append_batch` from update-mode output:
-    for each key, the row of the latest micro-batch."""
+    for each key, the row of the latest micro-batch (not after ``up_to``, if given)."""
     from pyspark.sql import functions as F
 
     rows = spark.read.parquet(table)
+    if up_to is not None:
+        rows = rows.where(F.col("batch") <= up_to)
     values = [c for c in rows.columns if c not in keys and c != "batch"]
     latest = rows.groupBy(*keys).agg(F.max(F.struct(F.col("batch"), *[F.col(v) for v in values])).alias("_m"))
     return latest.select(*keys, *[F.col(f"_m.{v}").alias(v) for v in values])

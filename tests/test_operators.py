@@ -1,6 +1,7 @@
 """Operators on small rows built by the tests (window assignment, sessions, joins, routing, regex...)."""
 
 import datetime as dt
+import math
 
 import pandas as pd
 import pytest
@@ -160,12 +161,12 @@ def test_top_completions_per_prefix(spark):
     assert top["f"] == [("fern", 2), ("fjord", 1)]
 
 
-def test_tf_idf_fixture(spark):
-    docs = spark.createDataFrame([("1", "abc def ghi"), ("2", "abc def"), ("3", "abc")], "uri string, line string")
-    got = {(r.uri, r.word): round(r.tf_idf, 6) for r in text.tf_idf_of(docs).collect()}
-    assert got[("1", "abc")] == 0 and got[("2", "abc")] == 0 and got[("3", "abc")] == 0
-    assert got[("1", "ghi")] == 0.366204
-    assert got[("1", "def")] == 0.135155 and got[("2", "def")] == 0.202733
+def test_tf_idf_of_four_small_documents(spark):
+    rows = [("p", "oak elm ash elm"), ("q", "oak ash"), ("r", "oak fir"), ("s", "oak")]
+    got = {(r.uri, r.word): r.tf_idf for r in text.tf_idf_of(spark.createDataFrame(rows, "uri string, line string")).collect()}
+    assert all(got[(uri, "oak")] == 0 for uri, _ in rows)
+    assert got[("p", "elm")] == pytest.approx(2 / 4 * math.log(4)) and got[("r", "fir")] == pytest.approx(1 / 2 * math.log(4))
+    assert got[("p", "ash")] == pytest.approx(1 / 4 * math.log(2)) and got[("q", "ash")] == pytest.approx(1 / 2 * math.log(2))
 
 
 def test_user_totals_skip_bad_payloads(spark):

@@ -6,6 +6,7 @@ import shutil
 import time
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tessera.plans import game_sql, text_sql
@@ -58,7 +59,7 @@ def run_with_restart(job, spark, source, out, **kw):
     try:
         try:
             job(spark, source, output=out, max_files_per_trigger=1, **kw)
-        except Exception:
+        except AnalysisException:
             pass  # the first run may end before its sink has files to read back
     finally:
         rt.run = original
