@@ -20,15 +20,20 @@ from tessera.llm.steps import read
 from tessera.session import ship_package
 
 #: Elements whose content is no text of the page.
-SILENT = "script|style|template|noscript|textarea|select|svg|iframe|object|canvas|audio|video|math"
+SILENT = "script|style|template|noscript|textarea|select|button|svg|iframe|object|canvas|audio|video|math"
 #: Elements that don't end a block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that enclose surroundings, and words that say so in an element's class, id or role.
 ASIDE_TAGS = set("nav header footer aside form dialog menu head".split())
 ASIDE_WORDS = set(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary contentinfo"
-    " cookie cookies disclaimer footer masthead menu modal nav navbar navigation newsletter notice notification popup promo related"
-    " replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs complementary contentinfo cookie cookies footer"
+    " masthead menu modal nav navbar navigation newsletter popup promo sidebar sponsor sponsored toolbar widget".split()
+)
+#: Words that say so alone or beside words for parts of a page, but not in names such as "share-price" or "social-history".
+MAYBE_WORDS = set("alert comment comments disclaimer notice notification related replies search share sharing social subscribe".split())
+PART_WORDS = set(
+    "area articles bar block body bottom box button buttons card container content feed form group header icons inner item items left"
+    " link links list main media message news outer page panel posts right row section site stories text thread title top wrap wrapper".split()
 )
 INSIDE_TAGS = {"article", "main"}
 VOID = set("area base col embed hr img input link meta param source track wbr br".split())
@@ -52,6 +57,9 @@ LABELLED_BLOCKS = [
     (5, 0.0, 48, 0.0, 57, 0.0, 0, 0, 1), (28, 0.0, 5, 0.0, 2, 1.0, 0, 0, 1), (33, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
     (2, 1.0, 2, 1.0, 3, 1.0, 0, 0, 0), (4, 1.0, 0, 0.0, 2, 1.0, 0, 0, 0), (16, 0.9, 3, 1.0, 5, 1.0, 0, 0, 0),
     (3, 1.0, 40, 0.0, 2, 1.0, 0, 0, 0), (4, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0), (3, 0.0, 4, 1.0, 0, 0.0, 0, 0, 0),
+    (2, 1.0, 2, 1.0, 3, 1.0, 1, 0, 1), (4, 1.0, 0, 0.0, 2, 1.0, 1, 0, 1), (16, 0.9, 3, 1.0, 5, 1.0, 1, 0, 1),
+    (4, 0.0, 2, 1.0, 3, 1.0, 1, 0, 1), (3, 0.0, 4, 1.0, 0, 0.0, 1, 0, 1), (5, 0.6, 61, 0.0, 70, 0.0, 1, 0, 1),
+    (6, 0.0, 1, 1.0, 2, 1.0, 1, 0, 1), (30, 0.8, 2, 1.0, 60, 0.0, 1, 0, 1),
     (30, 0.8, 2, 1.0, 60, 0.0, 0, 0, 0), (5, 0.6, 61, 0.0, 70, 0.0, 0, 0, 0), (6, 0.0, 1, 1.0, 2, 1.0, 0, 0, 0),
 ]
 
@@ -134,8 +142,15 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
 
 
 def _hinted(attributes: str) -> bool:
-    named = " ".join(v for _, v in _NAMED.findall(attributes)) if "=" in attributes else ""
-    return bool(named) and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", named.lower()))
+    """Whether a class, id or role names surroundings."""
+    if "=" not in attributes:
+        return False
+    for _, value in _NAMED.findall(attributes):
+        for name in value.lower().strip("\"'").split():
+            words = set(re.split(r"[^a-z]+", name)) - {""}
+            if words & ASIDE_WORDS or (words & MAYBE_WORDS and words <= MAYBE_WORDS | PART_WORDS):
+                return True
+    return False
 
 
 def main_text(pages: pd.Series, tree: tuple | float) -> pd.Series:
@@ -143,9 +158,11 @@ def main_text(pages: pd.Series, tree: tuple | float) -> pd.Series:
     found = [text_blocks(html) if html else [] for html in pages]
     rows = []
     for blocks in found:
-        edge = (0, 0.0)
-        sizes = [edge, *((b[1], b[2]) for b in blocks), edge]
-        rows += [(*sizes[i], *sizes[i - 1], *sizes[i + 1], *blocks[i - 1][3:]) for i in range(1, len(blocks) + 1)]
+        edge = ("", 0, 0.0, None, None)
+        for before, own, after in zip([edge, *blocks], blocks, [*blocks[1:], edge], strict=False):
+            # a menu before an article is no neighbour of its heading
+            near = [b[1:3] if b[3:] == own[3:] else edge[1:3] for b in (before, after)]
+            rows.append((*own[1:3], *near[0], *near[1], *own[3:]))
     kept = iter((judge(tree, np.array(rows, dtype=float)) >= 0.5).tolist() if rows else [])
     return pd.Series(["\n".join([b[0] for b in blocks if next(kept)]) for blocks in found], dtype=object)
 
@@ -154,7 +171,8 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", labelled: list[t
     """Add ``text`` to ``pages``, which replaces a column of that name.
 
     White space inside a block becomes one space, character references are decoded, and the kept blocks are
-    joined by line feeds in page order. A null or empty page, and one without main text, has an empty text.
+    joined by line feeds in page order. A null or empty page, and one without main text, has an empty text. Rows that
+    repeat a page are judged alike, and long pages are read as a whole.
     ``labelled`` are the blocks that the decision tree learns from.
     """
     ship_package(pages.sparkSession)

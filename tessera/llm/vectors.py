@@ -24,8 +24,13 @@ BLOCK = 1024  # members of a bucket that are compared at once; larger buckets ar
 
 
 def learn_codes(sample: np.ndarray, rotations: int = ROTATIONS, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """The mean of unit vectors and projections whose signs are their code bits (at most 64 per rotation)."""
+    """The mean of unit vectors and projections whose signs are their code bits (at most 64 per rotation).
+
+    One vector alone teaches nothing, so its projections are the axes themselves.
+    """
     mean = sample.mean(axis=0)
+    if len(sample) < 2:
+        return mean, np.eye(len(mean))
     _, axes = np.linalg.eigh(np.cov(sample - mean, rowvar=False).reshape(sample.shape[1], -1))
     axes = axes[:, ::-1][:, :64]
     reduced, found = (sample - mean) @ axes, []

@@ -166,6 +166,30 @@ def test_pages_without_their_surroundings(spark):
     assert {r.page_id: r.text for r in pages.extract_main_text(table).collect()} == {1: "A & B\nOne bold word.\nTi.", 2: "", 3: ""}
 
 
+def test_article_text_stays_beside_links_and_odd_names(spark):
+    menu = "<nav><a href=/>Home</a></nav>"
+    cases = {
+        f"{menu}<article><h1>Storm hits coast</h1><p>Roofs came off.</p></article>": "Storm hits coast\nRoofs came off.",
+        "<article><p><a href=/x>See the map</a></p><p>It was cold.</p></article>": "See the map\nIt was cold.",
+        "<article><section id='social-history'><p>People met in halls.</p></section><p class='share-price'>Up 5 %.</p></article>": "People met in halls.\nUp 5 %.",
+        "<article><p>Some text here.</p><button>Click me</button><div class='share-buttons'>Tell friends</div></article>": "Some text here.",
+        "<article><p>Words.</p><div class='related-posts'>More to read</div><div class='site-nav'>All pages</div></article>": "Words.",
+        "<p>" + "long " * 200_000 + "</p>": ("long " * 200_000).strip(),
+    }
+    table = spark.createDataFrame([(i, html, "clash") for i, html in enumerate(cases)], "page_id long, html string, text string")
+    got = {r.page_id: r.text for r in pages.extract_main_text(table).collect()}
+    assert got == dict(enumerate(cases.values()))
+    assert pages.extract_main_text(table.limit(0)).count() == 0
+
+
+def test_one_vector_alone_and_none(spark):
+    table = spark.createDataFrame([(5, [0.5, 1.0]), (6, [0.5, 1.0])], "vec_id long, embedding array<double>")
+    one = vectors.near_duplicate_vectors(table.where("vec_id = 5")).collect()
+    assert [(r.vec_id, r.n_links, r.component_id, r.kept) for r in one] == [(5, 0, 5, True)]
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in vectors.near_duplicate_vectors(table).collect()) == [(5, 1, 5), (6, 1, 5)]
+    assert vectors.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
 def test_url_rules(spark):
     cases = {
         "http://a.Example.ORG/es/x": "block", "http://example.org/en/12?q": "block", "https://example.org/en/2": "allow",
