@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tessera.llm.steps import join_stored, linked_groups, read, stored
 
-#: Keys per line, on average. An edit touches at most three runs of three words, so lines of six words or more with
-#: a fifth of them changed still share a run, and half of all their runs on average. Lines of up to KEYS + 2 words have
-#: all their runs as keys, so none is missed; longer ones choose runs by hash alone, and so choose the same ones.
-KEYS = 12
+#: Keys per line, at most on average. An edit touches at most three runs of three words, so lines of six words or more
+#: with a fifth of them changed still share a run, and half of all their runs on average. Lines of up to KEYS + 2 words
+#: have all their runs as keys, so none is missed; longer ones choose runs by hash alone, and so choose the same ones.
+KEYS = 15
+#: Letters of a run up to which longer lines choose it only a fifth as often: runs of short words stand in many lines.
+SHORT_RUN = 11
 #: Lines per key from which on the key counts only together with a second word.
 LARGE = 300
 #: Longs that note which words a line has an odd number of times, by hash. An edit changes two of their bits at most,
@@ -72,7 +74,8 @@ def remove_repeated_lines(
     # one row per line, and one per chosen run; a filter on words would cut every line again, so none stands here
     rows = words.select("id", "place", named, F.size("words").alias("n"), F.posexplode_outer(runs_of(F.col("words"), least_words)).alias("at", "run"))
     key = F.xxhash64("run.a", "run.b", "run.c")
-    chosen = F.pmod(key, F.lit(1 << 20)) * (F.col("n") - 2) < KEYS << 20
+    short = (F.col("n") > KEYS + 2) & (F.length("run.a") + F.length("run.b") + F.length("run.c") <= SHORT_RUN)
+    chosen = F.pmod(key, F.lit(1 << 20)) * (F.col("n") - 2) * F.when(short, 5).otherwise(1) < KEYS << 20
     rows = rows.select("id", "place", "node", "n", F.coalesce("at", F.lit(0)).alias("at"), F.when(F.col("at") >= 0, F.when(chosen, key)).alias("key"))
     rows = stored(rows.where("at = 0 or key is not null"), "lines").where("node is not null")
     lines = rows.where("at = 0").select("id", "place", "node")
