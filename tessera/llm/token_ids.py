@@ -141,6 +141,9 @@ class TextTokenizer:
             self.table.clear()
         places = self.table.places(hashes)
         missing = np.flatnonzero(places < 0)
+        if self.table.words + len(missing) > len(self.table.hashes) * 3 // 4:  # so that the table never fills up
+            self.table.clear()
+            missing = np.arange(len(hashes))
         if len(missing):
             new, at = np.unique(hashes[missing], return_index=True)
             at = missing[at]
@@ -159,13 +162,13 @@ class TextTokenizer:
         """
         for row, end, data, offsets in texts.slices(column):
             cuts = [0]
-            while len(data) - cuts[-1] > 2 * texts.SLICE_BYTES and end - row == 1:
-                spaces = np.flatnonzero(texts.IS_SPACE[data[cuts[-1] + texts.SLICE_BYTES :][: texts.SLICE_BYTES]])
-                at = cuts[-1] + texts.SLICE_BYTES + (int(spaces[0]) if len(spaces) else texts.SLICE_BYTES)
-                if len(spaces):
-                    cuts.append(at)
-                else:  # a word of over a megabyte: the rest is one piece
+            space = texts.IS_SPACE[data] if len(data) > 2 * texts.SLICE_BYTES else data[:0]
+            while len(space) - cuts[-1] > 2 * texts.SLICE_BYTES:
+                start = cuts[-1] + texts.SLICE_BYTES
+                at = start + int(space[start:].argmax())
+                if not space[at]:  # the rest is one word
                     break
+                cuts.append(at)
             if len(cuts) > 1:
                 parts = [self._slice(data[a:b], np.array([0, b - a])) for a, b in zip(cuts, [*cuts[1:], len(data)], strict=True)]
                 ids = np.concatenate([p[0] for p in parts])
