@@ -19,13 +19,15 @@ from tessera.llm.steps import join_stored, linked_groups, read, stored
 KEYS = 15
 #: Letters of a run up to which longer lines choose it only a fifth as often: runs of short words stand in many lines.
 SHORT_RUN = 11
+#: Bits of a word's or run's code that count its letters.
+LETTERS = 63
 #: Lines per key from which on the key counts only together with a second word.
 LARGE = 300
 #: Longs that note which words a line has an odd number of times, by hash. An edit changes two of their bits at most,
 #: so lines that differ in more bits than that need no comparison.
 ODDS = 4
-#: Word codes are characters below those that UTF-16 sets aside.
-CODES = 55000
+#: Words are spelled as characters of four hexadecimal digits, below those that UTF-16 sets aside.
+CODES = 50000
 
 
 def words_of(line: Column) -> Column:
@@ -33,23 +35,36 @@ def words_of(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^a-z\p{L}\p{M}\p{N}]+"), "")
 
 
-def runs_of(words: Column, least_words: int) -> Column:
-    """Runs of three words, as an array of structs.
+def keys_of(codes: Column, n: Column, least_words: int) -> Column:
+    """Keys of the chosen runs of three words, from :func:`word_codes`; lines choose before they are cut into rows.
 
     A changed word can leave no run of a five-word line whole, so these also have runs of two, as have lines of four
     words, which may lack one of five. Of shorter lines, only equal ones are alike, and they have none.
     """
-    n = F.size(words)
-    runs = F.when(n >= max(5, least_words), n - 2).otherwise(0)
-    pairs = F.when(n.between(max(4, least_words), 5), n - 1).otherwise(0)
-    first, second = (F.concat(F.slice(words, i, runs), F.slice(words, i, pairs)) for i in (1, 2))
-    third = F.concat(F.slice(words, 3, runs), F.array_repeat(F.lit(""), pairs))
-    return F.arrays_zip(first.alias("a"), second.alias("b"), third.alias("c"))
+
+    def joined(a: Column, b: Column) -> Column:  # null if either is: the last words start no run
+        letters = a.bitwiseAND(F.lit(LETTERS)) + b.bitwiseAND(F.lit(LETTERS))
+        return F.shiftleft(a, 1).bitwiseXOR(b).bitwiseAND(F.lit(~LETTERS)).bitwiseOR(letters)
+
+    def chosen(run: Column) -> Column:
+        share = F.when((n > KEYS + 2) & (run.bitwiseAND(F.lit(LETTERS)) <= SHORT_RUN), 5).otherwise(1)
+        return F.pmod(F.xxhash64(run), F.lit(1 << 20)) * (n - 2) * share < KEYS << 20
+
+    pairs = F.zip_with(codes, F.slice(codes, 2, F.greatest(n - 1, F.lit(0))), joined)
+    runs = F.filter(F.zip_with(pairs, F.slice(codes, 3, F.greatest(n - 2, F.lit(0))), joined), chosen)
+    few = F.filter(pairs, lambda pair: pair.isNotNull())
+    none = F.array().cast("array<bigint>")
+    return F.concat(F.when(n >= max(5, least_words), runs).otherwise(none), F.when(n.between(max(4, least_words), 5), few).otherwise(none))
+
+
+def word_codes(words: Column) -> Column:
+    """A hash of each word, whose lowest bits hold its number of letters up to 15."""
+    return F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(F.lit(~LETTERS)).bitwiseOR(F.least(F.length(w), F.lit(15)).cast("long")))
 
 
 def spelled(words: Column) -> Column:
     """A string with one character per word, so that edits of characters are edits of words."""
-    code = F.transform(words, lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(CODES))), 4, "0"))
+    code = F.transform(words, lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(CODES)) + 4096))
     return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
 
 
@@ -71,13 +86,11 @@ def remove_repeated_lines(
     cut = own.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     words = cut.select("id", "place", words_of(F.col("line")).alias("words"))
     named = F.when(F.size("words") >= max(1, least_words), F.xxhash64("words")).alias("node")
-    # one row per line, and one per chosen run; a filter on words would cut every line again, so none stands here
-    rows = words.select("id", "place", named, F.size("words").alias("n"), F.posexplode_outer(runs_of(F.col("words"), least_words)).alias("at", "run"))
-    key = F.xxhash64("run.a", "run.b", "run.c")
-    short = (F.col("n") > KEYS + 2) & (F.length("run.a") + F.length("run.b") + F.length("run.c") <= SHORT_RUN)
-    chosen = F.pmod(key, F.lit(1 << 20)) * (F.col("n") - 2) * F.when(short, 5).otherwise(1) < KEYS << 20
-    rows = rows.select("id", "place", "node", "n", F.coalesce("at", F.lit(0)).alias("at"), F.when(F.col("at") >= 0, F.when(chosen, key)).alias("key"))
-    rows = stored(rows.where("at = 0 or key is not null"), "lines").where("node is not null")
+    coded = words.select("id", "place", named, F.size("words").alias("n"), word_codes(F.col("words")).alias("codes"))
+    # one row per line at least, and one per chosen run; a filter on words would cut every line again, so none stands here
+    keys = F.posexplode_outer(keys_of(F.col("codes"), F.col("n"), least_words)).alias("at", "key")
+    rows = coded.select("id", "place", "node", "n", keys).withColumn("at", F.coalesce("at", F.lit(0)))
+    rows = stored(rows, "lines").where("node is not null")
     lines = rows.where("at = 0").select("id", "place", "node")
     nodes = stored(lines.groupBy("node").agg(F.min(F.struct("id", "place")).alias("first")), "distinct-lines")
     keyed = rows.where("key is not null").select("key", "node", "n").distinct()
