@@ -3,11 +3,18 @@ and an idempotent table of parsed plays with a rejects table."""
 
 from __future__ import annotations
 
+import math
+import threading
+import time
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.instants import millis_to_timestamp
+from tessera.functions.payloads import decode_payloads, encode_payloads
 from tessera.plans.game import bad_payloads, parse_plays, with_play_fields
-from tessera.session import work_dir
+from tessera.session import ship_package, work_dir
 from tessera.sources import messages as msg
 from tessera.streaming import runtime as rt
 
@@ -71,6 +78,21 @@ def message_event_times(spark: SparkSession, source_dir: str, quarantine: str |
     return good
 
 
+def binary_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plays from binary messages of two encodings as typed rows, and each as Avro for readers that know only that.
+
+    A message that can't be read keeps its row, with null in the play's columns.
+    """
+    ship_package(spark)
+    log = spark.read.parquet(f"{source_dir}/binary_messages.parquet")
+    schema = "user string, team string, score int, event_ms bigint"
+    own = [decode_payloads(F.when(F.col("encoding") == e, F.col("payload")), e, schema) for e in ("avro", "protobuf")]
+    plays = log.select("msg_id", "encoding", F.coalesce(*own).alias("play"))
+    event_ts = millis_to_timestamp(F.col("play.event_ms")).alias("event_ts")
+    avro = encode_payloads(F.col("play"), "avro", schema).alias("avro")
+    return plays.select("msg_id", "encoding", "play.user", "play.team", "play.score", event_ts, avro)
+
+
 def to_keyed_records(log: DataFrame) -> DataFrame:
     """Log records ``key`` (message id as decimal text), ``value`` (payload), ``record_ts`` (publish time)."""
     return log.select(F.col("msg_id").cast("string").alias("key"), F.col("payload").alias("value"), F.col("publish_ts").alias("record_ts"))
@@ -102,13 +124,45 @@ def replay_message_log(
 
 
 def bounded_message_read(
-    spark: SparkSession, source_dir: str, output: str | None = None, max_records: int = 10_000
+    spark: SparkSession,
+    source_dir: str,
+    output: str | None = None,
+    max_records: int = 10_000,
+    max_seconds: float | None = None,
+    max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
-    """Read at most ``max_records`` records from the message stream, then stop."""
-    log = rt.read_table_stream(spark, source_dir, "game_messages").select("msg_id", "publish_ts", "payload")
+    """Read at most ``max_records`` records from the message stream, or for ``max_seconds``, then stop the stream.
+
+    ``max_files_per_trigger`` files are read at a time, and none once the limit is reached. Time is looked at between
+    these batches. Records count once they are written, so a restart with the same ``output`` keeps to the same limit.
+    """
+    log = rt.read_table_stream(spark, source_dir, "game_messages", max_files_per_trigger).select("msg_id", "publish_ts", "payload")
     output = output or work_dir(spark, "bounded_read")
-    rt.run(log.limit(max_records).writeStream.format("parquet").outputMode("append"), rt.REPLAY, output + "/_checkpoint", output + "/data")
-    return spark.read.parquet(output + "/data")
+    ends = time.monotonic() + max_seconds if max_seconds is not None else math.inf
+    done = threading.Event()
+    rt.append_batch(spark.createDataFrame([], log.schema), output + "/data", -1)  # so that there is a table to read
+
+    def written(up_to: int) -> int:
+        return spark.read.parquet(output + "/data").where(F.col("batch") <= up_to).count()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        left = max_records - written(batch_id - 1)
+        if left <= 0 or time.monotonic() >= ends:
+            done.set()
+            raise InterruptedError("the read has reached its limit")  # this batch stays unread
+        rt.append_batch(batch.limit(left), output + "/data", batch_id)
+        if written(batch_id) >= max_records or time.monotonic() >= ends:
+            done.set()
+
+    query = rt.start(log.writeStream.foreachBatch(write_batch), rt.REPLAY, output + "/_checkpoint")
+    try:
+        while not (query.awaitTermination(0.2) or done.is_set()):
+            pass
+    except StreamingQueryException:
+        if not done.is_set():
+            raise
+    query.stop()
+    return spark.read.parquet(output + "/data").drop("batch")
 
 
 def stream_plays_to_table(

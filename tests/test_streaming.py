@@ -5,6 +5,7 @@ import os
 import shutil
 import time
 
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -246,6 +247,25 @@ def test_bounded_message_read(spark, sf01, tmp_path):
     assert all(src[k] >= v for k, v in Counter(tuple(r) for r in got).items())
 
 
+def test_bounded_read_stops_before_later_files(spark, tmp_path):
+    log = tmp_path / "game_messages.parquet"
+    log.mkdir()
+    for i in range(3):
+        part = log / f"part-{i}.parquet"
+        rows = {"msg_id": range(i * 10, i * 10 + 10), "publish_ts": pd.Timestamp("2025-03-01", tz="UTC"), "payload": "p"}
+        pd.DataFrame(rows).to_parquet(part, coerce_timestamps="us")
+        if i == 2:
+            part.write_bytes(b"not a table")  # deliberately corrupted for the test, so that reading it fails
+        os.utime(part, (1_700_000_000 + i, 1_700_000_000 + i))
+    folder, out = str(tmp_path), str(tmp_path / "bounded")
+    assert {r.msg_id for r in logs.bounded_message_read(spark, folder, out, max_records=20).collect()} == set(range(20))
+    assert logs.bounded_message_read(spark, folder, out, max_records=20).count() == 20  # a restart reads no more
+    assert logs.bounded_message_read(spark, folder, str(tmp_path / "part"), max_records=13).count() == 13
+    assert logs.bounded_message_read(spark, folder, str(tmp_path / "late"), max_seconds=0).count() == 0
+    with pytest.raises(Exception, match="part-2"):
+        logs.bounded_message_read(spark, folder, str(tmp_path / "whole"), max_records=21)
+
+
 @pytest.fixture(scope="module")
 def shuffled_log(spark, tmp_path_factory):
     """300 made-up plays of one hour in three files; each file spans the whole hour of publish times."""
