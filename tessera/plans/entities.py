@@ -11,8 +11,10 @@ them when it launches the job (a parameterised template).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import text as tx
@@ -204,6 +206,63 @@ def entity_version_history(spark: SparkSession, source_dir: str, output: str | N
     return spark.read.parquet(output + "/versions")
 
 
+def entity_store_diff(spark: SparkSession, source_dir: str, start: str = "2025-02-01", end: str = "2025-03-01") -> DataFrame:
+    """What changed in the entity store between two instants (UTC), for exports that carry only the differences.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; for the last, ``changed_properties`` names what differs as typed
+    values. Entities that came and went in between, or were written anew with equal values, have no row. Both states
+    come from one grouping of the log, so keys that change thousands of times shuffle one row per input partition.
+    """
+    log = read_mutations(spark, source_dir).where(F.col("key_name").isNotNull() & F.lower("op").isin("upsert", "delete"))
+    change = F.struct("seq", F.lower("op").alias("op"), "properties")
+
+    def state_at(instant: str) -> Column:
+        until = F.lit(datetime.fromisoformat(instant).replace(tzinfo=timezone.utc))
+        return F.max(F.when(F.col("commit_ts") <= until, change))
+
+    both = log.groupBy("namespace", "kind", "key_name").agg(state_at(start).alias("old"), state_at(end).alias("new"))
+    both = both.where("not old.seq <=> new.seq")
+    fields = PROPERTY_FIELDS + ", tags ARRAY<STRING>"
+    for side in ("old", "new"):
+        both = both.withColumn(f"{side}_there", F.coalesce(F.col(f"{side}.op") == "upsert", F.lit(False)))
+        both = both.withColumn(f"{side}_values", F.from_json(f"{side}.properties", fields))
+    names = sorted(both.schema["new_values"].dataType.names)
+    differs = [F.when(~F.col(f"old_values.{n}").eqNullSafe(F.col(f"new_values.{n}")), n) for n in names]
+    found = both.withColumn("differing", F.array_compact(F.array(*differs)))
+    kind_of = F.when(F.expr("new_there and not old_there"), "added").when(F.expr("old_there and not new_there"), "removed")
+    kind_of = kind_of.when(F.expr("old_there and new_there and size(differing) > 0"), "changed")
+    found = found.withColumn("change", kind_of).where("change is not null")
+    listed = F.when(F.col("change") == "changed", F.col("differing")).otherwise(F.array().cast("array<string>"))
+    return found.select("namespace", "kind", "key_name", "change", listed.alias("changed_properties"))
+
+
+def key_column_losses(df: DataFrame) -> DataFrame:
+    """For each column of a table, how many rows a load with it as the key would reject (null) or overwrite (repeated).
+
+    A column can be the key without loss exactly if ``lost_rows`` is 0. Each column is counted from a scan of its own,
+    which reads that column alone from a columnar file, so values are compared in their own type.
+    """
+
+    def of(column: str) -> DataFrame:
+        values = df.groupBy(F.col("`" + column.replace("`", "``") + "`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        there = F.col("value").isNotNull()
+        counts = values.agg(
+            F.coalesce(F.sum(F.when(~there, F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+            F.coalesce(F.max(F.when(there, F.col("n"))), F.lit(0)).alias("most_frequent"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("all_rows"),
+        )
+        lost = (F.col("all_rows") - F.col("distinct_values")).alias("lost_rows")
+        return counts.select(F.lit(column).alias("column_name"), "nulls", "distinct_values", "most_frequent", lost)
+
+    return reduce(DataFrame.union, map(of, df.columns))
+
+
+def key_column_report(spark: SparkSession, source_dir: str, table: str = "wiki_revisions") -> DataFrame:
+    """Which columns of a table could be its entity key, and what each would cost; see :func:`key_column_losses`."""
+    return key_column_losses(spark.read.parquet(table_path(source_dir, table)))
+
+
 def entity_kind_query(
     spark: SparkSession, source_dir: str, namespace: str = "prod", kind: str = "Player", min_rank: int = 500000
 ) -> DataFrame:

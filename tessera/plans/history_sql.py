@@ -64,3 +64,27 @@ HOUR_COMPLETENESS = f"""
            max(publish_ts) AS complete_100
     FROM r GROUP BY window_start
 """
+
+STORE_CHANGES_IN_FEBRUARY = """
+    WITH m AS (SELECT *, {'seq': seq, 'op': lower(op), 'p': properties} AS c FROM entity_mutations
+               WHERE key_name IS NOT NULL AND lower(op) IN ('upsert', 'delete')),
+    s AS (SELECT namespace, kind, key_name, max(c) FILTER (commit_ts <= TIMESTAMP '2025-02-01') AS a,
+                 max(c) FILTER (commit_ts <= TIMESTAMP '2025-03-01') AS b FROM m GROUP BY ALL),
+    d AS (SELECT *, coalesce(a.op = 'upsert', false) AS old, coalesce(b.op = 'upsert', false) AS new, list_filter([
+              CASE WHEN (a.p->>'active')::BOOLEAN IS DISTINCT FROM (b.p->>'active')::BOOLEAN THEN 'active' END,
+              CASE WHEN (a.p->>'label') IS DISTINCT FROM (b.p->>'label') THEN 'label' END,
+              CASE WHEN (a.p->>'rank')::BIGINT IS DISTINCT FROM (b.p->>'rank')::BIGINT THEN 'rank' END,
+              CASE WHEN (a.p->>'score')::DOUBLE IS DISTINCT FROM (b.p->>'score')::DOUBLE THEN 'score' END,
+              CASE WHEN CAST(json_extract(a.p, '$.tags') AS VARCHAR[]) IS DISTINCT FROM CAST(json_extract(b.p, '$.tags') AS VARCHAR[]) THEN 'tags' END], lambda x: x IS NOT NULL) AS names FROM s)
+    SELECT namespace, kind, key_name, CASE WHEN NOT old THEN 'added' WHEN NOT new THEN 'removed' ELSE 'changed' END AS change,
+           CASE WHEN old AND new THEN names ELSE [] END AS changed_properties
+    FROM d WHERE old <> new OR (old AND new AND len(names) > 0)
+"""
+
+REVISION_KEY_COLUMNS = " UNION ALL ".join(
+    f"""
+    SELECT '{column}' AS column_name, count(*) - count({column}) AS nulls, count(DISTINCT {column}) AS distinct_values,
+           coalesce((SELECT max(n) FROM (SELECT count({column}) AS n FROM wiki_revisions GROUP BY {column})), 0) AS most_frequent,
+           count(*) - count(DISTINCT {column}) AS lost_rows FROM wiki_revisions"""
+    for column in ("rev_id", "page_title", "ts_seconds", "contributor_username", "contributor_ip", "comment", "num_characters")
+)

@@ -13,6 +13,8 @@ from tests.compare import assert_same
 
 CASES = [
     (entities.entity_version_history, history_sql.ENTITY_VERSIONS),
+    (entities.entity_store_diff, history_sql.STORE_CHANGES_IN_FEBRUARY),
+    (entities.key_column_report, history_sql.REVISION_KEY_COLUMNS),
     (wiki.page_documents, history_sql.PAGE_DOCUMENTS),
     (wiki.related_pages, history_sql.RELATED_PAGES),
     (text.file_catalogue, history_sql.FILE_CATALOGUE),
@@ -112,3 +114,28 @@ def test_documents_are_replaced_by_id(spark, tmp_path):
         collections.write_documents(spark.createDataFrame([("b", (3,)), ("c", (4,))], kind), folder, "id")
     assert {(r.id, r.own.n) for r in collections.read_documents(spark, folder).collect()} == {("a", 1), ("b", 3), ("c", 4)}
     assert collections.read_documents(spark, folder, "own.n > 3").count() == 1
+
+
+def test_key_columns_of_small_tables(spark):
+    rows = spark.createDataFrame([("a", 1.0, None), ("A", 1.0, None), ("", None, None), ("a ", 2.0, None)], "`odd.name` string, x double, y int")
+    got = {r.column_name: tuple(r)[1:] for r in entities.key_column_losses(rows).collect()}
+    assert got == {"odd.name": (0, 4, 1, 0), "x": (1, 2, 2, 2), "y": (4, 0, 0, 4)}
+    assert {tuple(r)[1:] for r in entities.key_column_losses(rows.limit(0)).collect()} == {(0, 0, 0, 0)}
+
+
+def test_store_diff_of_few_changes(spark, tmp_path):
+    # made up for the test: per key, changes before February and in it
+    same, other = '{"label":"a","rank":1,"tags":["x","y"]}', '{"rank":2,"label":"a","tags":["y","x"]}'
+    changes = [
+        ("kept", "01-05", "upsert", same), ("kept", "02-05", "UPSERT", '{"tags":["x","y"],"rank":1,"label":"a","score":null}'),
+        ("changed", "01-05", "upsert", same), ("changed", "02-05", "upsert", other),
+        ("passing", "02-05", "upsert", same), ("passing", "02-06", "delete", None),
+        ("back", "01-05", "upsert", same), ("back", "02-05", "delete", None), ("back", "02-06", "upsert", same),
+        ("gone", "01-05", "upsert", same), ("gone", "02-05", "Delete", None), ("gone", "03-05", "upsert", same),
+        ("new", "02-05", "upsert", same), (None, "02-05", "upsert", same),
+    ]
+    rows = [(i, f"2025-{day} 00:00:00", None, "K", key, op, p) for i, (key, day, op, p) in enumerate(changes)]
+    log = spark.createDataFrame(rows, "seq long, commit_ts string, namespace string, kind string, key_name string, op string, properties string")
+    log.withColumn("commit_ts", F.col("commit_ts").cast("timestamp")).write.parquet(str(tmp_path / "entity_mutations.parquet"))
+    got = {r.key_name: (r.change, r.changed_properties) for r in entities.entity_store_diff(spark, str(tmp_path)).collect()}
+    assert got == {"changed": ("changed", ["rank", "tags"]), "gone": ("removed", []), "new": ("added", [])}
