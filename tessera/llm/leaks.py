@@ -29,20 +29,26 @@ WINDOWS_AT_ONCE = 10_000
 
 def walk_keys(windows: np.ndarray, walks: int) -> np.ndarray:
     """Keys of windows of equal size, given as rows of word hashes; one column per sample of each walk."""
-    size, rows = windows.shape[1], np.arange(len(windows))
-    keys = np.zeros((len(windows), walks * SAMPLES), dtype=np.uint64)
-    windows = np.concatenate([windows, np.zeros((len(windows), 1), np.uint64)], axis=1)  # a walk ends on the zeros
+    size = windows.shape[1]
+    keys = np.zeros((walks * SAMPLES, len(windows)), dtype=np.uint64)
+    words = np.concatenate([windows, np.zeros((len(windows), 1), np.uint64)], axis=1).ravel()  # a walk ends on the zeros
+    first = np.arange(len(windows)) * (size + 1)
     for walk in range(walks):
         draw = np.random.default_rng([size, walk])
-        sampled = draw.integers(0, 2 * size, (SAMPLES, PLACES))
+        sampled = draw.integers(0, 2 * size, (SAMPLES, PLACES)).tolist()
         steps = draw.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
-        at = np.zeros(len(windows), dtype=np.int64)
-        for t in range(2 * size):
-            seen = texts.mix(windows[rows, at] + steps[t])
-            for s in np.flatnonzero((sampled == t).any(axis=1)):
-                keys[:, walk * SAMPLES + s] += seen
-            at = np.minimum(at + (seen & np.uint64(1)).astype(np.int64), size)
-    return texts.mix(keys + np.arange(1, keys.shape[1] + 1, dtype=np.uint64) + np.uint64(size << 20))
+        samples: list[list[int]] = [[] for _ in steps]
+        for s, places in enumerate(sampled):
+            for t in set(places):
+                samples[t].append(walk * SAMPLES + s)
+        at, last = first.copy(), first + size
+        for step, own in zip(steps, samples):
+            seen = texts.mix(words.take(at) + step)
+            for s in own:
+                keys[s] += seen
+            at += (seen & np.uint64(1)).view(np.int64)
+            np.minimum(at, last, out=at)
+    return texts.mix(keys.T + np.arange(1, len(keys) + 1, dtype=np.uint64) + np.uint64(size << 20))
 
 
 def walks_needed(size: int, edits: int, recall: float = RECALL, trials: int = 150) -> int:
