@@ -2,10 +2,12 @@
 
 import bz2
 import gzip
+import io
 import os
 import zlib
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.sources import files, formats, tables
@@ -91,3 +93,32 @@ def test_copied_table_keeps_required_columns(spark, tmp_path):
     fields = pq.read_schema(file)
     assert [(f.name, f.nullable) for f in fields] == [("station", False), ("name", True), ("at", False)]
     assert [f.nullable for f in fields.field("at").type] == [False, True]
+
+
+def test_records_are_read_piece_by_piece(tmp_path, monkeypatch):
+    """Records shorter and longer than a piece; no list holds a whole file, and damage is still found."""
+    monkeypatch.setattr(formats, "PIECE_BYTES", 1000)
+    records = [b"x" * (i % 50) for i in range(500)] + [b"long" * 2000, b""]
+    framed = formats.frame_records(records)
+    for codec, packed in (("none", framed), ("gzip", gzip.compress(framed)), ("zlib", zlib.compress(framed))):
+        lists = list(formats.read_record_lists(io.BytesIO(packed), codec))
+        assert [r for some in lists for r in some] == records
+        assert max(len(some) for some in lists) < 100
+        with pytest.raises((ValueError, EOFError)):
+            list(formats.read_record_lists(io.BytesIO(packed[:-3]), codec))
+    damaged = framed[:5000] + bytes([framed[5000] ^ 1]) + framed[5001:]
+    with pytest.raises(ValueError):
+        list(formats.read_record_lists(io.BytesIO(damaged), "none"))
+
+
+def test_large_partitions_become_several_record_files(tmp_path, monkeypatch):
+    monkeypatch.setattr(formats, "PIECE_BYTES", 1000)
+    monkeypatch.setattr(formats, "FILE_BYTES", 5000)
+    for codec in ("gzip", "zlib", "none"):
+        folder = tmp_path / codec
+        writer = formats.TFRecordDataSource({"path": str(folder), "compression": codec}).writer(None, False)
+        records = [b"%d" % i * 10 for i in range(1000)]
+        writer.commit([writer.write((r,) for r in records), writer.write(iter(()))])
+        reader = formats.TFRecordDataSource({"path": f"{folder}/*"}).reader(None)
+        parts = reader.partitions()
+        assert len(parts) > 5 and sorted(bytes(r[0]) for p in parts for r in reader.read(p)) == sorted(records)
