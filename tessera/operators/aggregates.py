@@ -242,6 +242,26 @@ def dense_index(df: DataFrame, order: list[str], buckets: int = 256) -> DataFram
     )
 
 
+def ordered_index(df: DataFrame, column: str) -> DataFrame:
+    """Number the distinct values of a column ``0 .. n-1`` in their order (column ``idx``); nulls have no number.
+
+    Values are sorted by range partitions, each of which numbers its own after the sizes of those before.
+    """
+    spark = df.sparkSession
+    values = df.select(column).where(F.col(column).isNotNull()).distinct()
+    values = values.repartitionByRange(column).withColumn("_part", F.spark_partition_id())
+    path = work_dir(spark, "ordered_values")
+    values.write.parquet(path)
+    values = spark.read.schema(values.schema).parquet(path)
+    before, total = [], 0
+    for part, n in sorted(values.groupBy("_part").agg(F.count(F.lit(1))).collect()):  # a row per partition
+        before.append((part, total))
+        total += n
+    offsets = F.broadcast(spark.createDataFrame(before, "_part int, _before long"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(column)) - 1
+    return values.join(offsets, "_part").select(column, (F.col("_before") + place).alias("idx"))
+
+
 def text_quantiles(df: DataFrame, column: str, parts: int) -> list[str]:
     """``parts + 1`` values that cut a text column into ranges of equally many rows, from the least to the greatest.
 

@@ -180,18 +180,56 @@ def page_documents(spark: SparkSession, source_dir: str, collection: str | None
     return collections.read_documents(spark, collection)
 
 
-def related_pages(spark: SparkSession, source_dir: str, places: int = 5) -> DataFrame:
+def related_pages(spark: SparkSession, source_dir: str, places: int = 5, blocks: int = 32, block_edits: int = 8_000_000) -> DataFrame:
     """For each page, the other pages that share the most contributors with it.
 
-    A contributor of very many pages makes a pair of each two of them, so these pages are dealt over several tasks
-    by a hash of the other page, and each task counts its pairs before they are shuffled.
+    A contributor of many pages makes a pair of each two of them, so pairs are never written or shuffled. Each task
+    has one of ``blocks`` blocks of pages and, of these pages' contributors, all pages they edited, as arrays of numbers;
+    it counts for one page at a time and gives only the first ``places``. If there are more than ``block_edits`` pairs
+    of page and contributor, the other pages are dealt over several tasks too, so a task's memory stays bounded.
     """
-    edits = read_revisions(spark, source_dir).where("contributor_username is not null")
-    edits = edits.select(F.col("contributor_username").alias("user"), "page_title").distinct()
-    salts = 16
-    left = edits.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    right = edits.select("user", F.col("page_title").alias("related_title"), F.pmod(F.xxhash64("page_title"), F.lit(salts)).cast("int").alias("salt"))
-    shared = left.join(right, ["user", "salt"]).where("page_title <> related_title").groupBy("page_title", "related_title")
-    order = Window.partitionBy("page_title").orderBy(F.desc("shared"), "related_title")
-    ranked = shared.agg(F.count(F.lit(1)).alias("shared")).withColumn("place", F.row_number().over(order))
-    return ranked.where(F.col("place") <= places).select("page_title", "place", "related_title", "shared")
+    edits = read_revisions(spark, source_dir).where("contributor_username is not null").select("contributor_username", "page_title")
+    titles = agg.ordered_index(edits, "page_title")
+    numbered = edits.distinct().join(titles, "page_title").groupBy("contributor_username")
+    numbered = numbered.agg(F.collect_list(F.col("idx").cast("int")).alias("pages")).select("pages")
+    path = work_dir(spark, "pages_by_contributor")
+    numbered.where("size(pages) > 1").write.parquet(path)
+    numbered = spark.read.schema(numbered.schema).parquet(path)
+    parts = max(1, -(-(numbered.agg(F.sum(F.size("pages"))).first()[0] or 0) // block_edits))
+
+    dealt = numbered.select("pages", F.explode(F.array_distinct(F.transform("pages", lambda p: p % blocks))).alias("block"))
+    dealt = dealt.select("block", F.filter("pages", lambda p: p % blocks == F.col("block")).alias("own"), "pages")
+    if parts > 1:
+        dealt = dealt.withColumn("part", F.explode(F.array_distinct(F.transform("pages", lambda p: p % parts))))
+        dealt = dealt.withColumn("pages", F.filter("pages", lambda p: p % parts == F.col("part")))
+    else:
+        dealt = dealt.withColumn("part", F.lit(0))
+
+    def closest(key, rows):
+        import numpy as np
+        import pyarrow as pa
+
+        part = key[1].as_py()
+        own, others = rows["own"].combine_chunks(), rows["pages"].combine_chunks()
+        starts, others = others.offsets.to_numpy(), others.values.to_numpy() // parts
+        pages, users = own.flatten().to_numpy(), np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy()))
+        order = np.argsort(pages, kind="stable")
+        pages, firsts = np.unique(pages[order], return_index=True)
+        found = []
+        for page, contributors in zip(pages.tolist(), np.split(users[order], firsts[1:])):
+            shared = np.bincount(np.concatenate([others[starts[u] : starts[u + 1]] for u in contributors]))
+            if page % parts == part and page // parts < len(shared):
+                shared[page // parts] = 0
+            least = np.partition(shared, -places)[-places] if len(shared) > places else 1
+            best = np.flatnonzero(shared >= max(least, 1))
+            best = best[np.argsort(-shared[best], kind="stable")[:places]]
+            found.append((np.full(len(best), page), best * parts + part, shared[best]))
+        columns = [np.concatenate(c).astype("int64") for c in zip(*found)]
+        return pa.table(columns, names=["page", "related", "shared"])
+
+    best = dealt.groupBy("block", "part").applyInArrow(closest, "page long, related long, shared long")
+    order = Window.partitionBy("page").orderBy(F.desc("shared"), "related")
+    ranked = best.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
+    ranked = ranked.join(titles.withColumnRenamed("idx", "page"), "page")
+    related = titles.select(F.col("page_title").alias("related_title"), F.col("idx").alias("related"))
+    return ranked.join(related, "related").select("page_title", "place", "related_title", "shared")

@@ -139,3 +139,13 @@ def test_store_diff_of_few_changes(spark, tmp_path):
     log.withColumn("commit_ts", F.col("commit_ts").cast("timestamp")).write.parquet(str(tmp_path / "entity_mutations.parquet"))
     got = {r.key_name: (r.change, r.changed_properties) for r in entities.entity_store_diff(spark, str(tmp_path)).collect()}
     assert got == {"changed": ("changed", ["rank", "tags"]), "gone": ("removed", []), "new": ("added", [])}
+
+
+def test_related_pages_of_busy_contributors_in_blocks(spark, tmp_path):
+    """Two contributors of all 300 pages would make 180,000 pairs; only five rows a page may leave the counting tasks."""
+    edits = [(u, f"page {p:03}") for u in ("a", "b") for p in range(300)] + [("c", "page 007"), ("c", "page 250"), ("d", "page 007"), (None, "x")]
+    spark.createDataFrame(edits, "contributor_username string, page_title string").write.parquet(str(tmp_path / "wiki_revisions.parquet"))
+    for sizes in ({}, {"blocks": 3, "block_edits": 100}):
+        related = wiki.related_pages(spark, str(tmp_path), **sizes)
+        assert_same(related, history_sql.RELATED_PAGES, str(tmp_path))
+        assert "SortMergeJoin [contributor_username" not in related._jdf.queryExecution().toString()
