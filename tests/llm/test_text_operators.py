@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tessera.llm import jaccard, languages, leaks, lines, packing, pages, passages, shards, suffixes, urls, vectors
+from tessera.llm import jaccard, languages, leaks, lines, packing, pages, passages, shards, steps, suffixes, urls, vectors
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -237,3 +238,18 @@ def test_empty_tables(docs):
     assert passages.remove_repeated_passages(none).count() == 0
     assert languages.identify_languages(none, languages.learn_profiles(none)).count() == 0
     assert packing.pack_documents(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    before = shuffle_files()
+    frame = spark.range(1000).repartition(4).groupBy((F.col("id") % 10).alias("k")).count()
+    counts = steps.stored(frame, "counts")
+    for _ in range(50):  # files are removed in the background
+        if not (left := shuffle_files() - before):
+            break
+        time.sleep(0.1)
+    assert not left and counts.count() == 10
