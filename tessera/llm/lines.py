@@ -80,7 +80,8 @@ def remove_repeated_lines(
     rows = stored(rows.where("at = 0 or key is not null"), "lines").where("node is not null")
     lines = rows.where("at = 0").select("id", "place", "node")
     nodes = stored(lines.groupBy("node").agg(F.min(F.struct("id", "place")).alias("first")), "distinct-lines")
-    keyed = rows.where("key is not null").select("key", "node", "n").distinct()
+    # dealt by key first, so that the largest table of all is shuffled once for both steps
+    keyed = rows.where("key is not null").select("key", "node", "n").repartition("key").distinct()
     # only lines with as many words, but for a fifth, can be alike
     same, by_size = Window.partitionBy("key"), Window.partitionBy("key").orderBy("n")
     keyed = keyed.withColumn("less", F.lag("n").over(by_size)).withColumn("more", F.lead("n").over(by_size))
