@@ -17,7 +17,10 @@ from tessera.llm.languages import UNKNOWN, identify_languages, learn_profiles
 from tessera.llm.leaks import find_items
 from tessera.llm.lines import remove_repeated_lines
 from tessera.llm.packing import pack_documents
-from tessera.llm.steps import join_stored, read, stored
+from tessera.llm.steps import join_stored, read, setting, stored
+
+#: Text handed to a Python worker at once. Workers outlive their stage and keep what a batch took, beside the later stages.
+BATCH_BYTES = 2 << 20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +64,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table ``documents``; each result is written before the next stage reads it."""
     docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES)):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

@@ -6,6 +6,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +100,15 @@ def test_lines_with_a_fifth_of_their_words_changed_are_removed(spark):
     assert {r.doc_id for r in got.collect()} == set(range(1, len(rows), 2))
 
 
+def test_pipeline_hands_texts_to_workers_in_small_batches(spark, tmp_path, monkeypatch):
+    def sizes(spark, docs, sf_dir):
+        return docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"bytes": [b.nbytes]}) for b in batches), "bytes long")
+
+    spark.range(400).selectExpr("id as doc_id", "repeat('some text ', 10000) as text").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", sizes)])
+    assert corpus_pipeline.run(spark, str(tmp_path)).agg(F.max("bytes")).first()[0] < 2 * corpus_pipeline.BATCH_BYTES
+
+
 def test_packing_fills_sequences_with_the_tokenizers_ids(docs):
     from tokenizers import Tokenizer
 
