@@ -2,8 +2,9 @@
 
 Each line is cut into lower-cased words, and some of its runs of three words are its keys, chosen by their hashes.
 Lines that share a key, and have about the same words, are candidates; the edit distance of their word sequences
-decides. Where many lines share a key, they must also share a word that is rare among them. Of each connected group
-of lines, the first occurrence stays.
+decides. All but the shortest lines must share two keys to be alike, so those that share one by chance go first. Where
+many lines share a key, they must also share another one, or a word that is rare among them. Of each connected group of
+lines, the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from tessera.llm.steps import join_stored, linked_groups, read, stored
 #: Keys per line, at most on average. An edit touches at most three runs of three words, so lines of six words or more
 #: with a fifth of them changed still share a run, and half of all their runs on average. Lines of up to KEYS + 2 words
 #: have all their runs as keys, so none is missed; longer ones choose runs by hash alone, and so choose the same ones.
-KEYS = 15
+KEYS = 18
 #: Letters of a run up to which longer lines choose it only a fifth as often: runs of short words stand in many lines.
 SHORT_RUN = 11
-#: Lines per key from which on the key counts only together with a second word.
+#: Letters and gaps per word from which on so few of a longer line's runs are short that it chooses enough of them.
+LONG_WORDS = 5.5
+#: Lines per key from which on the key counts only together with a second key or word.
 LARGE = 300
 #: Longs that note which words a line has an odd number of times, by hash. An edit changes two of their bits at most,
 #: so lines that differ in more bits than that need no comparison.
@@ -47,6 +50,11 @@ def runs_of(words: Column, least_words: int) -> Column:
     return F.arrays_zip(first.alias("a"), second.alias("b"), third.alias("c"))
 
 
+def sharing_two(similar: int) -> int:
+    """Number of words from which on a line shares two runs of three, or one twice, with every line like it."""
+    return max(n for n in range(1, 10_000) if n - 2 - 3 * (n * (100 - similar) // 100) < 2) + 1
+
+
 def spelled(words: Column) -> Column:
     """A string with one character per word, so that edits of characters are edits of words."""
     code = F.transform(words, lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(CODES))), 4, "0"))
@@ -69,25 +77,32 @@ def remove_repeated_lines(
     own = docs.select(F.col(id_col).alias("id"), F.col(f"`{text_col}`").alias("text")).where("id is not null")
 
     cut = own.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    words = cut.select("id", "place", words_of(F.col("line")).alias("words"))
+    words = cut.select("id", "place", F.length("line").alias("length"), words_of(F.col("line")).alias("words"))
     named = F.when(F.size("words") >= max(1, least_words), F.xxhash64("words")).alias("node")
     # one row per line, and one per chosen run; a filter on words would cut every line again, so none stands here
-    rows = words.select("id", "place", named, F.size("words").alias("n"), F.posexplode_outer(runs_of(F.col("words"), least_words)).alias("at", "run"))
+    rows = words.select("id", "place", "length", named, F.size("words").alias("n"), F.posexplode_outer(runs_of(F.col("words"), least_words)).alias("at", "run"))
     key = F.xxhash64("run.a", "run.b", "run.c")
     short = (F.col("n") > KEYS + 2) & (F.length("run.a") + F.length("run.b") + F.length("run.c") <= SHORT_RUN)
     chosen = F.pmod(key, F.lit(1 << 20)) * (F.col("n") - 2) * F.when(short, 5).otherwise(1) < KEYS << 20
-    rows = rows.select("id", "place", "node", "n", F.coalesce("at", F.lit(0)).alias("at"), F.when(F.col("at") >= 0, F.when(chosen, key)).alias("key"))
+    two = (F.col("n") >= sharing_two(similar)) & ((F.col("n") <= KEYS + 2) | (F.col("length") >= F.col("n") * LONG_WORDS))
+    rows = rows.select("id", "place", "node", "n", two.alias("two"), F.coalesce("at", F.lit(0)).alias("at"), F.when(F.col("at") >= 0, F.when(chosen, key)).alias("key"))
     rows = stored(rows.where("at = 0 or key is not null"), "lines").where("node is not null")
     lines = rows.where("at = 0").select("id", "place", "node")
     nodes = stored(lines.groupBy("node").agg(F.min(F.struct("id", "place")).alias("first")), "distinct-lines")
     # dealt by key first, so that the largest table of all is shuffled once for both steps
-    keyed = rows.where("key is not null").select("key", "node", "n").repartition("key").distinct()
+    keyed = rows.where("key is not null").select("key", "node", "n", "two", "at").repartition("key")
+    once = F.min("two") & (F.min("at") == F.max("at"))
+    keyed = keyed.groupBy("key", "node").agg(F.min("n").alias("n"), once.alias("two"))
     # only lines with as many words, but for a fifth, can be alike
-    same, by_size = Window.partitionBy("key"), Window.partitionBy("key").orderBy("n")
+    same, by_size, own = Window.partitionBy("key"), Window.partitionBy("key").orderBy("n"), Window.partitionBy("node")
     keyed = keyed.withColumn("less", F.lag("n").over(by_size)).withColumn("more", F.lead("n").over(by_size))
-    keyed = keyed.withColumn("lines", F.count(F.lit(1)).over(same))
-    keyed = keyed.where(f"less * 100 >= n * {similar} or n * 100 >= more * {similar}").select("key", "node", "lines")
-    keyed = stored(keyed, "shared-runs")
+    keyed = keyed.where(f"less * 100 >= n * {similar} or n * 100 >= more * {similar}").select("key", "node", "two")
+    keyed = stored(keyed, "shared-runs")  # frees the disk of the largest shuffle
+    # lines that share one key by chance go, and then keys that are left with one line
+    for _ in range(2):
+        keyed = keyed.withColumn("keys", F.count(F.lit(1)).over(own)).where("keys > 1 or not two")
+        keyed = keyed.withColumn("lines", F.count(F.lit(1)).over(same)).where("lines > 1")
+    keyed = stored(keyed.select("key", "node", F.min("two").over(own).alias("two"), "lines"), "likely-runs")
 
     wanted = nodes.join(keyed.select("node").distinct(), "node").select("first.id", "first.place")
     known = join_stored(cut, stored(wanted, "near-lines"), ["id", "place"], "left_semi").select(words_of(F.col("line")).alias("words"))
@@ -99,15 +114,19 @@ def remove_repeated_lines(
     facts = codes.select("node", bit.alias("bit")).groupBy("node").agg(F.count(F.lit(1)).alias("n"), *odd)
     facts = stored(facts.select("node", F.struct("n", *(f"o{i}" for i in range(ODDS))).alias("facts")), "line-facts")
 
-    # of two alike lines, each has the other's words but for a fifth: one of its rarest fifth, and one more, is shared
-    crowded = keyed.where(F.col("lines") > LARGE).select("key", "node").join(known, "node")
+    # alike lines that share only crowded keys share two of them
+    large = keyed.where(F.col("lines") > LARGE)
+    other = large.select("node", F.col("key").alias("other"))
+    both = large.join(other, "node").where("key < other").select(F.xxhash64("key", "other").alias("key"), "node")
+    # or they need not share two. Each has the other's words but for a fifth: one of its rarest fifth, and one more, is shared
+    crowded = large.where("not two").select("key", "node").join(known, "node")
     crowded = crowded.select("key", "node", F.explode(F.array_distinct(F.split("spelled", ""))).alias("word"), F.length("spelled").alias("n"))
     crowded = stored(crowded, "crowded-runs")
     common = crowded.groupBy("key", "word").agg(F.count(F.lit(1)).alias("common"))
     rarest = Window.partitionBy("key", "node").orderBy("common", "word")
     split = crowded.join(common, ["key", "word"]).withColumn("rank", F.row_number().over(rarest))
     split = split.where("rank <= n div 4 + 1 and common > 1").select(F.xxhash64("key", "word").alias("key"), "node")
-    keyed = stored(keyed.where(F.col("lines") <= LARGE).select("key", "node").union(split), "line-keys")
+    keyed = stored(keyed.where(F.col("lines") <= LARGE).select("key", "node").union(both).union(split), "line-keys")
 
     def near(a: str, b: str) -> str:
         apart = " + ".join(f"bit_count({a}.o{i} ^ {b}.o{i})" for i in range(ODDS))

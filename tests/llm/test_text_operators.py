@@ -100,6 +100,23 @@ def test_lines_with_a_fifth_of_their_words_changed_are_removed(spark):
     assert {r.doc_id for r in got.collect()} == set(range(1, len(rows), 2))
 
 
+def test_lines_with_one_common_phrase_are_not_compared(spark, monkeypatch):
+    """Lines that share only a phrase need no comparison, and long or repetitive lines like each other are still found."""
+    steps_rows = {}
+
+    def noted(df, name):
+        steps_rows.setdefault(name, out := steps.stored(df, name))
+        return out
+
+    phrase = "under these conditions".split()
+    rows = [(i, " ".join([*words(i, 7, "abcdefghijklmnop"), *phrase, *words(i + 5000, 7, "abcdefghijklmnop")])) for i in range(400)]
+    rows += [(400, "again " * 12), (401, "again " * 11 + "twice")]
+    monkeypatch.setattr(lines, "stored", noted)
+    got = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0")
+    assert [r.doc_id for r in got.collect()] == [401]
+    assert steps_rows["near-lines"].count() < 100
+
+
 def test_pipeline_hands_texts_to_workers_in_small_batches(spark, tmp_path, monkeypatch):
     def sizes(spark, docs, sf_dir):
         return docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"bytes": [b.nbytes]}) for b in batches), "bytes long")
