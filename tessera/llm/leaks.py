@@ -2,7 +2,7 @@
 
 A random walk over a window's words (the CGK embedding) turns edit distance into Hamming distance: similar
 windows agree in most places of their walks. A few places sampled from the walk make a key; windows and items
-that share any of several keys meet in an equi-join, and the exact edit distance decides. Windows that share
+that share any of several keys are compared in the same task, and the exact edit distance decides. Windows that share
 too few word pairs with the items of their size are left out first, which loses none: an edit destroys at
 most two pairs.
 """
@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ SAMPLES, PLACES = 8, 2  # keys per walk, each of so many places
 RECALL = 0.97  # of windows with as many edits as are allowed, so that some share a key
 ITEMS_PER_PASS = 50_000
 WINDOWS_AT_ONCE = 10_000
+PAIRS_AT_ONCE = 5_000
 
 
 def walk_keys(windows: np.ndarray, walks: int) -> np.ndarray:
@@ -77,13 +77,18 @@ def walks_needed(size: int, edits: int, recall: float = RECALL, trials: int = 15
 
 
 class Items:
-    """Word pairs and keys of a bounded set of items, by item size; what tasks need to find windows."""
-
-    def __init__(self, by_size: dict[int, list[np.ndarray]], allowed: float):
-        edits = {n: int(n * allowed + 1e-9) for n in by_size}
-        self.walks = {n: walks_needed(n, edits[n]) for n in by_size}
-        self.keys = {n: np.unique(walk_keys(np.stack(own), self.walks[n])) for n, own in by_size.items()}
-        self.least = {n: n - 1 - 2 * edits[n] for n in by_size}
+    """Words, word pairs and keys of a bounded set of different texts, by size; what tasks need to find them."""
+
+    def __init__(self, by_size: dict[int, np.ndarray], allowed: float):
+        self.by_size = by_size  # a row of word hashes per text
+        self.edits = {n: int(n * allowed + 1e-9) for n in by_size}
+        self.walks = {n: walks_needed(n, self.edits[n]) for n in by_size}
+        self.keys, self.owners = {}, {}  # all keys of a size in order, and the row of the text that each is from
+        for n, own in by_size.items():
+            made = walk_keys(own, self.walks[n])
+            order = np.argsort(made, axis=None)
+            self.keys[n], self.owners[n] = made.ravel()[order], order // made.shape[1]
+        self.least = {n: n - 1 - 2 * self.edits[n] for n in by_size}
         pairs = {n: np.unique(np.concatenate([texts.runs(words, 2) for words in own])) for n, own in by_size.items()}
         self.pairs = np.unique(np.concatenate([*pairs.values()]))
         self.sizes = np.zeros((-(-len(pairs) // 64), len(self.pairs)), np.uint64)  # a bit for each size that has the pair
@@ -96,6 +101,28 @@ class Items:
         """Which of these pairs stand in an item of the i-th size."""
         return (self.sizes[i // 64, place] >> np.uint64(i % 64)) & np.uint64(1) == 1
 
+    def alike(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Windows with few enough edits of a text that shares a key: their rows, the texts' rows, and the edits."""
+        size = windows.shape[1]
+        keys, own = self.keys[size], self.by_size[size]
+        made = walk_keys(windows, self.walks[size])
+        begin = np.searchsorted(keys, made)
+        window, column = np.nonzero(keys[np.minimum(begin, len(keys) - 1)] == made)
+        begin, end = begin[window, column], np.searchsorted(keys, made[window, column], side="right")
+        ends = np.cumsum(end - begin)
+        done = 0
+        while done < len(window):  # a key that many texts share makes many pairs, so not all are made at once
+            upto = max(done + 1, int(np.searchsorted(ends, (ends[done - 1] if done else 0) + PAIRS_AT_ONCE, side="right")))
+            n = end[done:upto] - begin[done:upto]
+            place = np.arange(n.sum()) + np.repeat(begin[done:upto] - np.cumsum(n) + n, n)
+            pair = np.unique(np.repeat(window[done:upto], n) * len(own) + self.owners[size][place])
+            for part in np.split(pair, range(PAIRS_AT_ONCE, len(pair), PAIRS_AT_ONCE)):
+                at, text = np.divmod(part, len(own))
+                edits = edit_distances(windows[at], own[text])
+                near = edits <= self.edits[size]
+                yield at[near], text[near], edits[near]
+            done = upto
+
 
 def words_by_size(items: list[tuple[int, str]], least_words: int) -> dict[int, list[tuple[int, np.ndarray]]]:
     by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
@@ -108,7 +135,7 @@ def words_by_size(items: list[tuple[int, str]], least_words: int) -> dict[int, l
 
 
 def matching_windows(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
-    """Windows that share a key with an item of their size: document, byte span, words and the shared keys."""
+    """Windows that are like an item of their size: document, size and row of the item's text, edits and byte span."""
     most, fewest = max(items.keys), min(items.least.values())
     for batch in batches:
         for row, _, data, offsets in texts.slices(batch.column(1)):
@@ -133,43 +160,33 @@ def matching_windows(batches: Iterator[pa.RecordBatch], items: Items) -> Iterato
                 at = at[document[at] == document[at + size - 1]]
                 at = at[np.searchsorted(own, at + size - 1) - np.searchsorted(own, at) >= items.least[size]]
                 for part in np.split(at, range(WINDOWS_AT_ONCE, len(at), WINDOWS_AT_ONCE)) if len(at) else ():
-                    windows = words[part[:, None] + np.arange(size)]
-                    made, keys = walk_keys(windows, items.walks[size]), items.keys[size]
-                    shared = keys[np.minimum(np.searchsorted(keys, made), len(keys) - 1)] == made
-                    some = np.flatnonzero(shared.any(axis=1))
-                    d = document[part[some]]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            batch.column(0).take(pa.array(row + d)),
-                            pa.array(starts[part[some]] - offsets[d], pa.int64()),
-                            pa.array(ends[part[some] + size - 1] - offsets[d], pa.int64()),
-                            texts.lists([windows[i].view(np.int64) for i in some], pa.int64()),
-                            texts.lists([made[i][shared[i]].view(np.int64) for i in some], pa.int64()),
-                        ],
-                        ["doc_id", "first_byte", "end_byte", "words", "keys"],
-                    )
+                    for window, text, edits in items.alike(words[part[:, None] + np.arange(size)]):
+                        begin = part[window]
+                        d = document[begin]
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                batch.column(0).take(pa.array(row + d)),
+                                pa.array(np.full(len(text), size), pa.int32()),
+                                pa.array(text, pa.int32()),
+                                pa.array(edits, pa.int32()),
+                                pa.array(starts[begin] - offsets[d], pa.int64()),
+                                pa.array(ends[begin + size - 1] - offsets[d], pa.int64()),
+                            ],
+                            ["doc_id", "size", "text", "edits", "first_byte", "end_byte"],
+                        )
 
 
 def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Edit distance of each row of ``a`` to the same row of ``b``; all have the same number of words."""
-    steps = np.arange(b.shape[1] + 1)
+    steps = np.arange(b.shape[1] + 1, dtype=np.int32)
     row = np.tile(steps, (len(a), 1))
     for i in range(a.shape[1]):
         best = np.minimum(row[:, :-1] + (a[:, i : i + 1] != b), row[:, 1:] + 1)
-        row = np.concatenate([np.full((len(a), 1), i + 1), best], axis=1)
+        row = np.concatenate([np.full((len(a), 1), i + 1, np.int32), best], axis=1)
         row = np.minimum.accumulate(row - steps, axis=1) + steps
     return row[:, -1]
 
 
-def word_edits(window: pd.Series, item: pd.Series) -> pd.Series:
-    out = np.zeros(len(window), dtype=np.int64)
-    sizes = window.map(len).to_numpy()
-    for size in np.unique(sizes):
-        at = np.flatnonzero(sizes == size)
-        out[at] = edit_distances(np.stack(window.iloc[at].tolist()), np.stack(item.iloc[at].tolist()))
-    return pd.Series(out)
-
-
 def find_items(
     docs: DataFrame,
     items: DataFrame,
@@ -195,31 +212,25 @@ def find_items(
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     items = items.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text")).where("text is not null")
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
-    edits = F.pandas_udf(word_edits, "long")
     found = spark.createDataFrame([], "doc_id long, item_id long, similarity double, first_byte long, end_byte long")
+    best = F.max(F.struct((-F.col("edits")).alias("same"), (-F.col("first_byte")).alias("earliest"), "end_byte")).alias("best")
     for n in range(passes):
         own = words_by_size(items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == n).collect(), least_words)
         if not own:
             continue
-        index = Items({size: [words for _, words in rows] for size, rows in own.items()}, 1 - similarity)
+        by_size, rows = {}, []
+        for size, same in own.items():  # items with the same words are searched once
+            by_size[size], text = np.unique(np.stack([words for _, words in same]), axis=0, return_inverse=True)
+            rows += [(size, t, item_id) for t, (item_id, _) in zip(text.ravel().tolist(), same, strict=True)]
+        index = Items(by_size, 1 - similarity)
         windows = docs.mapInArrow(
             lambda batches, index=index: matching_windows(batches, index),
-            "doc_id long, first_byte long, end_byte long, words array<long>, keys array<long>",
-        )
-        rows = [
-            (item_id, words.view(np.int64).tolist(), keys.view(np.int64).tolist())
-            for size, same in own.items()
-            for (item_id, words), keys in zip(same, walk_keys(np.stack([w for _, w in same]), index.walks[size]), strict=True)
-        ]
-        listed = spark.createDataFrame(rows, "item_id long, item_words array<long>, keys array<long>")
-        pairs = (
-            windows.withColumn("key", F.explode("keys"))
-            .join(listed.withColumn("key", F.explode("keys")).drop("keys"), "key")
-            .where("size(words) = size(item_words)")
-            .dropDuplicates(["doc_id", "first_byte", "item_id"])
-            .withColumn("similarity", 1 - edits("words", "item_words") / F.size("words"))
+            "doc_id long, size int, text int, edits int, first_byte long, end_byte long",
         )
-        found = found.union(pairs.where(F.col("similarity") >= similarity - 1e-9).select(*found.columns))
+        closest = windows.groupBy("doc_id", "size", "text").agg(best)
+        listed = spark.createDataFrame(rows, "size int, text int, item_id long")
+        likeness, begin = 1 + F.col("best.same") / F.col("size"), -F.col("best.earliest")
+        found = found.union(closest.join(listed, ["size", "text"]).select("doc_id", "item_id", likeness, begin, "best.end_byte"))
     best = F.max(F.struct("similarity", (-F.col("first_byte")).alias("earliest"), "end_byte"))
     return found.groupBy("doc_id", "item_id").agg(best.alias("_b")).select(
         "doc_id", "item_id", "_b.similarity", (-F.col("_b.earliest")).alias("first_byte"), "_b.end_byte"

@@ -155,6 +155,25 @@ def test_leaks_are_found_whole_and_changed(spark):
     assert leaks.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_with_the_same_words_are_all_found(spark):
+    item = " ".join(words(13, 40))
+    docs = spark.createDataFrame([(i, " ".join([*words(i, 30), item])) for i in range(3)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, item.upper())], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaks.find_items(docs, items).collect()} == {(d, i) for d in range(3) for i in (1, 2)}
+
+
+def test_leaks_leave_a_task_as_plain_numbers():
+    """Windows of words are compared where they are read, since they take far more room than the matches."""
+    item, changed = words(13, 40), words(13, 40)
+    changed[5:13] = words(14, 8)
+    texts_of = [" ".join([*words(1, 30), *some, *words(2, 30)]) for some in (item, changed)]
+    hashes = leaks.words_by_size([(1, " ".join(item))], 5)[40][0][1]
+    index = leaks.Items({40: np.stack([hashes])}, 0.2)
+    found = list(leaks.matching_windows(iter([pa.record_batch({"doc_id": [0, 1], "text": texts_of})]), index))
+    assert {d for batch in found for d in batch.column(0).to_pylist()} >= {0}
+    assert all(pa.types.is_integer(field.type) for batch in found for field in batch.schema)
+
+
 def test_leaks_with_a_fifth_of_their_words_changed(spark):
     """Items of every size are found nearly always, also the short ones that may not change at all."""
     draw, items, rows = random.Random(6), [], []
