@@ -36,18 +36,13 @@ def words_of(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^a-z\p{L}\p{M}\p{N}]+"), "")
 
 
-def runs_of(words: Column, least_words: int) -> Column:
-    """Runs of three words, as an array of structs.
+def runs_of(n: Column, least_words: int) -> tuple[Column, Column]:
+    """How many runs of three words, and how many of two, a line of ``n`` words has.
 
     A changed word can leave no run of a five-word line whole, so these also have runs of two, as have lines of four
     words, which may lack one of five. Of shorter lines, only equal ones are alike, and they have none.
     """
-    n = F.size(words)
-    runs = F.when(n >= max(5, least_words), n - 2).otherwise(0)
-    pairs = F.when(n.between(max(4, least_words), 5), n - 1).otherwise(0)
-    first, second = (F.concat(F.slice(words, i, runs), F.slice(words, i, pairs)) for i in (1, 2))
-    third = F.concat(F.slice(words, 3, runs), F.array_repeat(F.lit(""), pairs))
-    return F.arrays_zip(first.alias("a"), second.alias("b"), third.alias("c"))
+    return F.when(n >= max(5, least_words), n - 2).otherwise(0), F.when(n.between(max(4, least_words), 5), n - 1).otherwise(0)
 
 
 def sharing_two(similar: int) -> int:
@@ -80,9 +75,14 @@ def remove_repeated_lines(
     words = cut.select("id", "place", F.length("line").alias("length"), words_of(F.col("line")).alias("words"))
     named = F.when(F.size("words") >= max(1, least_words), F.xxhash64("words")).alias("node")
     # one row per line, and one per chosen run; a filter on words would cut every line again, so none stands here
-    rows = words.select("id", "place", "length", named, F.size("words").alias("n"), F.posexplode_outer(runs_of(F.col("words"), least_words)).alias("at", "run"))
-    key = F.xxhash64("run.a", "run.b", "run.c")
-    short = (F.col("n") > KEYS + 2) & (F.length("run.a") + F.length("run.b") + F.length("run.c") <= SHORT_RUN)
+    threes, twos = runs_of(F.size("words"), least_words)
+    # runs are numbered, and their words looked up, as copying the words into each run takes longer
+    rows = words.select("id", "place", "length", "words", named, F.size("words").alias("n"), F.posexplode_outer(F.array_repeat(F.lit(0), threes + twos)).alias("at", "_"))
+    threes, _ = runs_of(F.col("n"), least_words)
+    begin = F.when(F.col("at") < threes, F.col("at")).otherwise(F.col("at") - threes)
+    run = [F.get("words", begin), F.get("words", begin + 1), F.when(F.col("at") < threes, F.get("words", begin + 2)).otherwise("")]
+    key = F.xxhash64(*run)
+    short = (F.col("n") > KEYS + 2) & (F.length(run[0]) + F.length(run[1]) + F.length(run[2]) <= SHORT_RUN)
     chosen = F.pmod(key, F.lit(1 << 20)) * (F.col("n") - 2) * F.when(short, 5).otherwise(1) < KEYS << 20
     two = (F.col("n") >= sharing_two(similar)) & ((F.col("n") <= KEYS + 2) | (F.col("length") >= F.col("n") * LONG_WORDS))
     rows = rows.select("id", "place", "node", "n", two.alias("two"), F.coalesce("at", F.lit(0)).alias("at"), F.when(F.col("at") >= 0, F.when(chosen, key)).alias("key"))
@@ -91,10 +91,12 @@ def remove_repeated_lines(
     nodes = stored(lines.groupBy("node").agg(F.min(F.struct("id", "place")).alias("first")), "distinct-lines")
     # dealt by key first, so that the largest table of all is shuffled once for both steps
     keyed = rows.where("key is not null").select("key", "node", "n", "two", "at").repartition("key")
+    # most keys stand in one line only, and go before anything else is done with them
+    same, by_size, own = Window.partitionBy("key"), Window.partitionBy("key").orderBy("n"), Window.partitionBy("node")
+    keyed = keyed.select("*", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high")).where("low < high")
     once = F.min("two") & (F.min("at") == F.max("at"))
     keyed = keyed.groupBy("key", "node").agg(F.min("n").alias("n"), once.alias("two"))
     # only lines with as many words, but for a fifth, can be alike
-    same, by_size, own = Window.partitionBy("key"), Window.partitionBy("key").orderBy("n"), Window.partitionBy("node")
     keyed = keyed.withColumn("less", F.lag("n").over(by_size)).withColumn("more", F.lead("n").over(by_size))
     keyed = keyed.where(f"less * 100 >= n * {similar} or n * 100 >= more * {similar}").select("key", "node", "two")
     keyed = stored(keyed, "shared-runs")  # frees the disk of the largest shuffle
